@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit import schemas
+from churnkit import reference_sql, schemas
 from churnkit.functions.timeparse import parse_time_text
 from churnkit.operators import customers as cust
 from churnkit.operators import orders, returns, sessions
@@ -233,3 +233,118 @@ def session_nonzero_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def known_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session rows of known customers, unchanged."""
     return sessions.known_customer_sessions(_known(spark, data_dir), tables.web_sessions(spark, data_dir))
+
+
+# Reference SQL (DuckDB) of the single-feature jobs. Most are projections of
+# the order feature table's reference statement, which defines every column
+# from the input tables directly.
+ORDER_FEATURE_SQL = reference_sql.load("order_feature_table")
+
+
+def _order_table_columns_sql(columns: list[str]) -> str:
+    return f"SELECT customer_id, {', '.join(columns)} FROM ({ORDER_FEATURE_SQL}) AS order_table"
+
+
+RETURN_FEATURES_COUNTED_SQL = f"""
+SELECT t.customer_id, t.source_id_10,
+       CAST(coalesce(c.counted, 0) AS BIGINT) AS sum_returns,
+       CASE WHEN t.sum_item_qty IS NULL OR coalesce(c.counted, 0) = 0 THEN 0.0
+            ELSE t.sum_item_qty / c.counted END AS ratio_items_returns,
+       t.receipts_with_returns,
+       CASE WHEN t.count_orders IS NULL THEN NULL
+            WHEN t.receipts_with_returns <> 0 THEN t.count_orders / t.receipts_with_returns
+            WHEN t.count_orders <> 0 THEN 0.0
+            ELSE NULL END AS ratio_orders_returns
+FROM ({ORDER_FEATURE_SQL}) AS t
+LEFT JOIN (SELECT customer_id, count(return_id) AS counted FROM return_lines GROUP BY customer_id) AS c
+USING (customer_id)
+"""
+
+CUSTOMER_TENURE_SQL = r"""
+SELECT customer_id, created_at,
+       CAST(floor((epoch_us(TIMESTAMP '2017-01-01 00:00:00') - epoch_us(created_at)) / 86400000000.0) AS INTEGER)
+           AS tenure_days
+FROM (
+    SELECT customer_id,
+           CASE WHEN regexp_matches(trim(date_created), '^\d{4}-\d{2}-\d{2}$')
+                  OR regexp_matches(trim(date_created), '^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?Z?$')
+                THEN TRY_CAST(regexp_replace(replace(trim(date_created), 'T', ' '), 'Z$', '') AS TIMESTAMP)
+           END AS created_at
+    FROM (SELECT DISTINCT * FROM shoppers WHERE customer_id IS NOT NULL)
+)
+"""
+
+PARSE_TIMESTAMPS_SQL = r"""
+SELECT raw,
+       CASE WHEN regexp_matches(trim(raw), '^\d{4}-\d{2}-\d{2}$')
+              OR regexp_matches(trim(raw), '^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?Z?$')
+            THEN TRY_CAST(regexp_replace(replace(trim(raw), 'T', ' '), 'Z$', '') AS TIMESTAMP)
+       END AS parsed
+FROM (SELECT date_created AS raw FROM shoppers UNION SELECT start_time FROM web_sessions)
+WHERE raw IS NOT NULL
+"""
+
+BINARY_LABEL_SQL = """
+SELECT DISTINCT customer_id, churn_label, CASE WHEN churn_label = 2 THEN 1.0 ELSE 0.0 END AS label
+FROM shoppers WHERE customer_id IS NOT NULL
+"""
+
+RECEIPT_TOTALS_SQL = """
+SELECT customer_id, receipt_id, sum(price) AS spend, CAST(sum(item_qty) AS BIGINT) AS items,
+       CAST(count(*) AS BIGINT) AS lines
+FROM receipt_lines WHERE customer_id IS NOT NULL AND receipt_id IS NOT NULL
+GROUP BY customer_id, receipt_id
+"""
+
+LINE_INDICATORS_SQL = """
+SELECT customer_id, receipt_id, product_id, division_id, source_id,
+       CASE WHEN division_id = 4 THEN 1 ELSE 0 END AS division_id_4,
+       CASE WHEN division_id = 5 THEN 1 ELSE 0 END AS division_id_5,
+       CASE WHEN division_id = 6 THEN 1 ELSE 0 END AS division_id_6,
+       CASE WHEN division_id = 7 THEN 1 ELSE 0 END AS division_id_7,
+       CASE WHEN source_id = 1 THEN 1 ELSE 0 END AS source_id_1,
+       CASE WHEN source_id = 2 THEN 1 ELSE 0 END AS source_id_2,
+       CASE WHEN source_id = 3 THEN 1 ELSE 0 END AS source_id_3,
+       CASE WHEN source_id = 4 THEN 1 ELSE 0 END AS source_id_4
+FROM receipt_lines
+"""
+
+MATCH_RETURNS_TO_LINES_SQL = """
+SELECT l.customer_id, l.receipt_id, l.product_id, l.price, l.item_qty, r.return_id, r.source_id
+FROM receipt_lines l
+JOIN return_lines r
+  ON r.customer_id = l.customer_id AND r.receipt_id = l.receipt_id AND r.product_id = l.product_id
+WHERE l.customer_id IN (SELECT customer_id FROM shoppers)
+"""
+
+KNOWN_CUSTOMER_SESSIONS_SQL = """
+SELECT * FROM web_sessions WHERE customer_id IN (SELECT customer_id FROM shoppers)
+"""
+
+REFERENCE_SQL = {
+    "customer_totals": _order_table_columns_sql(["sum_orders", "sum_item_qty"]),
+    "order_value_stats": _order_table_columns_sql(["min_order", "mean_order", "max_order"]),
+    "order_count": _order_table_columns_sql(["count_orders"]),
+    "basket_size_stats": _order_table_columns_sql(["min_item_qty", "mean_item_qty", "max_item_qty"]),
+    "division_counts": _order_table_columns_sql([f"division_id_{d}" for d in schemas.DIVISIONS]),
+    "source_counts": _order_table_columns_sql([f"source_id_{s}" for s in schemas.SALES_CHANNELS]),
+    "order_features": _order_table_columns_sql(schemas.ORDER_COLUMNS),
+    "customer_profile_features": _order_table_columns_sql(schemas.PROFILE_COLUMNS),
+    "premier_one_hot": _order_table_columns_sql([f"premier_{i}" for i in schemas.PREMIER_TIERS]),
+    "gender_flags": _order_table_columns_sql(["male", "female"]),
+    "customer_age": _order_table_columns_sql(["age"]),
+    "customer_tenure": CUSTOMER_TENURE_SQL,
+    "parse_timestamps": PARSE_TIMESTAMPS_SQL,
+    "binary_label": BINARY_LABEL_SQL,
+    "return_features": _order_table_columns_sql(schemas.RETURN_COLUMNS),
+    "return_features_counted": RETURN_FEATURES_COUNTED_SQL,
+    "return_source_count": _order_table_columns_sql(["source_id_10"]),
+    "return_totals": _order_table_columns_sql(["sum_returns"]),
+    "receipts_with_returns": _order_table_columns_sql(["receipts_with_returns"]),
+    "ratio_items_returns": _order_table_columns_sql(["ratio_items_returns"]),
+    "ratio_orders_returns": _order_table_columns_sql(["ratio_orders_returns"]),
+    "receipt_totals": RECEIPT_TOTALS_SQL,
+    "line_indicators": LINE_INDICATORS_SQL,
+    "match_returns_to_lines": MATCH_RETURNS_TO_LINES_SQL,
+    "known_customer_sessions": KNOWN_CUSTOMER_SESSIONS_SQL,
+}

@@ -44,3 +44,53 @@ def drop_null_columns(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Missing-value count per column of the stored order feature table, and whether it is kept."""
     table = feature_tables.order_feature_table(spark, data_dir, out_dir)
     return quality.null_column_report(table)
+
+
+# Reference SQL (DuckDB) of the checks.
+VALIDATE_SHOPPER_KEYS_SQL = """
+WITH versions AS (
+    SELECT customer_id, churn_label, gender, shipping_country, date_created, year_of_birth, premier,
+           count(*) AS n
+    FROM shoppers GROUP BY ALL
+)
+SELECT customer_id, CAST(sum(n) AS BIGINT) AS rows, CAST(count(*) AS BIGINT) AS versions
+FROM versions GROUP BY customer_id HAVING sum(n) > 1
+"""
+
+REPEATED_RECEIPT_LINES_SQL = """
+SELECT customer_id, product_id, division_id, source_id, item_qty, signal_date, receipt_id, price,
+       CAST(count(*) AS BIGINT) AS copies
+FROM receipt_lines GROUP BY ALL HAVING count(*) >= 2
+"""
+
+_ORPHAN_PART = """
+SELECT '{t}' AS source,
+       CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE customer_id IS NULL) AS BIGINT) AS null_customer_rows,
+       CAST(count(*) FILTER (WHERE customer_id IS NOT NULL
+                              AND customer_id NOT IN (SELECT customer_id FROM shoppers)) AS BIGINT)
+           AS unknown_customer_rows,
+       CAST(count(DISTINCT customer_id) FILTER (WHERE customer_id IS NOT NULL
+                              AND customer_id NOT IN (SELECT customer_id FROM shoppers)) AS BIGINT)
+           AS unknown_customers
+FROM {t}
+"""
+
+ORPHAN_ACTIVITY_REPORT_SQL = " UNION ALL ".join(
+    _ORPHAN_PART.format(t=t) for t in ("receipt_lines", "return_lines", "web_sessions")
+)
+
+UNMATCHED_RETURNS_SQL = """
+SELECT * FROM return_lines r
+WHERE NOT EXISTS (
+    SELECT 1 FROM receipt_lines l
+    WHERE l.customer_id = r.customer_id AND l.receipt_id = r.receipt_id AND l.product_id = r.product_id
+)
+"""
+
+REFERENCE_SQL = {
+    "validate_shopper_keys": VALIDATE_SHOPPER_KEYS_SQL,
+    "repeated_receipt_lines": REPEATED_RECEIPT_LINES_SQL,
+    "orphan_activity_report": ORPHAN_ACTIVITY_REPORT_SQL,
+    "unmatched_returns": UNMATCHED_RETURNS_SQL,
+}

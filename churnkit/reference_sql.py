@@ -13,11 +13,15 @@ from __future__ import annotations
 
 from importlib import resources
 
+import importlib
+
 PACKAGES = ("churnkit.operators", "churnkit.plans", "churnkit.sources")
+# Modules that keep reference statements as a REFERENCE_SQL constant.
+MODULES = ("churnkit.plans.features", "churnkit.plans.quality", "churnkit.plans.feeds")
 
 
-def statements() -> dict[str, str]:
-    """Every reference statement of the library, by file name without ``.sql``."""
+def files() -> dict[str, str]:
+    """The ``.sql`` files of the library, by file name without the suffix."""
     out: dict[str, str] = {}
     for package in PACKAGES:
         for entry in resources.files(package).iterdir():
@@ -27,4 +31,12 @@ def statements() -> dict[str, str]:
 
 
 def load(name: str) -> str:
-    return statements()[name]
+    return files()[name]
+
+
+def statements() -> dict[str, str]:
+    """Every reference statement of the library, by the name of the job it describes."""
+    out = files()
+    for module in MODULES:
+        out.update(getattr(importlib.import_module(module), "REFERENCE_SQL", {}))
+    return out
