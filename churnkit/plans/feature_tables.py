@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from churnkit import schemas
 from churnkit.operators import customers as cust
@@ -120,6 +121,52 @@ def session_feature_table(
     return store_table(spark, df, out_dir, SESSION_TABLE)
 
 
+PARTITION_SHIFT = 33
+
+
+def tsv_field(column: str) -> Column:
+    """A column as export text: NULL as empty, integers plain, doubles round-tripping."""
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+
+
+def export_lines(spark: SparkSession, table: DataFrame) -> DataFrame:
+    """The headed tab-separated export of ``table`` as ``(line_no, line)`` rows.
+
+    Line 1 is the header; data lines follow in ascending key order. Numbers are
+    consecutive without a single-partition window: after a range-partitioned
+    sort, ``monotonically_increasing_id`` holds (partition, position); the sorted
+    rows are checkpointed so those ids stay fixed, each partition's row count
+    is taken (one row per partition, a bounded table that is broadcast), and a
+    line's number is its partition's offset plus its position.
+    """
+    storage.checkpoint_dir(spark)
+    columns = table.columns
+    body = F.concat_ws("\t", *[tsv_field(c) for c in columns])
+    numbered = (
+        table.orderBy(F.col(K).asc_nulls_last())
+        .select(F.monotonically_increasing_id().alias("_id"), body.alias("line"))
+        .checkpoint(eager=True)
+    )
+    part = F.shiftright(F.col("_id"), PARTITION_SHIFT)
+    position = F.col("_id").bitwiseAND(F.lit((1 << PARTITION_SHIFT) - 1))
+    sizes = numbered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select(
+        "_part",
+        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
+    ).fillna(0, ["_offset"])
+    data = numbered.join(F.broadcast(offsets), part == F.col("_part")).select(
+        (F.col("_offset") + position + F.lit(2)).cast("long").alias("line_no"), "line"
+    )
+    header = spark.createDataFrame([(1, "\t".join(columns))], "line_no long, line string")
+    return header.unionByName(data)
+
+
+def export_feature_tsv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the order feature table and return its headed TSV export as numbered lines."""
+    table = order_feature_table(spark, data_dir, out_dir)
+    return export_lines(spark, table)
+
+
 def read_order_feature_table(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(table_dir(out_dir, ORDER_TABLE)).select(*schemas.ORDER_TABLE_COLUMNS)
 

@@ -132,3 +132,25 @@ SESSION_TABLE_COLUMNS = [KEY, "nb_sessions"] + SESSION_STAT_COLUMNS
 
 # The 69 model inputs, in vector order.
 FEATURE_COLUMNS = ORDER_TABLE_COLUMNS[2:] + SESSION_TABLE_COLUMNS[1:]
+
+
+def _order_table_type(column: str) -> T.DataType:
+    if column == KEY:
+        return T.LongType()
+    if column in PROFILE_COLUMNS or column == "churn_label":
+        return T.IntegerType()
+    if column.startswith(("sum_orders", "min_order", "mean_order", "max_order", "mean_item", "ratio_")):
+        return T.DoubleType()
+    return T.LongType()
+
+
+def _session_table_type(column: str) -> T.DataType:
+    if column in (KEY, "nb_sessions"):
+        return T.LongType()
+    if column.startswith(("mean_", "p_not0_")):
+        return T.DoubleType()
+    return T.IntegerType()
+
+
+ORDER_TABLE = T.StructType([T.StructField(c, _order_table_type(c)) for c in ORDER_TABLE_COLUMNS])
+SESSION_TABLE = T.StructType([T.StructField(c, _session_table_type(c)) for c in SESSION_TABLE_COLUMNS])

@@ -72,3 +72,11 @@ def write_tsv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
         .option("emptyValue", "")
         .csv(path)
     )
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system the path names."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
