@@ -112,6 +112,17 @@ def profile_features(customers: DataFrame, as_of: str = schemas.DEFAULT_AS_OF) -
     )
 
 
+def distinct_profiles(shoppers: DataFrame, as_of: str = schemas.DEFAULT_AS_OF) -> DataFrame:
+    """Key, churn label and the ten profile features, one row per customer id.
+
+    The features are derived per row first and the integer rows are then
+    de-duplicated on the key: copies of a customer are identical, so they
+    give identical features, and an aggregate over integer columns runs as a
+    hash aggregate (string columns would force a sort-based one).
+    """
+    return profile_features(shoppers.where(F.col(K).isNotNull()), as_of).dropDuplicates([K])
+
+
 def binary_label(column: str = "churn_label") -> Column:
     """1.0 for the churn code, 0.0 for anything else, NULL included."""
     return F.when(F.col(column) == F.lit(schemas.CHURN_CODE), F.lit(1.0)).otherwise(F.lit(0.0))
@@ -125,6 +136,7 @@ __all__ = [
     "created_at",
     "customer_keys",
     "distinct_customers",
+    "distinct_profiles",
     "gender_flags",
     "premier_flags",
     "profile_features",

@@ -16,12 +16,8 @@ from pyspark.sql.window import Window
 
 from churnkit import schemas
 from churnkit.operators import customers as cust
-from churnkit.operators.orders import order_aggregates
-from churnkit.operators.returns import (
-    receipts_with_returns_counts,
-    return_aggregates,
-    return_columns,
-)
+from churnkit.operators.activity import activity_aggregates
+from churnkit.operators.returns import return_columns
 from churnkit.operators.sessions import session_features
 from churnkit.sources import storage, tables
 
@@ -40,17 +36,15 @@ def build_order_feature_table(
 ) -> DataFrame:
     """The 34-column order feature table: one row per known customer.
 
-    Profile, purchase and return features are computed as per-customer
-    aggregates and attached to the de-duplicated customers with left joins on
-    the key; every side is already hash-partitioned by ``customer_id``, so the
-    joins add no shuffle of their own.
+    Purchase and return aggregates come out of one aggregation chain over
+    both line tables (see :mod:`churnkit.operators.activity`) and are attached
+    to the de-duplicated customer profiles with one left join on the key; both
+    sides are already hash-partitioned by ``customer_id``, and adaptive
+    execution turns the join into a broadcast when the measured aggregate is
+    small enough.
     """
-    customers = cust.distinct_customers(shoppers)
-    joined = (
-        cust.profile_features(customers, as_of)
-        .join(order_aggregates(receipt_lines), K, "left")
-        .join(return_aggregates(return_lines), K, "left")
-        .join(receipts_with_returns_counts(receipt_lines, return_lines), K, "left")
+    joined = cust.distinct_profiles(shoppers, as_of).join(
+        activity_aggregates(receipt_lines, return_lines), K, "left"
     )
     return joined.select(
         K,
@@ -91,15 +85,17 @@ def order_feature_table(
     out_dir: str | None = None,
     as_of: str = schemas.DEFAULT_AS_OF,
     count_returns: bool = False,
+    check_keys: bool = True,
 ) -> DataFrame:
     """Build, check, store and export the order feature table of ``data_dir``.
 
     Fails before writing anything when the customer master has two different
-    rows for one id.
+    rows for one id (skip the check only when the caller has just run it).
     """
     out_dir = out_dir or storage.work_dir(spark, data_dir)
     shoppers = tables.shoppers(spark, data_dir)
-    cust.require_consistent_keys(shoppers)
+    if check_keys:
+        cust.require_consistent_keys(shoppers)
     df = build_order_feature_table(
         shoppers,
         tables.receipt_lines(spark, data_dir),
@@ -111,12 +107,13 @@ def order_feature_table(
 
 
 def session_feature_table(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, check_keys: bool = True
 ) -> DataFrame:
     """Build, check, store and export the session feature table of ``data_dir``."""
     out_dir = out_dir or storage.work_dir(spark, data_dir)
     shoppers = tables.shoppers(spark, data_dir)
-    cust.require_consistent_keys(shoppers)
+    if check_keys:
+        cust.require_consistent_keys(shoppers)
     df = build_session_feature_table(shoppers, tables.web_sessions(spark, data_dir))
     return store_table(spark, df, out_dir, SESSION_TABLE)
 

@@ -89,7 +89,7 @@ def customer_profile_features(
     spark: SparkSession, data_dir: str, as_of: str = schemas.DEFAULT_AS_OF
 ) -> DataFrame:
     """Tier flags, age, gender flags and tenure per customer at ``as_of``."""
-    return cust.profile_features(_customers(spark, data_dir), as_of).drop("churn_label")
+    return cust.distinct_profiles(tables.shoppers(spark, data_dir), as_of).drop("churn_label")
 
 
 def premier_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:

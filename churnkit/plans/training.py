@@ -12,9 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from churnkit import schemas
+from churnkit.operators import customers as cust
 from churnkit.operators import models, training
 from churnkit.plans import feature_tables
-from churnkit.sources import storage
+from churnkit.sources import storage, tables
 
 K = schemas.KEY
 EXAMPLES = "training_examples"
@@ -26,8 +27,9 @@ def build_feature_tables(
 ) -> str:
     """Build and store both feature tables of ``data_dir``; return the folder holding them."""
     out_dir = out_dir or storage.work_dir(spark, data_dir)
-    feature_tables.order_feature_table(spark, data_dir, out_dir, as_of=as_of)
-    feature_tables.session_feature_table(spark, data_dir, out_dir)
+    cust.require_consistent_keys(tables.shoppers(spark, data_dir))
+    feature_tables.order_feature_table(spark, data_dir, out_dir, as_of=as_of, check_keys=False)
+    feature_tables.session_feature_table(spark, data_dir, out_dir, check_keys=False)
     return out_dir
 
 
