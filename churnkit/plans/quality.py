@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnkit import schemas
+from churnkit import reference_sql, schemas
 from churnkit.operators import customers as cust
 from churnkit.operators import quality, returns
 from churnkit.plans import feature_tables
@@ -88,7 +88,27 @@ WHERE NOT EXISTS (
 )
 """
 
+def _null_report_sql() -> str:
+    order_sql = reference_sql.load("order_feature_table")
+    parts = []
+    for i, field in enumerate(schemas.ORDER_TABLE.fields, start=1):
+        missing = f"{field.name} IS NULL"
+        if field.dataType.simpleString() == "double":
+            missing += f" OR isnan({field.name})"
+        parts.append(
+            f"SELECT {i} AS position, '{field.name}' AS column_name, "
+            f"CAST(count(*) FILTER (WHERE {missing}) AS BIGINT) AS nulls FROM order_table"
+        )
+    return f"""
+        WITH order_table AS ({order_sql})
+        SELECT position, column_name, nulls, nulls = 0 AS kept FROM ({" UNION ALL ".join(parts)})
+    """
+
+
+DROP_NULL_COLUMNS_SQL = _null_report_sql()
+
 REFERENCE_SQL = {
+    "drop_null_columns": DROP_NULL_COLUMNS_SQL,
     "validate_shopper_keys": VALIDATE_SHOPPER_KEYS_SQL,
     "repeated_receipt_lines": REPEATED_RECEIPT_LINES_SQL,
     "orphan_activity_report": ORPHAN_ACTIVITY_REPORT_SQL,

@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnkit import schemas
+from churnkit import reference_sql, schemas
 from churnkit.operators import customers as cust
 from churnkit.operators import models, training
 from churnkit.plans import feature_tables
@@ -120,3 +120,36 @@ __all__ = [
     "training_sides",
     "training_table",
 ]
+
+
+# Reference SQL (DuckDB) of the training-set jobs, over the feature tables'
+# reference statements.
+def _examples_sql(select: str) -> str:
+    complete = " AND ".join(
+        f"{c} IS NOT NULL AND NOT isnan(CAST({c} AS DOUBLE))" for c in schemas.FEATURE_COLUMNS
+    )
+    return f"""
+        WITH order_table AS ({reference_sql.load("order_feature_table")}),
+             session_table AS ({reference_sql.load("session_feature_table")})
+        SELECT {select}
+        FROM order_table JOIN session_table USING (customer_id)
+        WHERE {complete}
+    """
+
+
+_FEATURE_LIST = "[" + ", ".join(f"CAST({c} AS DOUBLE)" for c in schemas.FEATURE_COLUMNS) + "]"
+
+TRAINING_TABLE_SQL = _examples_sql(
+    f"customer_id, CASE WHEN churn_label = 2 THEN 1.0 ELSE 0.0 END AS label, {_FEATURE_LIST} AS features"
+)
+ASSEMBLE_FEATURES_SQL = _examples_sql(f"customer_id, {_FEATURE_LIST} AS features")
+LABEL_CONSTANT_SQL = f"""
+    SELECT customer_id, 1.0 AS label, [CAST(sum_orders AS DOUBLE)] AS features
+    FROM ({reference_sql.load("order_feature_table")}) WHERE sum_orders IS NOT NULL
+"""
+
+REFERENCE_SQL = {
+    "training_table": TRAINING_TABLE_SQL,
+    "assemble_features": ASSEMBLE_FEATURES_SQL,
+    "label_constant": LABEL_CONSTANT_SQL,
+}

@@ -17,7 +17,12 @@ import importlib
 
 PACKAGES = ("churnkit.operators", "churnkit.plans", "churnkit.sources")
 # Modules that keep reference statements as a REFERENCE_SQL constant.
-MODULES = ("churnkit.plans.features", "churnkit.plans.quality", "churnkit.plans.feeds")
+MODULES = (
+    "churnkit.plans.features",
+    "churnkit.plans.quality",
+    "churnkit.plans.feeds",
+    "churnkit.plans.training",
+)
 
 
 def files() -> dict[str, str]:

@@ -21,6 +21,8 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
+    if isinstance(v, (list, tuple)) or (hasattr(v, "ndim") and getattr(v, "ndim", 0) > 0):
+        return tuple(_norm(x) for x in v)
     if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
@@ -41,7 +43,9 @@ def _is_num(v):
 
 
 def _key(row):
-    return tuple((0, 0.0, "") if v is None else (1, float(v), "") if _is_num(v) else (2, 0.0, str(v)) for v in row)
+    return tuple(
+        (0, 0.0, "") if v is None else (1, float(v), "") if _is_num(v) else (2, 0.0, str(v)) for v in row
+    )
 
 
 def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rel: float = 1e-9, abs_: float = 1e-9):
@@ -52,7 +56,11 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rel: float =
     assert len(a) == len(e), f"row count {len(a)} != {len(e)}"
     for ra, re_ in zip(a, e):
         for col, va, ve in zip(actual.columns, ra, re_):
-            if _is_num(va) and _is_num(ve):
+            if isinstance(va, tuple) and isinstance(ve, tuple):
+                assert len(va) == len(ve), (col, ra, re_)
+                for xa, xe in zip(va, ve):
+                    assert (xa is None and xe is None) or math.isclose(xa, xe, rel_tol=rel, abs_tol=abs_), (col, ra, re_)
+            elif _is_num(va) and _is_num(ve):
                 assert math.isclose(va, ve, rel_tol=rel, abs_tol=abs_), (col, ra, re_)
             elif isinstance(va, float) or isinstance(ve, float):
                 if va is None or ve is None:

@@ -5,11 +5,11 @@ import os
 import pytest
 
 from churnkit import reference_sql
-from churnkit.plans import feature_tables, features, feeds, quality
+from churnkit.plans import feature_tables, features, feeds, quality, training
 from helpers import assert_same_rows, duck
 
 JOBS = {}
-for module in (features, quality, feeds, feature_tables):
+for module in (features, quality, feeds, feature_tables, training):
     for name in reference_sql.statements():
         if hasattr(module, name):
             JOBS.setdefault(name, getattr(module, name))
@@ -22,7 +22,7 @@ def test_job_matches_reference_sql(spark, data_root, scratch_dir, folder, name):
     if not os.path.isdir(data_dir):
         pytest.skip(f"{data_dir} missing")
     job = JOBS[name]
-    if name in ("order_feature_table", "session_feature_table"):
+    if name in ("order_feature_table", "session_feature_table", "training_table", "assemble_features"):
         df = job(spark, data_dir, out_dir=scratch_dir)
     else:
         df = job(spark, data_dir)
