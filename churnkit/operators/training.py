@@ -1,9 +1,11 @@
 """Labelled examples, repeatable split and class balancing.
 
-Randomness is a hash of the customer key and a seed (``xxhash64``), never a
-sampler's state: a row's side or its keep/drop draw depends only on its key,
-so reruns, repartitioning and executor loss give exactly the same rows.
-Split and balancing use different salts, so their draws are independent.
+Randomness is a hash of the customer key and a seed, never a sampler's
+state: a row's side or its keep/drop draw depends only on its key, so reruns,
+repartitioning and executor loss give exactly the same rows. The draw is the
+first 52 bits of ``md5("salt:seed:key")`` scaled to [0, 1), which any SQL
+engine with md5 can reproduce. Split and balancing use different salts, so
+their draws are independent.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ K = schemas.KEY
 TRAIN_SHARE = 0.7
 SPLIT_SALT = "split"
 BALANCE_SALT = "balance"
-UNIT_BITS = 53
+DRAW_HEX_DIGITS = 13
 
 
 class MissingClass(ValueError):
@@ -31,9 +33,9 @@ class MissingClass(ValueError):
 
 def uniform_draw(key: Column, seed: int, salt: str) -> Column:
     """A uniform number in [0, 1) that depends only on ``key``, ``seed`` and ``salt``."""
-    h = F.xxhash64(F.lit(salt), F.lit(int(seed)), key)
-    mask = (1 << UNIT_BITS) - 1
-    return h.bitwiseAND(F.lit(mask)).cast("double") / F.lit(float(1 << UNIT_BITS))
+    text = F.concat_ws(":", F.lit(salt), F.lit(str(int(seed))), key.cast("string"))
+    prefix = F.substring(F.md5(text), 1, DRAW_HEX_DIGITS)
+    return F.conv(prefix, 16, 10).cast("long").cast("double") / F.lit(float(16**DRAW_HEX_DIGITS))
 
 
 def _complete(columns: list[str], schema: T.StructType) -> Column:

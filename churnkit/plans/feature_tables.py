@@ -70,12 +70,16 @@ def export_dir(out_dir: str, name: str) -> str:
     return os.path.join(out_dir, f"{name}_tsv")
 
 
-def store_table(spark: SparkSession, df: DataFrame, out_dir: str, name: str) -> DataFrame:
-    """Write ``df`` as Parquet and as a key-ordered TSV export; return the stored table."""
+def store_table(spark: SparkSession, df: DataFrame, out_dir: str, name: str, export: bool = True) -> DataFrame:
+    """Write ``df`` as Parquet and, unless ``export`` is off, as a key-ordered TSV export.
+
+    Returns the stored table read back.
+    """
     path = table_dir(out_dir, name)
     storage.write_parquet(df, path)
     stored = spark.read.parquet(path)
-    storage.write_tsv(stored.orderBy(F.col(K).asc_nulls_last()), export_dir(out_dir, name))
+    if export:
+        storage.write_tsv(stored.orderBy(F.col(K).asc_nulls_last()), export_dir(out_dir, name))
     return stored
 
 
@@ -86,6 +90,7 @@ def order_feature_table(
     as_of: str = schemas.DEFAULT_AS_OF,
     count_returns: bool = False,
     check_keys: bool = True,
+    export: bool = True,
 ) -> DataFrame:
     """Build, check, store and export the order feature table of ``data_dir``.
 
@@ -103,11 +108,15 @@ def order_feature_table(
         as_of=as_of,
         count_returns=count_returns,
     )
-    return store_table(spark, df, out_dir, ORDER_TABLE)
+    return store_table(spark, df, out_dir, ORDER_TABLE, export)
 
 
 def session_feature_table(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, check_keys: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    check_keys: bool = True,
+    export: bool = True,
 ) -> DataFrame:
     """Build, check, store and export the session feature table of ``data_dir``."""
     out_dir = out_dir or storage.work_dir(spark, data_dir)
@@ -115,7 +124,7 @@ def session_feature_table(
     if check_keys:
         cust.require_consistent_keys(shoppers)
     df = build_session_feature_table(shoppers, tables.web_sessions(spark, data_dir))
-    return store_table(spark, df, out_dir, SESSION_TABLE)
+    return store_table(spark, df, out_dir, SESSION_TABLE, export)
 
 
 PARTITION_SHIFT = 33

@@ -25,11 +25,15 @@ DEFAULT_SEED = 42
 def build_feature_tables(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: str = schemas.DEFAULT_AS_OF
 ) -> str:
-    """Build and store both feature tables of ``data_dir``; return the folder holding them."""
+    """Build and store both feature tables of ``data_dir``; return the folder holding them.
+
+    The customer key is checked once for both tables, and no text export is
+    written: training reads the Parquet tables.
+    """
     out_dir = out_dir or storage.work_dir(spark, data_dir)
     cust.require_consistent_keys(tables.shoppers(spark, data_dir))
-    feature_tables.order_feature_table(spark, data_dir, out_dir, as_of=as_of, check_keys=False)
-    feature_tables.session_feature_table(spark, data_dir, out_dir, check_keys=False)
+    feature_tables.order_feature_table(spark, data_dir, out_dir, as_of=as_of, check_keys=False, export=False)
+    feature_tables.session_feature_table(spark, data_dir, out_dir, check_keys=False, export=False)
     return out_dir
 
 
@@ -148,7 +152,48 @@ LABEL_CONSTANT_SQL = f"""
     FROM ({reference_sql.load("order_feature_table")}) WHERE sum_orders IS NOT NULL
 """
 
+def _draw_sql(salt: str, seed: int = DEFAULT_SEED) -> str:
+    digits = training.DRAW_HEX_DIGITS
+    return (
+        f"CAST(('0x' || substr(md5('{salt}:{seed}:' || CAST(customer_id AS VARCHAR)), 1, {digits})) AS BIGINT)"
+        f" / {float(16**digits)}"
+    )
+
+
+_SIDED_SQL = f"""
+    SELECT customer_id, label,
+           CASE WHEN {_draw_sql(training.SPLIT_SALT)} < {training.TRAIN_SHARE} THEN 'train' ELSE 'test' END AS side
+    FROM ({TRAINING_TABLE_SQL})
+"""
+_TRAIN_SQL = f"SELECT customer_id, label FROM ({_SIDED_SQL}) WHERE side = 'train'"
+
+TRAIN_TEST_SPLIT_SQL = _SIDED_SQL
+CLASS_COUNTS_SQL = f"""
+    SELECT 'all' AS scope, label, CAST(count(*) AS BIGINT) AS rows FROM ({_SIDED_SQL}) GROUP BY label
+    UNION ALL
+    SELECT 'train', label, CAST(count(*) AS BIGINT) FROM ({_TRAIN_SQL}) GROUP BY label
+"""
+BALANCE_CLASSES_SQL = f"""
+    WITH train AS ({_TRAIN_SQL}),
+         sizes AS (SELECT label, count(*) AS n FROM train GROUP BY label),
+         small AS (SELECT label, n FROM sizes ORDER BY n, label LIMIT 1),
+         big AS (SELECT label, n FROM sizes ORDER BY n DESC, label DESC LIMIT 1)
+    SELECT customer_id, label FROM train
+    WHERE label = (SELECT label FROM small)
+       OR {_draw_sql(training.BALANCE_SALT)} < (SELECT n FROM small) / (SELECT n FROM big)
+"""
+INDEX_LABELS_SQL = f"""
+    SELECT label,
+           CAST(row_number() OVER (ORDER BY count(*) DESC, label ASC) - 1 AS DOUBLE) AS label_index,
+           CAST(count(*) AS BIGINT) AS rows
+    FROM ({_TRAIN_SQL}) GROUP BY label
+"""
+
 REFERENCE_SQL = {
+    "train_test_split": TRAIN_TEST_SPLIT_SQL,
+    "class_counts": CLASS_COUNTS_SQL,
+    "balance_classes": BALANCE_CLASSES_SQL,
+    "index_labels": INDEX_LABELS_SQL,
     "training_table": TRAINING_TABLE_SQL,
     "assemble_features": ASSEMBLE_FEATURES_SQL,
     "label_constant": LABEL_CONSTANT_SQL,
