@@ -79,13 +79,15 @@ def match_returns_to_lines(receipt_lines: DataFrame, return_lines: DataFrame, cu
     """Every (purchased line of a known customer, return line) pair with equal keys.
 
     Many-to-many by definition: a line present twice and returned twice gives
-    four rows. Adaptive execution splits a skewed join key across tasks.
+    four rows. The pair join runs on the full key triple, which spreads a
+    customer with a huge history over many tasks; only the matched pairs,
+    far fewer than the lines, are then checked against the known customers.
+    Adaptive execution splits a skewed triple across tasks.
     """
-    lines = _with_keys(receipt_lines).join(customer_keys, K, "left_semi").select(
-        *MATCH_KEYS, "price", "item_qty"
-    )
+    lines = _with_keys(receipt_lines).select(*MATCH_KEYS, "price", "item_qty")
     rets = _with_keys(return_lines).select(*MATCH_KEYS, "return_id", "source_id")
-    return lines.join(rets, MATCH_KEYS, "inner").select(
+    pairs = lines.join(rets, MATCH_KEYS, "inner")
+    return pairs.join(customer_keys, K, "left_semi").select(
         *MATCH_KEYS, "price", "item_qty", "return_id", "source_id"
     )
 

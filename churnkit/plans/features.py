@@ -81,8 +81,14 @@ def line_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.line_indicators(tables.receipt_lines(spark, data_dir))
 
 
-def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cust.distinct_customers(tables.shoppers(spark, data_dir))
+def _per_customer(spark: SparkSession, data_dir: str, *columns) -> DataFrame:
+    """Columns derived from each shoppers row, one row per customer id.
+
+    Copies of a customer are identical, so their derived values are too; the
+    de-duplication runs on the small derived row.
+    """
+    shoppers = tables.shoppers(spark, data_dir).where(F.col(K).isNotNull())
+    return shoppers.select(K, *columns).dropDuplicates([K])
 
 
 def customer_profile_features(
@@ -94,24 +100,24 @@ def customer_profile_features(
 
 def premier_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loyalty tier as six 0/1 columns."""
-    return _customers(spark, data_dir).select(K, *cust.premier_flags())
+    return _per_customer(spark, data_dir, *cust.premier_flags())
 
 
 def gender_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Male and female 0/1 flags from the exact gender text."""
-    return _customers(spark, data_dir).select(K, *cust.gender_flags())
+    return _per_customer(spark, data_dir, *cust.gender_flags())
 
 
 def customer_age(spark: SparkSession, data_dir: str, as_of: str = "2017-01-01") -> DataFrame:
     """Age in years at ``as_of`` from the birth year."""
-    return _customers(spark, data_dir).select(K, cust.age(as_of))
+    return _per_customer(spark, data_dir, cust.age(as_of))
 
 
 def customer_tenure(
     spark: SparkSession, data_dir: str, as_of: str = schemas.DEFAULT_AS_OF
 ) -> DataFrame:
     """Parsed sign-up time and whole days of membership at ``as_of``."""
-    return _customers(spark, data_dir).select(K, cust.created_at(), cust.tenure_days(as_of))
+    return _per_customer(spark, data_dir, cust.created_at(), cust.tenure_days(as_of))
 
 
 def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +133,7 @@ def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def binary_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn code copied beside the 0/1 training label."""
-    return _customers(spark, data_dir).select(K, "churn_label", cust.binary_label().alias("label"))
+    return _per_customer(spark, data_dir, "churn_label", cust.binary_label().alias("label"))
 
 
 def _return_frame(spark: SparkSession, data_dir: str) -> DataFrame:
