@@ -37,10 +37,6 @@ def exact_sum(column: Column) -> Column:
     return F.sum(column.cast(MONEY))
 
 
-def as_double(column: Column) -> Column:
-    return column.cast("double")
-
-
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     """``numerator / denominator`` as DOUBLE, 0 when it is undefined or infinite."""
     return F.coalesce(F.try_divide(numerator.cast("double"), denominator.cast("double")), F.lit(0.0))

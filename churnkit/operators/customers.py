@@ -54,15 +54,6 @@ def require_consistent_keys(shoppers: DataFrame) -> None:
         )
 
 
-def distinct_customers(shoppers: DataFrame) -> DataFrame:
-    """One row per customer id. Copies are identical, so any copy represents the id.
-
-    The aggregate hash-partitions the result by ``customer_id``; every join to
-    a per-customer feature frame then reuses that partitioning.
-    """
-    return shoppers.where(F.col(K).isNotNull()).dropDuplicates([K])
-
-
 def customer_keys(shoppers: DataFrame) -> DataFrame:
     """The distinct known customer ids."""
     return shoppers.where(F.col(K).isNotNull()).select(K).distinct()
@@ -99,7 +90,7 @@ def tenure_days(as_of: str) -> Column:
 def profile_features(customers: DataFrame, as_of: str = schemas.DEFAULT_AS_OF) -> DataFrame:
     """The ten profile features per customer: tier flags, age, gender flags, tenure.
 
-    ``customers`` holds one row per customer id (see :func:`distinct_customers`).
+    ``customers`` holds one row per customer id (see :func:`distinct_profiles`).
     The output keeps ``churn_label`` beside the key for the feature tables.
     """
     return customers.select(
@@ -135,7 +126,6 @@ __all__ = [
     "binary_label",
     "created_at",
     "customer_keys",
-    "distinct_customers",
     "distinct_profiles",
     "gender_flags",
     "premier_flags",

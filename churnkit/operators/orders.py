@@ -100,18 +100,10 @@ def order_aggregates(receipt_lines: DataFrame) -> DataFrame:
     )
 
 
-def order_features(customers: DataFrame, receipt_lines: DataFrame) -> DataFrame:
-    """Customers (one row per id) with their 17 purchase features; NULL without lines."""
-    return customers.select(K).join(order_aggregates(receipt_lines), K, "left").select(
-        K, *schemas.ORDER_COLUMNS
-    )
-
-
 __all__ = [
     "customer_line_totals",
     "line_indicators",
     "order_aggregates",
-    "order_features",
     "per_receipt",
     "receipt_totals",
 ]

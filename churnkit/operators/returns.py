@@ -129,24 +129,3 @@ def return_column_map(count_returns: bool = False) -> dict[str, Column]:
             "ratio_orders_returns"
         ),
     }
-
-
-def return_features(
-    customers: DataFrame,
-    receipt_lines: DataFrame,
-    return_lines: DataFrame,
-    order_totals: DataFrame,
-    count_returns: bool = False,
-) -> DataFrame:
-    """The five return features of every customer in ``customers``.
-
-    ``order_totals`` holds the purchase features per customer id
-    (see :func:`churnkit.operators.orders.order_aggregates`).
-    """
-    joined = (
-        customers.select(K)
-        .join(order_totals.select(K, "sum_orders", "sum_item_qty", "count_orders"), K, "left")
-        .join(return_aggregates(return_lines), K, "left")
-        .join(receipts_with_returns_counts(receipt_lines, return_lines), K, "left")
-    )
-    return joined.select(K, *return_columns(count_returns))

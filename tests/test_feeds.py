@@ -109,3 +109,35 @@ def test_every_nonempty_data_line_is_loaded_or_quarantined(spark, data_root):
         assert loaded == accepted
     for r in inv:
         assert r["accepted"] + r["rejected"] + r["blank"] == (r["lines"] if r["is_data"] else 0)
+
+
+def test_feed_directory_reader_takes_only_data_files(spark, scratch_dir):
+    import os
+
+    folder = os.path.join(scratch_dir, "customer")
+    os.makedirs(folder)
+    # Made-up feed files: two data files and three files that are not data.
+    files = {
+        "000000_0": "1\t2\tF\tGB\t2015-01-01 00:00:00\t1980\t3\n2\t\\N\t\\N\tGB\t\\N\t\\N\t1\n",
+        "000001_0": "3\t1\tM\t\t2016-01-01\t1990\t6\n",
+        "README_000.txt": "this\tis\tnot\tdata\n",
+        ".000000_0.crc": "checksum\tabc\n",
+        "part-00000": "9\t1\tF\tGB\t2015-01-01\t1980\t3\n",
+    }
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write(text)
+    rows = {r["customer_id"]: r.asDict() for r in feeds.read_feed_directory(spark, folder, "customer").collect()}
+    assert sorted(rows) == [1, 2, 3]
+    assert rows[2]["churn_label"] is None and rows[2]["gender"] is None and rows[2]["premier"] == 1
+    assert rows[3]["shipping_country"] is None
+
+
+def test_drop_columns_with_nulls(spark):
+    from churnkit.operators import quality
+
+    # Made-up rows: column b has a NULL, column c a NaN.
+    df = spark.createDataFrame([(1, 2, 1.0), (2, None, float("nan"))], "a long, b int, c double")
+    assert quality.drop_columns_with_nulls(df).columns == ["a"]
+    report = {r["column_name"]: (r["position"], r["nulls"], r["kept"]) for r in quality.null_column_report(df).collect()}
+    assert report == {"a": (1, 0, True), "b": (2, 1, False), "c": (3, 1, False)}

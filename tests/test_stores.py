@@ -156,3 +156,22 @@ def test_session_stream(spark, inputs, full_tables, scratch_dir):
     )
     q.awaitTermination()
     assert_same_rows(refresh.read_session_store(spark, os.path.join(scratch_dir, "s_store")).toPandas(), full_tables[1])
+
+
+def test_receipt_feed_stream_loads_and_quarantines(spark, data_dir, scratch_dir):
+    from churnkit.sources import feeds
+
+    lines = tables.feed_lines(spark, data_dir).where(F.col("feed") == "receipts")
+    landing = os.path.join(scratch_dir, "feed_landing")
+    lines.repartition(3, "file_name").write.mode("append").parquet(landing)
+    target = os.path.join(scratch_dir, "feed_tables")
+    for _ in range(2):
+        q = streams.receipt_feed_stream(
+            spark,
+            streams.read_table_stream(spark, landing, "feed_lines", files_per_batch=1),
+            target,
+            os.path.join(scratch_dir, "feed_ckpt"),
+        )
+        q.awaitTermination()
+    assert_same_rows(streams.read_receipt_feed(spark, target).toPandas(), feeds.load_feed(lines, "receipts").toPandas())
+    assert_same_rows(streams.read_quarantine(spark, target).toPandas(), feeds.quarantine(lines, ["receipts"]).toPandas())
