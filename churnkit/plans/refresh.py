@@ -50,13 +50,29 @@ def bucket_of(column: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
 
 
+# Landed lines of one bucket are spread over this many write tasks, so a
+# bucket holding a hot customer is written in parallel, while each task still
+# writes files for only a few buckets (no tasks x buckets small files).
+LANDING_SPREAD = 8
+
+
+def _write_partitioned(
+    df: DataFrame, path: str, partition_cols: list[str], dynamic: bool, spread: int = 1
+) -> None:
+    """Partitioned Parquet write, clustered by the partition columns first."""
+    if spread > 1:
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
+        df = df.repartition(*[F.col(c) for c in partition_cols], salt)
+    else:
+        df = df.repartition(*[F.col(c) for c in partition_cols])
+    writer = df.write.mode("overwrite").partitionBy(*partition_cols)
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
+
+
 def _dynamic_overwrite(df: DataFrame, path: str, *partition_cols: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
+    _write_partitioned(df, path, list(partition_cols), dynamic=True, spread=LANDING_SPREAD)
 
 
 def land(batch: DataFrame, store: str, table: str, load_id: str, buckets: int) -> list[int]:
@@ -88,10 +104,7 @@ def _landed(spark: SparkSession, store: str, table: str, schema: T.StructType, t
 def _write_features(df: DataFrame, store: str, table: str, buckets: int, touched: list[int] | None) -> None:
     path = os.path.join(store, table)
     with_bucket = df.withColumn("bucket", bucket_of(K, buckets))
-    if touched is None:
-        with_bucket.write.mode("overwrite").partitionBy("bucket").parquet(path)
-    else:
-        _dynamic_overwrite(with_bucket, path, "bucket")
+    _write_partitioned(with_bucket, path, ["bucket"], dynamic=touched is not None)
 
 
 def _shoppers_in(shoppers: DataFrame, buckets: int, touched: list[int] | None) -> DataFrame:
@@ -140,8 +153,12 @@ def create_order_store(
     cust.require_consistent_keys(shoppers)
     for table, lines in ((RECEIPTS, receipt_lines), (RETURNS, return_lines)):
         keyed = lines.where(F.col(K).isNotNull()).withColumn("bucket", bucket_of(K, buckets))
-        keyed.withColumn("load", F.lit(str(load_id))).write.mode("overwrite").partitionBy("bucket", "load").parquet(
-            os.path.join(store, table)
+        _write_partitioned(
+            keyed.withColumn("load", F.lit(str(load_id))),
+            os.path.join(store, table),
+            ["bucket", "load"],
+            dynamic=False,
+            spread=LANDING_SPREAD,
         )
     rebuild_order_features(spark, store, shoppers, None, buckets, as_of)
     return read_order_store(spark, store)
@@ -189,8 +206,12 @@ def create_session_store(
     """Start a session feature store from a first load, replacing any earlier store."""
     cust.require_consistent_keys(shoppers)
     keyed = web_sessions.where(F.col(K).isNotNull()).withColumn("bucket", bucket_of(K, buckets))
-    keyed.withColumn("load", F.lit(str(load_id))).write.mode("overwrite").partitionBy("bucket", "load").parquet(
-        os.path.join(store, SESSIONS)
+    _write_partitioned(
+        keyed.withColumn("load", F.lit(str(load_id))),
+        os.path.join(store, SESSIONS),
+        ["bucket", "load"],
+        dynamic=False,
+        spread=LANDING_SPREAD,
     )
     rebuild_session_features(spark, store, shoppers, None, buckets)
     return read_session_store(spark, store)
