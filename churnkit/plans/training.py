@@ -8,6 +8,7 @@ lineage instead of re-running the feature jobs.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,12 +29,22 @@ def build_feature_tables(
     """Build and store both feature tables of ``data_dir``; return the folder holding them.
 
     The customer key is checked once for both tables, and no text export is
-    written: training reads the Parquet tables.
+    written: training reads the Parquet tables. The two tables are
+    independent, so their jobs are submitted together from two threads and
+    share the cluster.
     """
     out_dir = out_dir or storage.work_dir(spark, data_dir)
     cust.require_consistent_keys(tables.shoppers(spark, data_dir))
-    feature_tables.order_feature_table(spark, data_dir, out_dir, as_of=as_of, check_keys=False, export=False)
-    feature_tables.session_feature_table(spark, data_dir, out_dir, check_keys=False, export=False)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        jobs = [
+            pool.submit(
+                feature_tables.order_feature_table,
+                spark, data_dir, out_dir, as_of=as_of, check_keys=False, export=False,
+            ),
+            pool.submit(feature_tables.session_feature_table, spark, data_dir, out_dir, check_keys=False, export=False),
+        ]
+        for job in jobs:
+            job.result()
     return out_dir
 
 
