@@ -48,8 +48,9 @@ def work_dir(spark: SparkSession, data_dir: str | None = None) -> str:
     base = checkpoint_dir(spark)
     if data_dir is None:
         return os.path.join(base, WORK_SUBDIR)
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    name = os.path.basename(os.path.normpath(data_dir)) or "data"
+    canonical = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    digest = hashlib.sha1(canonical.rstrip("/").encode()).hexdigest()[:12]
+    name = os.path.basename(canonical.rstrip("/")) or "data"
     return os.path.join(base, WORK_SUBDIR, f"{name}-{digest}")
 
 
