@@ -151,3 +151,12 @@ def category_maps(spark: SparkSession, fitted_indexer) -> DataFrame:
         for value, cat in sorted(mapping.items())
     ]
     return spark.createDataFrame(rows, "slot int, feature string, value double, category int")
+
+
+def feature_importances(spark: SparkSession, model_name: str, fitted: PipelineModel) -> DataFrame:
+    """Normalised importance of each of the 69 features in a fitted tree model."""
+    importances = fitted.stages[-1].featureImportances.toArray()
+    rows = [
+        (model_name, i, name, float(v)) for i, (name, v) in enumerate(zip(schemas.FEATURE_COLUMNS, importances))
+    ]
+    return spark.createDataFrame(rows, "model string, position int, feature string, importance double")

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 
 from churnkit import schemas
@@ -180,3 +181,38 @@ def churn_end_to_end(
 ) -> DataFrame:
     """Both feature tables, the examples, one model and its held-out report, in one run."""
     return evaluate(spark, data_dir, model, balanced, seed, out_dir, as_of).report
+
+
+def holdout_auc(spark: SparkSession, data_dir: str, balanced: bool = False, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Area under the ROC and precision-recall curves of each model's held-out churn probability.
+
+    The 0/1 figures of the evaluation report depend on the 0.5 threshold; the
+    areas measure how well the probability ranks churners above the others.
+    Spark's evaluator builds the curves from a distributed sort of the scores.
+    """
+    examples = training_plans.training_table(spark, data_dir)
+    train, test = training_plans.training_sides(examples, seed, balanced)
+    rows = []
+    for model in models.MODELS:
+        scored = models.score(models.fit(model, train), test).cache()
+        try:
+            figures = [
+                BinaryClassificationEvaluator(
+                    rawPredictionCol="churn_probability", labelCol="label", metricName=metric
+                ).evaluate(scored)
+                for metric in ("areaUnderROC", "areaUnderPR")
+            ]
+        finally:
+            scored.unpersist()
+        rows.append((model, bool(balanced), *figures))
+    return spark.createDataFrame(rows, "model string, balanced boolean, auc_roc double, auc_pr double")
+
+
+def feature_importance(
+    spark: SparkSession, data_dir: str, balanced: bool = False, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Importance of each feature in the fitted decision tree and boosted trees."""
+    examples = training_plans.training_table(spark, data_dir)
+    train, _ = training_plans.training_sides(examples, seed, balanced)
+    parts = [models.feature_importances(spark, m, models.fit(m, train)) for m in ("tree", "gbt")]
+    return reduce(DataFrame.unionByName, parts)

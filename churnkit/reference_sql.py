@@ -22,6 +22,7 @@ MODULES = (
     "churnkit.plans.quality",
     "churnkit.plans.feeds",
     "churnkit.plans.training",
+    "churnkit.plans.reports",
 )
 
 
