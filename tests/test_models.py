@@ -117,3 +117,15 @@ def test_metrics_when_a_class_is_never_predicted(spark):
     assert precision[1.0] == 0.0
     f1 = {r["scope"]: r["f1"] for r in metrics.f1_score(scored).collect()}
     assert f1["1"] == 0.0 and f1["micro"] == pytest.approx(0.5)
+
+
+def test_feature_importances_sum_to_one(spark, planted):
+    train, _ = training_plans.training_sides(planted)
+    for model in ("tree", "gbt"):
+        rows = models.feature_importances(spark, model, models.fit(model, train)).collect()
+        assert len(rows) == len(schemas.FEATURE_COLUMNS)
+        assert sum(r["importance"] for r in rows) == pytest.approx(1.0)
+        top = max(rows, key=lambda r: r["importance"])
+        assert top["feature"] in ("count_orders", "sum_orders", "mean_order", "sum_item_qty", "division_id_4",
+                                  "division_id_5", "division_id_6", "division_id_7", "source_id_1", "source_id_2",
+                                  "source_id_3", "source_id_4", "receipts_with_returns", "ratio_orders_returns")

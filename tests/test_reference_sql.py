@@ -5,11 +5,11 @@ import os
 import pytest
 
 from churnkit import reference_sql
-from churnkit.plans import feature_tables, features, feeds, quality, training
+from churnkit.plans import feature_tables, features, feeds, quality, reports, training
 from helpers import assert_same_rows, duck
 
 JOBS = {}
-for module in (features, quality, feeds, feature_tables, training):
+for module in (features, quality, feeds, feature_tables, training, reports):
     for name in reference_sql.statements():
         if hasattr(module, name):
             JOBS.setdefault(name, getattr(module, name))
