@@ -64,43 +64,86 @@ def _convert(text: Column, data_type: T.DataType) -> tuple[Column, Column]:
     return typed, typed.isNotNull()
 
 
-def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
-    """Classify and type the lines of one feed.
-
-    ``lines`` has ``file_name``, ``line_no`` and ``line``. The result keeps
-    them and adds ``status`` (accepted / rejected / blank), ``reason`` for
-    rejected lines and one typed column per schema field, set on accepted
-    lines only.
-    """
+def _split(lines: DataFrame) -> DataFrame:
     body = F.regexp_replace(F.col("line"), "\r$", "")
-    with_fields = lines.withColumn("_body", body).withColumn("_fields", F.split(F.col("_body"), "\t", -1))
-    n = len(schema.fields)
+    return lines.withColumn("_body", body).withColumn("_fields", F.split(F.col("_body"), "\t", -1))
+
+
+def _typed_fields(schema: T.StructType) -> tuple[list[Column], Column, Column]:
+    """Typed field expressions, whether every field converts, whether the count is right."""
     typed_cols: list[Column] = []
     converts: list[Column] = []
     for i, field in enumerate(schema.fields):
         text = _field_value(F.get(F.col("_fields"), i))
         typed, ok = _convert(text, field.dataType)
-        typed_cols.append(typed.cast(field.dataType).alias(field.name))
+        typed_cols.append(typed.cast(field.dataType))
         converts.append(text.isNull() | ok)
-    right_count = F.size("_fields") == F.lit(n)
-    all_convert = reduce(lambda a, b: a & b, converts)
+    right_count = F.size("_fields") == F.lit(len(schema.fields))
+    return typed_cols, right_count, reduce(lambda a, b: a & b, converts)
+
+
+def _status_and_reason(schema: T.StructType) -> tuple[Column, Column]:
+    _, right_count, all_convert = _typed_fields(schema)
+    blank = F.col("_body") == ""
     status = (
-        F.when(F.col("_body") == "", F.lit(BLANK))
+        F.when(blank, F.lit(BLANK))
         .when(right_count & all_convert, F.lit(ACCEPTED))
         .otherwise(F.lit(REJECTED))
     )
     reason = (
-        F.when(F.col("_body") == "", F.lit(None).cast("string"))
+        F.when(blank, F.lit(None).cast("string"))
         .when(~right_count, F.lit("field_count"))
         .when(~all_convert, F.lit("bad_value"))
     )
-    parsed = with_fields.select(
-        "*", status.alias("status"), reason.alias("reason"),
-        *[F.when(right_count & all_convert, c).alias(c_name) for c, c_name in zip(typed_cols, schema.fieldNames())],
+    return status, reason
+
+
+def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
+    """Classify and type the lines of one feed.
+
+    ``lines`` has ``file_name``, ``line_no`` and ``line``. The result keeps
+    them and adds ``status`` (accepted / rejected / blank), ``reason`` for
+    rejected lines and one typed column per schema field, set on accepted
+    lines only.
+    """
+    typed_cols, right_count, all_convert = _typed_fields(schema)
+    status, reason = _status_and_reason(schema)
+    parsed = _split(lines).select(
+        "*",
+        status.alias("status"),
+        reason.alias("reason"),
+        *[F.when(right_count & all_convert, c).alias(n) for c, n in zip(typed_cols, schema.fieldNames())],
     )
     return parsed.drop("_body", "_fields")
 
 
+def classify(feed_lines: DataFrame) -> DataFrame:
+    """Every line of every feed with ``status`` and ``reason``.
+
+    One branch per feed, each filtered on its feed name and judged by that
+    feed's rules only, plus the lines of non-data files and unknown feeds
+    with a NULL status. Stored partitioned by feed (one folder per feed, as
+    the feeds arrive), each branch reads only its own partition, so the
+    lines are still read once in total; each branch's generated code holds
+    one rule set.
+    """
+    parts = []
+    for feed, schema in schemas.FEED_SCHEMAS.items():
+        status, reason = _status_and_reason(schema)
+        parts.append(
+            _split(data_lines(feed_lines, feed)).select(
+                "feed", "file_name", "line_no", "line", status.alias("status"), reason.alias("reason")
+            )
+        )
+    other = feed_lines.where(
+        ~is_data_file(F.col("file_name")) | ~F.col("feed").isin(*schemas.FEED_SCHEMAS)
+    ).select(
+        "feed", "file_name", "line_no", "line",
+        F.lit(None).cast("string").alias("status"), F.lit(None).cast("string").alias("reason"),
+    )
+    return reduce(DataFrame.unionByName, parts + [other])
+
+
 def data_lines(feed_lines: DataFrame, feed: str) -> DataFrame:
     """Lines of one feed's data files (file names starting with ``0``)."""
     return feed_lines.where((F.col("feed") == F.lit(feed)) & is_data_file(F.col("file_name")))
@@ -117,34 +160,23 @@ def load_feed(feed_lines: DataFrame, feed: str) -> DataFrame:
 
 def quarantine(feed_lines: DataFrame, feeds: list[str] | None = None) -> DataFrame:
     """Every non-empty data line rejected by its feed's loader, with the reason."""
-    parts = []
-    for feed in feeds or list(schemas.FEED_SCHEMAS):
-        parsed = parse_lines(data_lines(feed_lines, feed), schemas.FEED_SCHEMAS[feed])
-        parts.append(
-            parsed.where(F.col("status") == REJECTED).select(
-                "feed", "file_name", "line_no", "line", "reason"
-            )
-        )
-    return reduce(DataFrame.unionByName, parts)
+    if feeds is not None:
+        feed_lines = feed_lines.where(F.col("feed").isin(*feeds))
+    rejected = classify(feed_lines).where(F.col("status") == REJECTED)
+    return rejected.select("feed", "file_name", "line_no", "line", "reason")
 
 
 def inventory(feed_lines: DataFrame) -> DataFrame:
     """Per (feed, file): whether it is data, and lines read, accepted, rejected, blank."""
-    parts = []
-    for feed, schema in schemas.FEED_SCHEMAS.items():
-        parsed = parse_lines(data_lines(feed_lines, feed), schema)
-        parts.append(parsed.select("feed", "file_name", "status"))
-    other = feed_lines.where(
-        ~is_data_file(F.col("file_name")) | ~F.col("feed").isin(*schemas.FEED_SCHEMAS)
-    ).select("feed", "file_name", F.lit(None).cast("string").alias("status"))
-    classified = reduce(DataFrame.unionByName, parts + [other])
-    return classified.groupBy("feed", "file_name").agg(
-        is_data_file(F.col("file_name")).alias("is_data"),
+    return classify(feed_lines).groupBy("feed", "file_name").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("status") == ACCEPTED).alias("accepted"),
         F.count_if(F.col("status") == REJECTED).alias("rejected"),
         F.count_if(F.col("status") == BLANK).alias("blank"),
-    ).select("feed", "file_name", F.col("is_data").cast("boolean"), "lines", "accepted", "rejected", "blank")
+    ).select(
+        "feed", "file_name", is_data_file(F.col("file_name")).alias("is_data"),
+        "lines", "accepted", "rejected", "blank",
+    )
 
 
 def read_feed_directory(spark: SparkSession, path: str, feed: str, file_glob: str = "0*") -> DataFrame:
