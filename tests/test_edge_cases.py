@@ -151,3 +151,18 @@ def test_training_rows_need_both_tables_and_complete_features(frames):
     joined = joined_feature_tables(order_table, session_table)
     assert sorted(r["customer_id"] for r in joined.collect()) == [1, 2, 4]
     assert [r["customer_id"] for r in drop_incomplete_rows(joined).collect()] == [1]
+
+
+def test_conflicting_customer_rows_are_rejected(spark, frames):
+    from churnkit.operators.customers import ConflictingCustomerRows, require_consistent_keys, shopper_key_report
+
+    shoppers = frames[0]
+    require_consistent_keys(shoppers)
+    report = {r["customer_id"]: (r["rows"], r["versions"]) for r in shopper_key_report(shoppers).collect()}
+    assert report == {4: (2, 1)}
+    # Made-up second version of customer 1 with another birth year.
+    changed = shoppers.unionByName(
+        spark.createDataFrame([(1, 1, "F", "GB", "2015-07-01 00:00:00", 1991, 1)], schemas.SHOPPERS)
+    )
+    with pytest.raises(ConflictingCustomerRows):
+        require_consistent_keys(changed)
