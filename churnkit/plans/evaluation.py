@@ -78,7 +78,7 @@ def evaluate(
     as_of: str = schemas.DEFAULT_AS_OF,
 ) -> Evaluation:
     """Build the examples of ``data_dir`` and evaluate one model on them."""
-    out_dir = out_dir or storage.work_dir(spark, data_dir)
+    out_dir = out_dir or storage.work_dir(spark, data_dir, f"evaluate_{model}")
     examples = training_plans.training_table(spark, data_dir, out_dir, as_of)
     return evaluate_on(spark, examples, model, balanced, seed, out_dir=out_dir)
 
@@ -102,16 +102,15 @@ def compare_models(
     spark: SparkSession, data_dir: str, balanced: bool = False, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """The three models on one shared split, one report row each."""
-    out_dir = storage.work_dir(spark, data_dir)
-    examples = training_plans.training_table(spark, data_dir, out_dir)
+    examples = training_plans.examples_for(spark, data_dir, "compare_models")
     reports = [evaluate_on(spark, examples, m, balanced, seed).report for m in models.MODELS]
     return reduce(DataFrame.unionByName, reports)
 
 
 def _fit_train_side(
-    spark: SparkSession, data_dir: str, model: str, balanced: bool, seed: int
+    spark: SparkSession, data_dir: str, model: str, balanced: bool, seed: int, job: str
 ) -> tuple[PipelineModel, DataFrame, DataFrame]:
-    examples = training_plans.training_table(spark, data_dir)
+    examples = training_plans.examples_for(spark, data_dir, job)
     train, test = training_plans.training_sides(examples, seed, balanced)
     return models.fit(model, train), train, test
 
@@ -120,25 +119,25 @@ def train_logistic(
     spark: SparkSession, data_dir: str, balanced: bool = False, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Weights of the 69 features on their original scale, and the intercept."""
-    fitted, _, _ = _fit_train_side(spark, data_dir, "logistic", balanced, seed)
+    fitted, _, _ = _fit_train_side(spark, data_dir, "logistic", balanced, seed, "train_logistic")
     return models.logistic_weights(spark, fitted)
 
 
 def train_tree(spark: SparkSession, data_dir: str, balanced: bool = False, seed: int = DEFAULT_SEED) -> DataFrame:
     """Shape of the fitted decision tree."""
-    fitted, _, _ = _fit_train_side(spark, data_dir, "tree", balanced, seed)
+    fitted, _, _ = _fit_train_side(spark, data_dir, "tree", balanced, seed, "train_tree")
     return describe(spark, "tree", fitted)
 
 
 def train_gbt(spark: SparkSession, data_dir: str, balanced: bool = False, seed: int = DEFAULT_SEED) -> DataFrame:
     """Shape of the fitted boosted trees."""
-    fitted, _, _ = _fit_train_side(spark, data_dir, "gbt", balanced, seed)
+    fitted, _, _ = _fit_train_side(spark, data_dir, "gbt", balanced, seed, "train_gbt")
     return describe(spark, "gbt", fitted)
 
 
 def tree_summary(spark: SparkSession, data_dir: str, balanced: bool = False, seed: int = DEFAULT_SEED) -> DataFrame:
     """Depth, node count and number of trees of the tree and boosted models."""
-    examples = training_plans.training_table(spark, data_dir)
+    examples = training_plans.examples_for(spark, data_dir, "tree_summary")
     train, _ = training_plans.training_sides(examples, seed, balanced)
     rows = [models.tree_shape(m, models.fit(m, train)) for m in ("tree", "gbt")]
     return spark.createDataFrame(rows, "model string, trees int, depth int, nodes int")
@@ -148,7 +147,7 @@ def score_held_out(
     spark: SparkSession, data_dir: str, model: str = "logistic", balanced: bool = False, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Held-out rows with churn probability and 0/1 prediction of the chosen model."""
-    fitted, _, test = _fit_train_side(spark, data_dir, model, balanced, seed)
+    fitted, _, test = _fit_train_side(spark, data_dir, model, balanced, seed, "score_held_out")
     return models.score(fitted, test)
 
 
@@ -161,7 +160,7 @@ def score_customers(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Score every example with a model fitted on the training side; store the scores."""
-    out_dir = out_dir or storage.work_dir(spark, data_dir)
+    out_dir = out_dir or storage.work_dir(spark, data_dir, "score_customers")
     examples = training_plans.training_table(spark, data_dir, out_dir)
     train, _ = training_plans.training_sides(examples, seed, balanced)
     fitted = models.fit(model, train)
@@ -180,6 +179,7 @@ def churn_end_to_end(
     as_of: str = schemas.DEFAULT_AS_OF,
 ) -> DataFrame:
     """Both feature tables, the examples, one model and its held-out report, in one run."""
+    out_dir = out_dir or storage.work_dir(spark, data_dir, "churn_end_to_end")
     return evaluate(spark, data_dir, model, balanced, seed, out_dir, as_of).report
 
 
@@ -190,7 +190,7 @@ def holdout_auc(spark: SparkSession, data_dir: str, balanced: bool = False, seed
     areas measure how well the probability ranks churners above the others.
     Spark's evaluator builds the curves from a distributed sort of the scores.
     """
-    examples = training_plans.training_table(spark, data_dir)
+    examples = training_plans.examples_for(spark, data_dir, "holdout_auc")
     train, test = training_plans.training_sides(examples, seed, balanced)
     rows = []
     for model in models.MODELS:
@@ -212,7 +212,7 @@ def feature_importance(
     spark: SparkSession, data_dir: str, balanced: bool = False, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Importance of each feature in the fitted decision tree and boosted trees."""
-    examples = training_plans.training_table(spark, data_dir)
+    examples = training_plans.examples_for(spark, data_dir, "feature_importance")
     train, _ = training_plans.training_sides(examples, seed, balanced)
     parts = [models.feature_importances(spark, m, models.fit(m, train)) for m in ("tree", "gbt")]
     return reduce(DataFrame.unionByName, parts)

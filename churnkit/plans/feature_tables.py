@@ -97,7 +97,7 @@ def order_feature_table(
     Fails before writing anything when the customer master has two different
     rows for one id (skip the check only when the caller has just run it).
     """
-    out_dir = out_dir or storage.work_dir(spark, data_dir)
+    out_dir = out_dir or storage.work_dir(spark, data_dir, "order_feature_table")
     shoppers = tables.shoppers(spark, data_dir)
     if check_keys:
         cust.require_consistent_keys(shoppers)
@@ -119,7 +119,7 @@ def session_feature_table(
     export: bool = True,
 ) -> DataFrame:
     """Build, check, store and export the session feature table of ``data_dir``."""
-    out_dir = out_dir or storage.work_dir(spark, data_dir)
+    out_dir = out_dir or storage.work_dir(spark, data_dir, "session_feature_table")
     shoppers = tables.shoppers(spark, data_dir)
     if check_keys:
         cust.require_consistent_keys(shoppers)
@@ -169,6 +169,7 @@ def export_lines(spark: SparkSession, table: DataFrame) -> DataFrame:
 
 def export_feature_tsv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the order feature table and return its headed TSV export as numbered lines."""
+    out_dir = out_dir or storage.work_dir(spark, data_dir, "export_feature_tsv")
     table = order_feature_table(spark, data_dir, out_dir)
     return export_lines(spark, table)
 

@@ -10,7 +10,7 @@ from churnkit import reference_sql, schemas
 from churnkit.operators import customers as cust
 from churnkit.operators import quality, returns
 from churnkit.plans import feature_tables
-from churnkit.sources import tables
+from churnkit.sources import storage, tables
 
 
 def validate_shopper_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +42,7 @@ def unmatched_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_null_columns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Missing-value count per column of the stored order feature table, and whether it is kept."""
+    out_dir = out_dir or storage.work_dir(spark, data_dir, "drop_null_columns")
     table = feature_tables.order_feature_table(spark, data_dir, out_dir)
     return quality.null_column_report(table)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from churnkit import reference_sql, schemas
 from churnkit.operators.customers import binary_label
 from churnkit.plans import feature_tables
+from churnkit.sources import storage
 
 # Tenure bands, in whole years of membership at the cut-off.
 TENURE_BANDS = [(0, 1), (1, 2), (2, 5), (5, 10)]
@@ -63,6 +64,7 @@ def churn_by_segment(order_table: DataFrame) -> DataFrame:
 
 def churn_rate_by_segment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Churn rate of the stored order feature table by tier, gender and tenure band."""
+    out_dir = out_dir or storage.work_dir(spark, data_dir, "churn_rate_by_segment")
     return churn_by_segment(feature_tables.order_feature_table(spark, data_dir, out_dir))
 
 

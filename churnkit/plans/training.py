@@ -33,7 +33,7 @@ def build_feature_tables(
     independent, so their jobs are submitted together from two threads and
     share the cluster.
     """
-    out_dir = out_dir or storage.work_dir(spark, data_dir)
+    out_dir = out_dir or storage.work_dir(spark, data_dir, "feature_tables")
     cust.require_consistent_keys(tables.shoppers(spark, data_dir))
     with ThreadPoolExecutor(max_workers=2) as pool:
         jobs = [
@@ -60,15 +60,22 @@ def training_table(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: str = schemas.DEFAULT_AS_OF
 ) -> DataFrame:
     """Build both feature tables, then store and return the labelled examples."""
-    out_dir = build_feature_tables(spark, data_dir, out_dir, as_of)
+    out_dir = out_dir or storage.work_dir(spark, data_dir, "training_table")
+    build_feature_tables(spark, data_dir, out_dir, as_of)
     path = os.path.join(out_dir, EXAMPLES)
     storage.write_parquet(examples_from_tables(spark, out_dir), path)
     return spark.read.parquet(path)
 
 
+def examples_for(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """The stored examples of ``data_dir``, built in ``job``'s own work folder."""
+    return training_table(spark, data_dir, storage.work_dir(spark, data_dir, job))
+
+
 def assemble_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Key and 69-value feature vector of every complete row of the joined feature tables."""
-    out_dir = build_feature_tables(spark, data_dir, out_dir)
+    out_dir = out_dir or storage.work_dir(spark, data_dir, "assemble_features")
+    build_feature_tables(spark, data_dir, out_dir)
     joined = training.joined_feature_tables(
         feature_tables.read_order_feature_table(spark, out_dir),
         feature_tables.read_session_feature_table(spark, out_dir),
@@ -80,34 +87,35 @@ def label_constant(
     spark: SparkSession, data_dir: str, column: str = "sum_orders", cls: float = 1.0, out_dir: str | None = None
 ) -> DataFrame:
     """One-value examples of one order-table column, all labelled ``cls``."""
+    out_dir = out_dir or storage.work_dir(spark, data_dir, "label_constant")
     table = feature_tables.order_feature_table(spark, data_dir, out_dir)
     return training.label_constant(table, column, cls)
 
 
 def class_counts(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Examples per label in the whole training table and on its training side."""
-    return training.class_counts(training_table(spark, data_dir), seed)
+    return training.class_counts(examples_for(spark, data_dir, "class_counts"), seed)
 
 
 def train_test_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Key, label and side ('train' or 'test') of every example."""
-    return training.split_sides(training_table(spark, data_dir).select(K, "label"), seed)
+    return training.split_sides(examples_for(spark, data_dir, "train_test_split").select(K, "label"), seed)
 
 
 def balance_classes(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Training rows after under-sampling the larger class."""
-    train = training.train_rows(training_table(spark, data_dir).select(K, "label"), seed)
+    train = training.train_rows(examples_for(spark, data_dir, "balance_classes").select(K, "label"), seed)
     return training.balance_classes(train, seed)
 
 
 def index_labels(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Class index of each label, by falling frequency among training rows."""
-    return training.index_labels(training.train_rows(training_table(spark, data_dir).select(K, "label"), seed))
+    return training.index_labels(training.train_rows(examples_for(spark, data_dir, "index_labels").select(K, "label"), seed))
 
 
 def index_features(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Slots with at most two distinct training values, with each value's category."""
-    train = training.train_rows(training_table(spark, data_dir), seed)
+    train = training.train_rows(examples_for(spark, data_dir, "index_features"), seed)
     fitted = models.feature_indexer().fit(models.with_vectors(train))
     return models.category_maps(spark, fitted)
 
@@ -127,6 +135,7 @@ __all__ = [
     "balance_classes",
     "build_feature_tables",
     "class_counts",
+    "examples_for",
     "examples_from_tables",
     "index_features",
     "index_labels",

@@ -39,19 +39,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return configured
 
 
-def work_dir(spark: SparkSession, data_dir: str | None = None) -> str:
-    """A folder for the stored tables of one input folder, under the checkpoint folder.
+def work_dir(spark: SparkSession, data_dir: str | None = None, job: str | None = None) -> str:
+    """A folder for the stored tables of one job over one input folder.
 
-    Outputs of different inputs never share a folder: the name carries a short
-    digest of the input path.
+    It lies under the checkpoint folder. Outputs of different inputs never
+    share a folder (the name carries a short digest of the input path), and
+    each job has its own subfolder, so different jobs can run at the same time
+    while a rerun of a job replaces its own earlier output.
     """
-    base = checkpoint_dir(spark)
-    if data_dir is None:
-        return os.path.join(base, WORK_SUBDIR)
-    canonical = data_dir if "://" in data_dir else os.path.abspath(data_dir)
-    digest = hashlib.sha1(canonical.rstrip("/").encode()).hexdigest()[:12]
-    name = os.path.basename(canonical.rstrip("/")) or "data"
-    return os.path.join(base, WORK_SUBDIR, f"{name}-{digest}")
+    base = os.path.join(checkpoint_dir(spark), WORK_SUBDIR)
+    if data_dir is not None:
+        canonical = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+        digest = hashlib.sha1(canonical.rstrip("/").encode()).hexdigest()[:12]
+        name = os.path.basename(canonical.rstrip("/")) or "data"
+        base = os.path.join(base, f"{name}-{digest}")
+    return os.path.join(base, job) if job else base
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
