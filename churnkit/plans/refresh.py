@@ -79,13 +79,15 @@ def land(batch: DataFrame, store: str, table: str, load_id: str, buckets: int) -
     """Land the lines of ``batch`` under ``load_id``; return the buckets it touched.
 
     Lines without a customer id never reach a feature and are not kept. The
-    touched buckets are one small aggregate (at most ``buckets`` numbers).
+    batch is read once, by the write; the touched buckets are then the
+    ``bucket=*/load=<id>`` folders, found by listing (at most ``buckets``).
     """
+    spark = batch.sparkSession
     keyed = batch.where(F.col(K).isNotNull()).withColumn("bucket", bucket_of(K, buckets))
-    touched = sorted(r["bucket"] for r in keyed.select("bucket").distinct().collect())
-    if touched:
-        _dynamic_overwrite(keyed.withColumn("load", F.lit(str(load_id))), os.path.join(store, table), "bucket", "load")
-    return touched
+    path = os.path.join(store, table)
+    _dynamic_overwrite(keyed.withColumn("load", F.lit(str(load_id))), path, "bucket", "load")
+    found = storage.partition_values(spark, os.path.join(path, "bucket=*", f"load={load_id}"), "bucket")
+    return sorted({int(b) for b in found})
 
 
 def _landed(spark: SparkSession, store: str, table: str, schema: T.StructType, touched: list[int] | None) -> DataFrame:

@@ -83,3 +83,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
+
+
+def partition_values(spark: SparkSession, pattern: str, column: str) -> list[str]:
+    """Values of partition ``column`` in the folders matching the glob ``pattern``.
+
+    A file-system listing only: no data file is opened.
+    """
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    statuses = fs.globStatus(hadoop_path) or []
+    values = []
+    for status in statuses:
+        for part in status.getPath().toString().split("/"):
+            if part.startswith(f"{column}="):
+                values.append(part[len(column) + 1:])
+    return values
