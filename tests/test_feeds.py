@@ -141,3 +141,23 @@ def test_drop_columns_with_nulls(spark):
     assert quality.drop_columns_with_nulls(df).columns == ["a"]
     report = {r["column_name"]: (r["position"], r["nulls"], r["kept"]) for r in quality.null_column_report(df).collect()}
     assert report == {"a": (1, 0, True), "b": (2, 1, False), "c": (3, 1, False)}
+
+
+def test_receipt_directory_reader(spark, scratch_dir):
+    import os
+
+    folder = os.path.join(scratch_dir, "receipts")
+    os.makedirs(folder)
+    # Made-up receipt lines: two good ones, one with a bad number, one short.
+    text = (
+        "1\t100\t4\t1\t2\t2015-03-01 10:00:00\t55\t12.50\n"
+        "2\t101\t\\N\t1\t2\t2015-03-01 10:00:00.25\t56\t-3\n"
+        "3\tx\t4\t1\t2\t2015-03-01 10:00:00\t57\t1.0\n"
+        "4\t100\t4\n"
+    )
+    with open(os.path.join(folder, "000000_0"), "w") as fh:
+        fh.write(text)
+    rows = {r["customer_id"]: r.asDict() for r in feeds.read_feed_directory(spark, folder, "receipts").collect()}
+    assert sorted(rows) == [1, 2]
+    assert rows[2]["division_id"] is None and rows[2]["price"] == -3.0
+    assert rows[2]["signal_date"] == dt.datetime(2015, 3, 1, 10, 0, 0, 250000)
