@@ -11,9 +11,13 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Money is summed as a wide decimal: the sum is exact, so it does not depend on
-# the order in which partial sums meet, and a rerun gives bit-identical output.
-MONEY = "decimal(38,10)"
+# Money is summed in fixed point: each amount is split into whole cents and a
+# sub-cent remainder in units of 1e-10, both 64-bit integers. Integer sums are
+# exact, so a total does not depend on the order in which partial sums meet
+# and a rerun gives bit-identical output, and they stay in the fixed-width
+# hash-aggregate path (a wide decimal buffer would not).
+CENTS_PER_UNIT = 100
+SUBCENTS_PER_CENT = 10**8
 
 
 def flag(column: Column, value: int) -> Column:
@@ -32,9 +36,27 @@ def count_equal(column: Column, value: int) -> Column:
     return F.count_if(column == F.lit(value))
 
 
+def money_cents(amount: Column) -> Column:
+    """Whole cents of a DOUBLE amount (BIGINT)."""
+    return F.round(amount * F.lit(float(CENTS_PER_UNIT))).cast("long")
+
+
+def money_subcents(amount: Column) -> Column:
+    """The remainder below a cent, in units of 1e-10 (BIGINT); 0 for whole cents."""
+    scaled = amount * F.lit(float(CENTS_PER_UNIT))
+    return F.round((scaled - F.round(scaled)) * F.lit(float(SUBCENTS_PER_CENT))).cast("long")
+
+
+def money_value(cents: Column, subcents: Column) -> Column:
+    """The DOUBLE amount of summed cents and sub-cents; NULL when there were none."""
+    return cents.cast("double") / F.lit(float(CENTS_PER_UNIT)) + subcents.cast("double") / F.lit(
+        float(CENTS_PER_UNIT * SUBCENTS_PER_CENT)
+    )
+
+
 def exact_sum(column: Column) -> Column:
     """Order-independent sum of a DOUBLE money column; NULL over no values."""
-    return F.sum(column.cast(MONEY))
+    return money_value(F.sum(money_cents(column)), F.sum(money_subcents(column)))
 
 
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:

@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnkit import schemas
-from churnkit.functions.columns import MONEY
+from churnkit.functions.columns import money_cents, money_subcents, money_value
+from churnkit.operators.orders import mean_money
 
 K = schemas.KEY
 R = "receipt_id"
@@ -31,11 +32,11 @@ P = "product_id"
 
 
 def _tagged(receipt_lines: DataFrame, return_lines: DataFrame) -> DataFrame:
-    money = F.col("price").cast(MONEY)
     lines = receipt_lines.where(F.col(K).isNotNull()).select(
         K, R, P,
         F.lit(1).alias("is_line"),
-        money.alias("price"),
+        money_cents(F.col("price")).alias("cents"),
+        money_subcents(F.col("price")).alias("subcents"),
         F.col("item_qty").cast("long").alias("qty"),
         F.col("division_id").alias("division_id"),
         F.col("source_id").alias("line_source"),
@@ -45,7 +46,8 @@ def _tagged(receipt_lines: DataFrame, return_lines: DataFrame) -> DataFrame:
     rets = return_lines.where(F.col(K).isNotNull()).select(
         K, R, P,
         F.lit(0).alias("is_line"),
-        F.lit(None).cast(MONEY).alias("price"),
+        F.lit(None).cast("long").alias("cents"),
+        F.lit(None).cast("long").alias("subcents"),
         F.lit(None).cast("long").alias("qty"),
         F.lit(None).cast("int").alias("division_id"),
         F.lit(None).cast("int").alias("line_source"),
@@ -68,7 +70,8 @@ def activity_aggregates(receipt_lines: DataFrame, return_lines: DataFrame) -> Da
     by_triple = _tagged(receipt_lines, return_lines).groupBy(K, R, P).agg(
         F.count_if(is_line).alias("lines"),
         F.count_if(is_return).alias("returns"),
-        F.sum("price").alias("spend"),
+        F.sum("cents").alias("cents"),
+        F.sum("subcents").alias("subcents"),
         F.sum("qty").alias("items"),
         *[F.count_if(F.col("division_id") == d).alias(f"division_id_{d}") for d in schemas.DIVISIONS],
         *[F.count_if(F.col("line_source") == s).alias(f"source_id_{s}") for s in schemas.SALES_CHANNELS],
@@ -80,7 +83,8 @@ def activity_aggregates(receipt_lines: DataFrame, return_lines: DataFrame) -> Da
     counts = [f"division_id_{d}" for d in schemas.DIVISIONS] + [f"source_id_{s}" for s in schemas.SALES_CHANNELS]
     by_receipt = by_triple.groupBy(K, R).agg(
         F.sum("lines").alias("lines"),
-        F.sum("spend").alias("spend"),
+        F.sum("cents").alias("cents"),
+        F.sum("subcents").alias("subcents"),
         F.sum("items").alias("items"),
         *[F.sum(c).alias(c) for c in counts],
         F.sum("source_id_10").alias("source_id_10"),
@@ -90,13 +94,13 @@ def activity_aggregates(receipt_lines: DataFrame, return_lines: DataFrame) -> Da
     )
     has_lines = F.sum("lines") > 0
     receipt = F.col(R).isNotNull() & (F.col("lines") > 0)
-    spend = F.when(receipt, F.col("spend"))
+    spend = F.when(receipt, money_value(F.col("cents"), F.col("subcents")))
     items = F.when(receipt, F.col("items"))
     return by_receipt.groupBy(K).agg(
-        F.sum("spend").cast("double").alias("sum_orders"),
-        F.min(spend).cast("double").alias("min_order"),
-        F.avg(spend).cast("double").alias("mean_order"),
-        F.max(spend).cast("double").alias("max_order"),
+        money_value(F.sum("cents"), F.sum("subcents")).alias("sum_orders"),
+        F.min(spend).alias("min_order"),
+        mean_money(receipt).alias("mean_order"),
+        F.max(spend).alias("max_order"),
         F.when(F.count_if(receipt) > 0, F.count(spend)).alias("count_orders"),
         F.sum("items").alias("sum_item_qty"),
         F.min(items).alias("min_item_qty"),

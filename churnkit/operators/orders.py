@@ -11,11 +11,11 @@ per-receipt statistic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnkit import schemas
-from churnkit.functions.columns import count_equal, exact_sum, flags
+from churnkit.functions.columns import count_equal, exact_sum, flags, money_cents, money_subcents, money_value
 
 K = schemas.KEY
 
@@ -39,7 +39,7 @@ def receipt_totals(receipt_lines: DataFrame) -> DataFrame:
         receipt_lines.where(F.col(K).isNotNull() & F.col("receipt_id").isNotNull())
         .groupBy(K, "receipt_id")
         .agg(
-            exact_sum(F.col("price")).cast("double").alias("spend"),
+            exact_sum(F.col("price")).alias("spend"),
             F.sum(F.col("item_qty").cast("long")).alias("items"),
             F.count(F.lit(1)).alias("lines"),
         )
@@ -55,7 +55,7 @@ def customer_line_totals(receipt_lines: DataFrame) -> DataFrame:
         receipt_lines.where(F.col(K).isNotNull())
         .groupBy(K)
         .agg(
-            exact_sum(F.col("price")).cast("double").alias("sum_orders"),
+            exact_sum(F.col("price")).alias("sum_orders"),
             F.sum(F.col("item_qty").cast("long")).alias("sum_item_qty"),
         )
     )
@@ -67,7 +67,8 @@ def per_receipt(receipt_lines: DataFrame) -> DataFrame:
         receipt_lines.where(F.col(K).isNotNull())
         .groupBy(K, "receipt_id")
         .agg(
-            exact_sum(F.col("price")).alias("spend"),
+            F.sum(money_cents(F.col("price"))).alias("cents"),
+            F.sum(money_subcents(F.col("price"))).alias("subcents"),
             F.sum(F.col("item_qty").cast("long")).alias("items"),
             *[count_equal(F.col("division_id"), d).alias(f"division_id_{d}") for d in schemas.DIVISIONS],
             *[count_equal(F.col("source_id"), s).alias(f"source_id_{s}") for s in schemas.SALES_CHANNELS],
@@ -75,6 +76,16 @@ def per_receipt(receipt_lines: DataFrame) -> DataFrame:
     )
 
 
+def mean_money(in_scope: Column) -> Column:
+    """Mean receipt spend over in-scope receipts with a spend, from exact sums.
+
+    Expects per-receipt ``cents`` and ``subcents`` columns.
+    """
+    cents = F.when(in_scope, F.col("cents"))
+    subcents = F.when(in_scope, F.col("subcents"))
+    return money_value(F.sum(cents), F.sum(subcents)) / F.count(cents)
+
+
 def order_aggregates(receipt_lines: DataFrame) -> DataFrame:
     """The 17 purchase features for every customer id that has lines.
 
@@ -83,13 +94,13 @@ def order_aggregates(receipt_lines: DataFrame) -> DataFrame:
     """
     receipts = per_receipt(receipt_lines)
     is_receipt = F.col("receipt_id").isNotNull()
-    spend = F.when(is_receipt, F.col("spend"))
+    spend = F.when(is_receipt, money_value(F.col("cents"), F.col("subcents")))
     items = F.when(is_receipt, F.col("items"))
     return receipts.groupBy(K).agg(
-        F.sum("spend").cast("double").alias("sum_orders"),
-        F.min(spend).cast("double").alias("min_order"),
-        F.avg(spend).cast("double").alias("mean_order"),
-        F.max(spend).cast("double").alias("max_order"),
+        money_value(F.sum("cents"), F.sum("subcents")).alias("sum_orders"),
+        F.min(spend).alias("min_order"),
+        mean_money(is_receipt).alias("mean_order"),
+        F.max(spend).alias("max_order"),
         F.when(F.count_if(is_receipt) > 0, F.count(spend)).alias("count_orders"),
         F.sum("items").alias("sum_item_qty"),
         F.min(items).alias("min_item_qty"),
