@@ -2,35 +2,68 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnkit import schemas
-from churnkit.sources import feeds, tables
+from churnkit.sources import feeds, storage, tables
+
+
+def ingest_feed(
+    spark: SparkSession, data_dir: str, feed: str, out_dir: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Parse one feed once and store it split by verdict; return (typed rows, rejected lines).
+
+    The classified data lines are written in one pass, partitioned by status,
+    so the accepted lines form the typed table and the rejected ones the
+    feed's quarantine without parsing twice. A rerun replaces both.
+    """
+    out_dir = out_dir or storage.work_dir(spark, data_dir, "feeds")
+    schema = schemas.FEED_SCHEMAS[feed]
+    lines = feeds.data_lines(tables.feed_lines(spark, data_dir), feed)
+    parsed = feeds.parse_lines(lines, schema).where(F.col("status") != feeds.BLANK)
+    path = os.path.join(out_dir, feed)
+    storage.write_parquet(parsed, path, partition_by=["status"])
+    stored_schema = T.StructType(
+        [f for f in parsed.schema.fields if f.name != "status"] + [T.StructField("status", T.StringType())]
+    )
+    stored = spark.read.schema(stored_schema).parquet(path)
+    accepted = stored.where(F.col("status") == feeds.ACCEPTED).select("file_name", "line_no", *schema.fieldNames())
+    rejected = stored.where(F.col("status") == feeds.REJECTED).select(
+        "feed", "file_name", "line_no", "line", "reason"
+    )
+    return accepted, rejected
 
 
 def load_customer_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed shopper rows from the customer feed's data files."""
-    return feeds.load_feed(tables.feed_lines(spark, data_dir), "customer")
+    """Typed shopper rows from the customer feed's data files; rejects go to its quarantine."""
+    return ingest_feed(spark, data_dir, "customer")[0]
 
 
 def load_receipt_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed receipt lines from the receipt feed's data files."""
-    return feeds.load_feed(tables.feed_lines(spark, data_dir), "receipts")
+    """Typed receipt lines from the receipt feed's data files; rejects go to its quarantine."""
+    return ingest_feed(spark, data_dir, "receipts")[0]
 
 
 def load_return_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed return lines from the return feed's data files."""
-    return feeds.load_feed(tables.feed_lines(spark, data_dir), "returns")
+    """Typed return lines from the return feed's data files; rejects go to its quarantine."""
+    return ingest_feed(spark, data_dir, "returns")[0]
 
 
 def load_session_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed web-session rows from the session feed's data files."""
-    return feeds.load_feed(tables.feed_lines(spark, data_dir), "websessions")
+    """Typed web-session rows from the session feed's data files; rejects go to its quarantine."""
+    return ingest_feed(spark, data_dir, "websessions")[0]
 
 
-def quarantine_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected data lines of all four feeds, with the reason."""
-    return feeds.quarantine(tables.feed_lines(spark, data_dir))
+def quarantine_feed_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rejected data lines of all four feeds, with the reason, stored as the quarantine table."""
+    out_dir = out_dir or storage.work_dir(spark, data_dir, "quarantine_feed_lines")
+    path = os.path.join(out_dir, "quarantine")
+    storage.write_parquet(feeds.quarantine(tables.feed_lines(spark, data_dir)), path)
+    return spark.read.parquet(path)
 
 
 def feed_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,9 +56,14 @@ def work_dir(spark: SparkSession, data_dir: str | None = None, job: str | None =
     return os.path.join(base, job) if job else base
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_parquet(
+    df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None
+) -> None:
     """Write ``df`` as Parquet; ``overwrite`` replaces earlier output of a rerun."""
-    df.write.mode(mode).parquet(path)
+    writer = df.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
 
 
 def write_tsv(df: DataFrame, path: str, mode: str = "overwrite") -> None:

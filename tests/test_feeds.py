@@ -161,3 +161,20 @@ def test_receipt_directory_reader(spark, scratch_dir):
     assert sorted(rows) == [1, 2]
     assert rows[2]["division_id"] is None and rows[2]["price"] == -3.0
     assert rows[2]["signal_date"] == dt.datetime(2015, 3, 1, 10, 0, 0, 250000)
+
+
+def test_ingest_routes_rejects_to_quarantine(spark, data_root, scratch_dir):
+    import os
+
+    from churnkit.plans import feeds as feed_jobs
+    from churnkit.sources import tables
+    from helpers import assert_same_rows
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    all_lines = tables.feed_lines(spark, data_dir)
+    for feed in schemas.FEED_SCHEMAS:
+        accepted, rejected = feed_jobs.ingest_feed(spark, data_dir, feed, scratch_dir)
+        assert_same_rows(accepted.toPandas(), feeds.load_feed(all_lines, feed).toPandas())
+        assert_same_rows(rejected.toPandas(), feeds.quarantine(all_lines, [feed]).toPandas())
+    stored = feed_jobs.quarantine_feed_lines(spark, data_dir, scratch_dir)
+    assert_same_rows(stored.toPandas(), feeds.quarantine(all_lines).toPandas())
