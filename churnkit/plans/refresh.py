@@ -8,9 +8,11 @@ A feature store is a folder holding
 
 Merging a batch lands its lines under its own load id and then recomputes the
 feature rows of the buckets the batch touched, from the landed lines of those
-buckets only (a partition filter prunes every other bucket at the scan), and
-overwrites just those bucket partitions of the feature table (dynamic
-partition overwrite). Buckets without new lines are neither read nor written.
+buckets only (a partition filter prunes every other bucket at the scan). The
+rows of the batch's customers are replaced, all other stored rows of those
+buckets are kept as they are, and just those bucket partitions of the feature
+table are overwritten (dynamic partition overwrite). Buckets without new
+lines are neither read nor written.
 
 Landing overwrites the ``(bucket, load)`` partitions of the batch, so
 re-applying a batch under the same load id replaces it instead of adding it a
@@ -103,6 +105,52 @@ def _landed(spark: SparkSession, store: str, table: str, schema: T.StructType, t
     return df.select(*schema.fieldNames())
 
 
+def _load_customers(spark: SparkSession, store: str, tables_: list[str], load_id: str, touched: list[int]) -> DataFrame:
+    """Distinct customer ids landed under ``load_id`` (reads only the key column)."""
+    parts = []
+    for table in tables_:
+        path = os.path.join(store, table)
+        if storage.path_exists(spark, path):
+            landed = spark.read.schema(
+                T.StructType(
+                    [T.StructField(K, T.LongType()), T.StructField("bucket", T.IntegerType()),
+                     T.StructField("load", T.StringType())]
+                )
+            ).parquet(path)
+            parts.append(
+                landed.where(F.col("bucket").isin(touched) & (F.col("load") == F.lit(str(load_id)))).select(K)
+            )
+    keys = parts[0]
+    for part in parts[1:]:
+        keys = keys.unionByName(part)
+    return keys.distinct()
+
+
+def _merge_touched(
+    spark: SparkSession,
+    store: str,
+    table: str,
+    schema: T.StructType,
+    fresh: DataFrame,
+    touched: list[int],
+    customers: DataFrame,
+) -> DataFrame:
+    """Stored rows of the touched buckets, with the batch's customers replaced by ``fresh``.
+
+    Only the customers of the batch change; every other row of those buckets
+    is carried over as stored. The result is checkpointed (a reliable
+    checkpoint in the shared checkpoint folder) because it is about to
+    overwrite the partitions it was read from.
+    """
+    storage.checkpoint_dir(spark)
+    with_bucket = T.StructType(schema.fields + [T.StructField("bucket", T.IntegerType())])
+    path = os.path.join(store, table)
+    stored = spark.read.schema(with_bucket).parquet(path).where(F.col("bucket").isin(touched))
+    kept = stored.select(*schema.fieldNames()).join(customers, K, "left_anti")
+    replaced = fresh.select(*schema.fieldNames()).join(customers, K, "left_semi")
+    return kept.unionByName(replaced).checkpoint(eager=True)
+
+
 def _write_features(df: DataFrame, store: str, table: str, buckets: int, touched: list[int] | None) -> None:
     path = os.path.join(store, table)
     with_bucket = df.withColumn("bucket", bucket_of(K, buckets))
@@ -122,22 +170,38 @@ def rebuild_order_features(
     touched: list[int] | None,
     buckets: int,
     as_of: str = schemas.DEFAULT_AS_OF,
+    customers: DataFrame | None = None,
 ) -> None:
-    """Recompute the order feature rows of ``touched`` buckets (all when None)."""
+    """Recompute the order feature rows of ``touched`` buckets (all when None).
+
+    With ``customers``, only those customers' rows change (see :func:`_merge_touched`).
+    """
     receipts = _landed(spark, store, RECEIPTS, schemas.RECEIPT_LINES, touched)
     returns = _landed(spark, store, RETURNS, schemas.RETURN_LINES, touched)
     table = feature_tables.build_order_feature_table(
         _shoppers_in(shoppers, buckets, touched), receipts, returns, as_of
     )
+    if customers is not None and touched is not None:
+        table = _merge_touched(spark, store, ORDER_FEATURES, schemas.ORDER_TABLE, table, touched, customers)
     _write_features(table, store, ORDER_FEATURES, buckets, touched)
 
 
 def rebuild_session_features(
-    spark: SparkSession, store: str, shoppers: DataFrame, touched: list[int] | None, buckets: int
+    spark: SparkSession,
+    store: str,
+    shoppers: DataFrame,
+    touched: list[int] | None,
+    buckets: int,
+    customers: DataFrame | None = None,
 ) -> None:
-    """Recompute the session feature rows of ``touched`` buckets (all when None)."""
+    """Recompute the session feature rows of ``touched`` buckets (all when None).
+
+    With ``customers``, only those customers' rows change (see :func:`_merge_touched`).
+    """
     sessions = _landed(spark, store, SESSIONS, schemas.WEB_SESSIONS, touched)
     table = feature_tables.build_session_feature_table(_shoppers_in(shoppers, buckets, touched), sessions)
+    if customers is not None and touched is not None:
+        table = _merge_touched(spark, store, SESSION_FEATURES, schemas.SESSION_TABLE, table, touched, customers)
     _write_features(table, store, SESSION_FEATURES, buckets, touched)
 
 
@@ -183,7 +247,9 @@ def refresh_order_store(
     if return_batch is not None:
         touched.update(land(return_batch, store, RETURNS, load_id, buckets))
     if touched:
-        rebuild_order_features(spark, store, shoppers, sorted(touched), buckets, as_of)
+        buckets_touched = sorted(touched)
+        customers = _load_customers(spark, store, [RECEIPTS, RETURNS], load_id, buckets_touched)
+        rebuild_order_features(spark, store, shoppers, buckets_touched, buckets, as_of, customers)
     return sorted(touched)
 
 
@@ -230,7 +296,8 @@ def refresh_session_store(
     """Merge a batch of web sessions; customers seen for the first time get a row."""
     touched = land(session_batch, store, SESSIONS, load_id, buckets)
     if touched:
-        rebuild_session_features(spark, store, shoppers, touched, buckets)
+        customers = _load_customers(spark, store, [SESSIONS], load_id, touched)
+        rebuild_session_features(spark, store, shoppers, touched, buckets, customers)
     return touched
 
 

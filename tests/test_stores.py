@@ -175,3 +175,20 @@ def test_receipt_feed_stream_loads_and_quarantines(spark, data_dir, scratch_dir)
         q.awaitTermination()
     assert_same_rows(streams.read_receipt_feed(spark, target).toPandas(), feeds.load_feed(lines, "receipts").toPandas())
     assert_same_rows(streams.read_quarantine(spark, target).toPandas(), feeds.quarantine(lines, ["receipts"]).toPandas())
+
+
+def test_refresh_changes_only_the_batch_customers(spark, inputs, scratch_dir):
+    shoppers, receipts, returns, _ = inputs
+    store = os.path.join(scratch_dir, "orders_literal")
+    refresh.create_order_store(spark, store, shoppers, receipts, returns, buckets=4, as_of="2017-01-01 00:00:00")
+    before = {r["customer_id"]: r["tenure_days"] for r in refresh.read_order_store(spark, store).collect()}
+    one = receipts.where(F.col("customer_id").isNotNull()).orderBy("customer_id").limit(1)
+    cid = one.collect()[0]["customer_id"]
+    # A later cut-off for the merge makes recomputed rows recognisable.
+    refresh.refresh_order_store(spark, store, shoppers, one, None, "later", buckets=4, as_of="2018-01-01 00:00:00")
+    after = {r["customer_id"]: r["tenure_days"] for r in refresh.read_order_store(spark, store).collect()}
+    assert after.keys() == before.keys()
+    changed = {k for k in after if after[k] != before[k]}
+    assert changed <= {cid}
+    if before[cid] is not None:
+        assert after[cid] == before[cid] + 365
