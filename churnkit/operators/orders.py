@@ -1,6 +1,8 @@
-"""Purchase features from receipt lines.
+"""Purchase features from receipt lines, one feature group at a time.
 
-Plan shape: one scan of ``receipt_lines``, one aggregate per
+These serve the single-feature jobs; the stored order feature table computes
+the same columns together with the return features in
+:mod:`churnkit.operators.activity`. Plan shape: one scan of ``receipt_lines``, one aggregate per
 ``(customer_id, receipt_id)`` and one per ``customer_id``, one join to the
 customers. Both aggregates combine map-side, and the first level spreads a hot
 customer over its receipts, so a reseller holding a large share of all lines

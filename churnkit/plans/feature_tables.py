@@ -1,9 +1,11 @@
 """The two stored feature tables and their text exports.
 
-``build_*`` functions return the logical plan; ``store_*`` functions run it
-once, write Parquet (replacing an earlier run), export headed tab-separated
-text from the *stored* table (so the plan never runs twice) and return the
-stored table read back, which cuts the lineage for whatever comes next.
+``build_*`` functions return the logical plan. The jobs
+(:func:`order_feature_table`, :func:`session_feature_table`) run it once
+through :func:`store_table`: write Parquet (replacing an earlier run), export
+headed tab-separated text from the *stored* table (so the plan never runs
+twice) and return the stored table read back, which cuts the lineage for
+whatever comes next.
 """
 
 from __future__ import annotations
