@@ -158,12 +158,21 @@ def score_customers(
     balanced: bool = False,
     seed: int = DEFAULT_SEED,
     out_dir: str | None = None,
+    model_path: str | None = None,
 ) -> DataFrame:
-    """Score every example with a model fitted on the training side; store the scores."""
+    """Score every example and store the scores.
+
+    The model is the one saved by an evaluate run at ``model_path`` (under
+    ``<work folder>/models/<model>``), or else fitted here on the training
+    side with the same settings and seed, which gives the same model.
+    """
     out_dir = out_dir or storage.work_dir(spark, data_dir, "score_customers")
     examples = training_plans.training_table(spark, data_dir, out_dir)
-    train, _ = training_plans.training_sides(examples, seed, balanced)
-    fitted = models.fit(model, train)
+    if model_path:
+        fitted = PipelineModel.load(model_path)
+    else:
+        train, _ = training_plans.training_sides(examples, seed, balanced)
+        fitted = models.fit(model, train)
     path = os.path.join(out_dir, f"scores_{model}")
     storage.write_parquet(models.score(fitted, examples), path)
     return spark.read.parquet(path)

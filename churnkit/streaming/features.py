@@ -24,6 +24,7 @@ from churnkit.plans import refresh
 from churnkit.sources import feeds, storage
 
 KIND = "_kind"
+TRIGGER_INTERVAL = "30 seconds"
 
 
 def read_table_stream(spark: SparkSession, source_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -34,9 +35,12 @@ def read_table_stream(spark: SparkSession, source_dir: str, table: str, files_pe
     return reader.parquet(source_dir)
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
+def _start(
+    stream: DataFrame, handler, checkpoint: str, available_now: bool, name: str, interval: str = TRIGGER_INTERVAL
+) -> StreamingQuery:
+    """Start ``handler`` per micro-batch: once over what is there, or every ``interval``."""
     writer = stream.writeStream.queryName(name).foreachBatch(handler).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 
@@ -57,6 +61,7 @@ def order_features_stream(
     buckets: int = refresh.DEFAULT_BUCKETS,
     as_of: str = schemas.DEFAULT_AS_OF,
     available_now: bool = True,
+    interval: str = TRIGGER_INTERVAL,
 ) -> StreamingQuery:
     """Keep the order feature table in ``store`` current from receipt and return streams.
 
@@ -95,7 +100,7 @@ def order_features_stream(
         finally:
             batch.unpersist()
 
-    return _start(activity, merge, checkpoint, available_now, "order_features_stream")
+    return _start(activity, merge, checkpoint, available_now, "order_features_stream", interval)
 
 
 def session_features_stream(
@@ -106,6 +111,7 @@ def session_features_stream(
     checkpoint: str,
     buckets: int = refresh.DEFAULT_BUCKETS,
     available_now: bool = True,
+    interval: str = TRIGGER_INTERVAL,
 ) -> StreamingQuery:
     """Keep the session feature table in ``store`` current from a web-session stream."""
     if not storage.path_exists(spark, f"{store}/{refresh.SESSION_FEATURES}"):
@@ -120,7 +126,7 @@ def session_features_stream(
         finally:
             batch.unpersist()
 
-    return _start(session_stream, merge, checkpoint, available_now, "session_features_stream")
+    return _start(session_stream, merge, checkpoint, available_now, "session_features_stream", interval)
 
 
 RECEIPT_FEED_TABLE = "receipt_feed"
@@ -133,6 +139,7 @@ def receipt_feed_stream(
     target: str,
     checkpoint: str,
     available_now: bool = True,
+    interval: str = TRIGGER_INTERVAL,
 ) -> StreamingQuery:
     """Append typed receipt lines from arriving feed files; quarantine rejected lines.
 
@@ -162,13 +169,15 @@ def receipt_feed_stream(
         finally:
             parsed.unpersist()
 
-    return _start(line_stream, append, checkpoint, available_now, "receipt_feed_stream")
+    return _start(line_stream, append, checkpoint, available_now, "receipt_feed_stream", interval)
 
 
 def read_receipt_feed(spark: SparkSession, target: str) -> DataFrame:
+    """The receipt lines appended by :func:`receipt_feed_stream`."""
     cols = ["file_name", "line_no", *schemas.RECEIPT_LINES.fieldNames()]
     return spark.read.parquet(f"{target}/{RECEIPT_FEED_TABLE}").select(*cols)
 
 
 def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
+    """The rejected lines written by :func:`receipt_feed_stream`."""
     return spark.read.parquet(f"{target}/{QUARANTINE_TABLE}").select("feed", "file_name", "line_no", "line", "reason")
