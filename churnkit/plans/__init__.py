@@ -1,0 +1 @@
+"""Jobs over an input folder: feature tables, single features, checks, training, models, refresh."""
