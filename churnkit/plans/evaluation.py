@@ -9,6 +9,7 @@ weights or tree shapes, and scores are written under the work folder.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -101,9 +102,15 @@ def evaluate_gbt(spark: SparkSession, data_dir: str, balanced: bool = False) ->
 def compare_models(
     spark: SparkSession, data_dir: str, balanced: bool = False, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """The three models on one shared split, one report row each."""
+    """The three models on one shared split, one report row each.
+
+    The three fits are independent, so they are submitted together from three
+    threads and their Spark jobs share the cluster.
+    """
     examples = training_plans.examples_for(spark, data_dir, "compare_models")
-    reports = [evaluate_on(spark, examples, m, balanced, seed).report for m in models.MODELS]
+    with ThreadPoolExecutor(max_workers=len(models.MODELS)) as pool:
+        runs = [pool.submit(evaluate_on, spark, examples, m, balanced, seed) for m in models.MODELS]
+        reports = [run.result().report for run in runs]
     return reduce(DataFrame.unionByName, reports)
 
 
@@ -201,8 +208,8 @@ def holdout_auc(spark: SparkSession, data_dir: str, balanced: bool = False, seed
     """
     examples = training_plans.examples_for(spark, data_dir, "holdout_auc")
     train, test = training_plans.training_sides(examples, seed, balanced)
-    rows = []
-    for model in models.MODELS:
+
+    def areas(model: str) -> tuple:
         scored = models.score(models.fit(model, train), test).cache()
         try:
             figures = [
@@ -213,7 +220,10 @@ def holdout_auc(spark: SparkSession, data_dir: str, balanced: bool = False, seed
             ]
         finally:
             scored.unpersist()
-        rows.append((model, bool(balanced), *figures))
+        return (model, bool(balanced), *figures)
+
+    with ThreadPoolExecutor(max_workers=len(models.MODELS)) as pool:
+        rows = list(pool.map(areas, models.MODELS))
     return spark.createDataFrame(rows, "model string, balanced boolean, auc_roc double, auc_pr double")
 
 

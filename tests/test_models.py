@@ -129,3 +129,12 @@ def test_feature_importances_sum_to_one(spark, planted):
         assert top["feature"] in ("count_orders", "sum_orders", "mean_order", "sum_item_qty", "division_id_4",
                                   "division_id_5", "division_id_6", "division_id_7", "source_id_1", "source_id_2",
                                   "source_id_3", "source_id_4", "receipts_with_returns", "ratio_orders_returns")
+
+
+def test_evaluation_repeats_exactly(spark, planted):
+    for model in ("logistic", "gbt"):
+        first = evaluation.evaluate_on(spark, planted, model).report.collect()
+        second = evaluation.evaluate_on(spark, planted.repartition(5), model).report.collect()
+        assert first[0]["train_rows"] == second[0]["train_rows"]
+        assert first[0]["test_rows"] == second[0]["test_rows"]
+        assert evaluation.evaluate_on(spark, planted, model).report.collect() == first
