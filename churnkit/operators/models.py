@@ -35,6 +35,9 @@ class ModelSettings:
 
     logistic_max_iter: int = 20
     logistic_reg_param: float = 0.5
+    # Depth of the tree aggregation of gradients; raise it (3 or 4) when the
+    # training set spans thousands of partitions, so the driver merges fewer.
+    logistic_aggregation_depth: int = 2
     tree_max_depth: int = 5
     tree_max_bins: int = 32
     gbt_max_iter: int = 10
@@ -75,6 +78,7 @@ def estimator(model: str, settings: ModelSettings = ModelSettings()) -> Pipeline
                 fitIntercept=True,
                 threshold=0.5,
                 family="binomial",
+                aggregationDepth=settings.logistic_aggregation_depth,
             )
         ]
     elif model == "tree":
