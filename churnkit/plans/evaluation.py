@@ -199,15 +199,12 @@ def churn_end_to_end(
     return evaluate(spark, data_dir, model, balanced, seed, out_dir, as_of).report
 
 
-def holdout_auc(spark: SparkSession, data_dir: str, balanced: bool = False, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Area under the ROC and precision-recall curves of each model's held-out churn probability.
+def holdout_areas(spark: SparkSession, train: DataFrame, test: DataFrame, balanced: bool = False) -> DataFrame:
+    """ROC and precision-recall areas of each model fitted on ``train``, scored on ``test``.
 
-    The 0/1 figures of the evaluation report depend on the 0.5 threshold; the
-    areas measure how well the probability ranks churners above the others.
-    Spark's evaluator builds the curves from a distributed sort of the scores.
+    The three fits are independent and run from three threads. Spark's
+    evaluator builds the curves from a distributed sort of the scores.
     """
-    examples = training_plans.examples_for(spark, data_dir, "holdout_auc")
-    train, test = training_plans.training_sides(examples, seed, balanced)
 
     def areas(model: str) -> tuple:
         scored = models.score(models.fit(model, train), test).cache()
@@ -227,6 +224,17 @@ def holdout_auc(spark: SparkSession, data_dir: str, balanced: bool = False, seed
     return spark.createDataFrame(rows, "model string, balanced boolean, auc_roc double, auc_pr double")
 
 
+def holdout_auc(spark: SparkSession, data_dir: str, balanced: bool = False, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Area under the ROC and precision-recall curves of each model's held-out churn probability.
+
+    The 0/1 figures of the evaluation report depend on the 0.5 threshold; the
+    areas measure how well the probability ranks churners above the others.
+    """
+    examples = training_plans.examples_for(spark, data_dir, "holdout_auc")
+    train, test = training_plans.training_sides(examples, seed, balanced)
+    return holdout_areas(spark, train, test, balanced)
+
+
 def feature_importance(
     spark: SparkSession, data_dir: str, balanced: bool = False, seed: int = DEFAULT_SEED
 ) -> DataFrame:

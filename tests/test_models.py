@@ -138,3 +138,11 @@ def test_evaluation_repeats_exactly(spark, planted):
         assert first[0]["train_rows"] == second[0]["train_rows"]
         assert first[0]["test_rows"] == second[0]["test_rows"]
         assert evaluation.evaluate_on(spark, planted, model).report.collect() == first
+
+
+def test_holdout_areas_on_planted_label(spark, planted):
+    train, test = training_plans.training_sides(planted)
+    rows = {r["model"]: r for r in evaluation.holdout_areas(spark, train, test).collect()}
+    assert set(rows) == {"logistic", "tree", "gbt"}
+    for r in rows.values():
+        assert 0.8 <= r["auc_roc"] <= 1.0 and 0.0 <= r["auc_pr"] <= 1.0
