@@ -32,8 +32,8 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 SKETCH_SIZE = 64
 #: Values of a sketch whose lists a set enters, and further ones tried when a list is divided.
-_LISTED, _NEXT = 12, 2
-_LIST_MEMBERS = 500
+_LISTED, _NEXT = 12, 3
+_LIST_MEMBERS = 4000
 _DIVISIONS = 5
 #: Estimates have a standard error of 0.06 at most; the margin below the threshold is four of them.
 _LOOSE = 0.5
@@ -62,6 +62,11 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
                 yield words[:0]
 
 
+def _smallest(own: np.ndarray) -> np.ndarray:
+    """The sketch of a sorted set, as values that fit a signed column."""
+    return (own[:SKETCH_SIZE] >> np.uint64(1)).astype(np.int64)
+
+
 def sketches(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, set_id (a digest of the whole set) and sketch (its smallest hashes, in order)."""
     schema = "doc_id long, n_shingles long, set_id binary, sketch array<long>"
@@ -73,7 +78,7 @@ def sketches(docs: DataFrame) -> DataFrame:
             for own in shingle_sets(batch.column(1)):
                 sizes.append(len(own))
                 ids.append(blake2b(own.tobytes(), digest_size=16).digest())
-                smallest.append((own[:SKETCH_SIZE] >> np.uint64(1)).astype(np.int64))
+                smallest.append(_smallest(own))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()), pa.array(smallest, pa.list_(pa.int64()))],
                 schema=arrow,
@@ -82,41 +87,46 @@ def sketches(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sketched, schema)
 
 
-def _link_members(
-    ids: np.ndarray, values: np.ndarray, ends: np.ndarray, alike: Callable[[int, np.ndarray, np.ndarray], np.ndarray]
-) -> tuple[np.ndarray, np.ndarray]:
-    """Link each member to the smallest id of its component.
-
-    ``values`` are the members' values one after the other, up to ``ends``.
-    ``alike(i, others, common)`` says which others member i is linked with,
-    given the number of values that it has in common with each. Pairs within a
-    component are not compared again.
-    """
-    _, codes = np.unique(values, return_inverse=True)
-    starts = np.r_[0, ends[:-1]]
-    marked = np.zeros(int(codes.max()) + 1, dtype=np.int32)
+class _Sketches:
+    """The sketches of a group's members one after the other, and estimates from their unions."""
+
+    def __init__(self, values: np.ndarray, sizes: np.ndarray):
+        self.values, self.sizes, self.ends = values, sizes, np.cumsum(sizes)
+        self.starts = self.ends - sizes
+        _, self.codes = np.unique(values, return_inverse=True)
+        self.marked = np.zeros(len(values) + 1, dtype=np.int32)
+        self.last = np.where(sizes < SKETCH_SIZE, np.iinfo(np.int64).max, values[self.ends - 1])
+
+    def maybe_alike(self, i: int, others: np.ndarray) -> np.ndarray:
+        """Those of ``others``, all after member i, whose estimated similarity with it is high enough."""
+        own = slice(self.starts[i], self.ends[i])
+        self.marked[self.codes[own]] = 1
+        common = np.add.reduceat(self.marked[self.codes[self.ends[i]:]], self.starts[i + 1:] - self.ends[i])[others - i - 1]
+        self.marked[self.codes[own]] = 0
+        # The union is known up to the smaller of the two last values, and has all of that sketch.
+        whole = np.where(self.last[others] > self.last[i], self.sizes[i], self.sizes[others])
+        near = common >= _LOOSE * whole
+        found = []
+        for j, shared in zip(others[near].tolist(), common[near].tolist()):
+            a, b = (i, j) if self.last[i] <= self.last[j] else (j, i)
+            seen = self.sizes[a] + np.searchsorted(self.values[self.starts[b]:self.ends[b]], self.last[a], "right")
+            if shared >= _LOOSE * (seen - shared):
+                found.append(j)
+        return np.array(found, dtype=np.int64)
+
+
+def _link_members(ids: np.ndarray, sketches_: _Sketches, confirm: Callable[[int, int], bool] | None = None) -> pa.Table:
+    """Link each member to the smallest id of its component; pairs within one are not compared again."""
     label = np.arange(len(ids))
     for i in range(len(ids) - 1):
         others = i + 1 + np.flatnonzero(label[i + 1:] != label[i])
-        if not len(others):
-            continue
-        marked[codes[starts[i]:ends[i]]] = 1
-        if len(others) * 8 < len(ids) - i:
-            common = np.array([marked[codes[starts[j]:ends[j]]].sum() for j in others.tolist()])
-        else:
-            common = np.add.reduceat(marked[codes[ends[i]:]], starts[i + 1:] - ends[i])[others - i - 1]
-        marked[codes[starts[i]:ends[i]]] = 0
-        joined = np.unique(label[others[alike(i, others, common)]])
-        if len(joined):
-            label[np.isin(label, joined)] = label[i]
+        for j in sketches_.maybe_alike(i, others).tolist() if len(others) else ():
+            if label[j] != label[i] and (confirm is None or confirm(i, j)):
+                label[label == label[j]] = label[i]
     smallest = np.full(len(ids), np.iinfo(np.int64).max)
     np.minimum.at(smallest, label, ids)
     target = smallest[label]
-    return ids[ids != target], target[ids != target]
-
-
-def _links(found: tuple[np.ndarray, np.ndarray]) -> pa.Table:
-    return pa.table({"a": pa.array(found[0], pa.int64()), "b": pa.array(found[1], pa.int64())})
+    return pa.table({"a": ids[ids != target], "b": target[ids != target]})
 
 
 def _loosely_linked(group: pa.Table) -> pa.Table | None:
@@ -124,20 +134,7 @@ def _loosely_linked(group: pa.Table) -> pa.Table | None:
     if len(group) < 2:
         return None
     sketch = group["sketch"].chunk(0)
-    values, ends = sketch.values.to_numpy()[sketch.offsets[0].as_py():], sketch.offsets.to_numpy()[1:] - sketch.offsets[0].as_py()
-    sizes = np.diff(np.r_[0, ends])
-    last = np.where(sizes < SKETCH_SIZE, np.iinfo(np.int64).max, values[ends - 1])
-
-    def alike(i: int, others: np.ndarray, common: np.ndarray) -> np.ndarray:
-        # The union is known up to the smaller of the two last values.
-        own = values[ends[i] - sizes[i]:ends[i]]
-        seen = sizes[others] + np.searchsorted(own, last[others], "right")
-        for at in np.flatnonzero(last[others] > last[i]).tolist():
-            j = others[at]
-            seen[at] = sizes[i] + np.searchsorted(values[ends[j] - sizes[j]:ends[j]], last[i], "right")
-        return common >= _LOOSE * (seen - common)
-
-    return _links(_link_members(group["doc_id"].to_numpy(), values, ends, alike))
+    return _link_members(group["doc_id"].to_numpy(), _Sketches(sketch.flatten().to_numpy(), sketch.value_lengths().to_numpy()))
 
 
 def _similar(group: pa.Table) -> pa.Table | None:
@@ -145,12 +142,21 @@ def _similar(group: pa.Table) -> pa.Table | None:
     if len(group) < 2:
         return None
     sets = list(shingle_sets(group["text"].chunk(0)))
-    sizes = np.array([len(x) for x in sets])
+    smallest = [_smallest(own) for own in sets]
+    values, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    codes = np.split(codes, np.cumsum([len(own) for own in sets])[:-1])
+    marked, marked_for = np.zeros(len(values), dtype=bool), [0]
 
-    def alike(i: int, others: np.ndarray, common: np.ndarray) -> np.ndarray:
-        return 100 * common >= PERCENT * (sizes[i] + sizes[others] - common)
+    def confirm(i: int, j: int) -> bool:
+        if marked_for[0] != i or not marked[codes[i][0]]:
+            marked[codes[marked_for[0]]] = False
+            marked[codes[i]] = True
+            marked_for[0] = i
+        common = np.count_nonzero(marked[codes[j]])
+        return 100 * common >= PERCENT * (len(codes[i]) + len(codes[j]) - common)
 
-    return _links(_link_members(group["doc_id"].to_numpy(), np.concatenate(sets), np.cumsum(sizes), alike))
+    sizes = np.array([len(own) for own in smallest])
+    return _link_members(group["doc_id"].to_numpy(), _Sketches(np.concatenate(smallest), sizes), confirm)
 
 
 def _inverted_lists(sets: DataFrame) -> DataFrame:
@@ -163,13 +169,14 @@ def _inverted_lists(sets: DataFrame) -> DataFrame:
         last = division == _DIVISIONS
         fitting = sizes if last else sizes.filter(F.col("n") <= _LIST_MEMBERS)
         blocks_ = F.ceil(F.col("n") / _LIST_MEMBERS).alias("n_blocks")
-        lists.append(in_blocks(postings.join(fitting.select("key", blocks_), "key"), "key", "n_blocks", "doc_id").select("key", "doc_id"))
+        lists.append(in_blocks(postings.join(tables.sent_if_small(fitting).select("key", blocks_), "key"), "key", "n_blocks", "doc_id").select("key", "doc_id"))
         long = sizes.filter(F.col("n") > _LIST_MEMBERS)
         if last or long.isEmpty():
             break
         following = F.posexplode(F.expr(f"slice(sketch, at + 2, {_NEXT})")).alias("step", "value")
+        members = tables.stored(postings.join(tables.sent_if_small(long).select("key"), "key"))
         postings = (
-            postings.join(long.select("key"), "key").join(sets.select("doc_id", "sketch"), "doc_id")
+            sets.select("doc_id", "sketch").join(tables.sent_if_small(members), "doc_id")
             .select("doc_id", "key", "at", following)
             .select("doc_id", (F.col("at") + 1 + F.col("step")).alias("at"), F.xxhash64("key", "value").alias("key"))
         )
@@ -191,15 +198,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         sketched.filter("n_shingles > 0").groupBy("set_id").agg(F.min(F.struct("doc_id", "n_shingles", "sketch")).alias("first"))
     )
     sets = classes.select("first.*")
-    members = _inverted_lists(sets).join(sets.select("doc_id", "sketch"), "doc_id")
+    members = sets.select("doc_id", "sketch").join(tables.sent_if_small(tables.stored(_inverted_lists(sets))), "doc_id")
     loose = components(map_groups(members, "key", _loosely_linked, "a long, b long"))
 
     grouped = tables.stored(loose.join(sets.select(F.col("doc_id").alias("node"), "n_shingles"), "node"))
     n_blocks = F.ceil(F.greatest(F.count("*") / _TASK_MEMBERS, F.sum("n_shingles") / _TASK_SHINGLES)).alias("n_blocks")
-    placed = grouped.join(grouped.groupBy("component").agg(n_blocks), "component").select(
-        F.col("component").alias("key"), F.col("node").alias("doc_id"), "n_blocks"
+    placed = tables.stored(
+        grouped.join(grouped.groupBy("component").agg(n_blocks), "component").select(
+            F.col("component").alias("key"), F.col("node").alias("doc_id"), "n_blocks"
+        )
     )
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(placed, "doc_id")
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(tables.sent_if_small(placed), "doc_id")
     similar = map_groups(in_blocks(texts, "key", "n_blocks", "doc_id"), "key", _similar, "a long, b long")
     exact = tables.stored(components(similar))
 

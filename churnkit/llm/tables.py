@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from churnkit.sources.storage import checkpoint_dir
@@ -45,6 +46,15 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sent_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """A stored table of a few numbers a row, marked for broadcast if it has at most ``max_rows``.
+
+    That is some 30 MB, and saves shuffling the large table it is joined with.
+    Beyond that, the join shuffles both.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def new_folder(spark: SparkSession) -> str:
     """The name of a folder that no other run uses, in the folder that all executors share."""
     return f"{checkpoint_dir(spark).rstrip('/')}/corpus/{uuid.uuid4().hex}"
