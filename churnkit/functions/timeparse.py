@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DATE_ONLY = r"^\d{4}-\d{2}-\d{2}$"
-DATE_TIME = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?Z?$"
+DATE_ONLY = r"^\d{4}-\d{2}-\d{2}\z"
+DATE_TIME = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?Z?\z"
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -25,8 +25,8 @@ def parse_time_text(text: Column) -> Column:
     string-to-timestamp cast only ever sees the accepted forms; ``try_cast``
     then turns impossible dates (``0000-00-00``, ``2015-02-30``) into NULL.
     """
-    trimmed = F.trim(text)
-    body = F.regexp_replace(trimmed, "Z$", "")
+    trimmed = F.regexp_replace(text, r"^\s+|\s+\z", "")
+    body = F.regexp_replace(trimmed, r"Z\z", "")
     as_ts = F.when(
         trimmed.rlike(DATE_TIME) | trimmed.rlike(DATE_ONLY),
         body,

@@ -33,9 +33,10 @@ from churnkit import schemas
 
 DATA_FILE_PREFIX = "0"
 
-INTEGER_TEXT = r"^-?[0-9]+$"
-DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
-TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
+# \z is the very end; $ would also match before a last line terminator.
+INTEGER_TEXT = r"^-?[0-9]+\z"
+DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
+TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
 
 ACCEPTED = "accepted"
 REJECTED = "rejected"
@@ -65,7 +66,7 @@ def _convert(text: Column, data_type: T.DataType) -> tuple[Column, Column]:
 
 
 def _split(lines: DataFrame) -> DataFrame:
-    body = F.regexp_replace(F.col("line"), "\r$", "")
+    body = F.regexp_replace(F.col("line"), r"\r\z", "")
     return lines.withColumn("_body", body).withColumn("_fields", F.split(F.col("_body"), "\t", -1))
 
 
