@@ -16,22 +16,29 @@ from churnkit.llm import tables
 _PREFIX = ["first_half", "second_half", "position"]
 
 
+def _filled(name: str) -> Column:
+    return F.coalesce(F.col(name), F.lit("")).alias(name)
+
+
+def _text_hash(salt: int) -> Column:
+    return F.xxhash64(F.lit(salt), _filled("text"))
+
+
 def turn_prefixes(turns: DataFrame) -> DataFrame:
     """Each turn with its position, the conversation's length and a 128-bit fingerprint up to there.
 
     The fingerprint combines one hash for each (position, role, text), so it
-    can be kept up while the turns stream by in order.
+    can be kept up while the turns stream by in order. Texts are hashed where
+    they are read and never shuffled.
     """
-    turns = turns.select(
-        "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
-    ).distinct()
-    in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    turns = turns.select("conv_id", "turn", _filled("role"), *[_text_hash(salt).alias(f"text_{salt}") for salt in (1, 2)]).distinct()
+    in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "text_1", "text_2")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     numbered = turns.withColumn("position", F.row_number().over(in_order)).withColumn(
         "is_last", F.lead("position").over(in_order).isNull()
     )
     for name, salt in (("first_half", 1), ("second_half", 2)):
-        own = F.xxhash64(F.lit(salt), "position", "role", "text")
+        own = F.xxhash64(F.lit(salt), "position", "role", f"text_{salt}")
         numbered = numbered.withColumn(name, F.bit_xor(own).over(so_far))
     return numbered
 
@@ -57,13 +64,13 @@ def as_chat_text(turns: Column) -> Column:
 def render_conversations(turns: DataFrame) -> DataFrame:
     """conv_id, n_turns and text of every maximal conversation.
 
-    Turns are ordered by ``turn``, then role and text; repeated rows count
-    once; a null role or text is empty. Rows without a conv_id belong to no
-    conversation and are left out.
+    Turns are ordered by ``turn``, then role, then a hash of the text; repeated
+    rows count once; a null role or text is empty. Rows without a conv_id
+    belong to no conversation and are left out.
     """
     turns = turns.filter("conv_id IS NOT NULL")
-    kept = maximal_conversations(turns)
-    turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    kept = tables.sent_if_small(tables.stored(maximal_conversations(turns)))
+    turn = F.struct("turn", _filled("role"), _text_hash(1).alias("text_1"), _text_hash(2).alias("text_2"), _filled("text"))
     return (
         turns.join(kept, "conv_id")
         .groupBy("conv_id", "n_turns")
