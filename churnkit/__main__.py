@@ -1,5 +1,6 @@
 """Command-line runs of the churn jobs.
 
+    python -m churnkit load-feeds --feeds DIR --data DIR
     python -m churnkit order-features --data DIR [--out DIR] [--as-of TS]
     python -m churnkit session-features --data DIR [--out DIR]
     python -m churnkit evaluate --data DIR --model logistic|tree|gbt [--balanced] [--seed N]
@@ -7,7 +8,8 @@
     python -m churnkit score --data DIR --model logistic|tree|gbt [--out DIR]
 
 ``--data`` is a folder with the Parquet tables (shoppers, receipt_lines,
-return_lines, web_sessions). Stored tables go to ``--out``, by default a
+return_lines, web_sessions); ``load-feeds`` makes it from the raw feed
+directories customer, receipts, returns and websessions. Stored tables go to ``--out``, by default a
 folder under the session's ``spark.checkpoint.dir``. Submit with
 ``spark-submit -m churnkit ...`` or run locally with ``--master local[*]``.
 """
@@ -17,7 +19,7 @@ from __future__ import annotations
 import argparse
 
 from churnkit import schemas
-from churnkit.plans import evaluation, feature_tables
+from churnkit.plans import evaluation, feature_tables, feeds
 from churnkit.session import get_session
 
 
@@ -25,6 +27,9 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="churnkit", description="Customer-churn jobs on Spark")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[*]")
     sub = parser.add_subparsers(dest="job", required=True)
+    load = sub.add_parser("load-feeds")
+    load.add_argument("--feeds", required=True)
+    load.add_argument("--data", required=True)
     for name in ("order-features", "session-features", "evaluate", "compare", "score"):
         p = sub.add_parser(name)
         p.add_argument("--data", required=True)
@@ -35,7 +40,10 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--seed", type=int, default=42)
     args = parser.parse_args(argv)
     spark = get_session("churnkit", master=args.master)
-    if args.job == "order-features":
+    if args.job == "load-feeds":
+        rejected = feeds.load_feed_directories(spark, args.feeds, args.data)
+        print(f"rejected lines: {rejected.count()}")
+    elif args.job == "order-features":
         df = feature_tables.order_feature_table(spark, args.data, args.out, as_of=args.as_of)
         print(f"order feature table: {df.count()} customers")
     elif args.job == "session-features":

@@ -37,13 +37,13 @@ def count_equal(column: Column, value: int) -> Column:
 
 
 def money_cents(amount: Column) -> Column:
-    """Whole cents of a DOUBLE amount (BIGINT)."""
-    return F.round(amount * F.lit(float(CENTS_PER_UNIT))).cast("long")
+    """Whole cents of a DOUBLE amount (BIGINT); NaN counts as missing."""
+    return F.round(F.nanvl(amount, F.lit(None).cast("double")) * F.lit(float(CENTS_PER_UNIT))).cast("long")
 
 
 def money_subcents(amount: Column) -> Column:
     """The remainder below a cent, in units of 1e-10 (BIGINT); 0 for whole cents."""
-    scaled = amount * F.lit(float(CENTS_PER_UNIT))
+    scaled = F.nanvl(amount, F.lit(None).cast("double")) * F.lit(float(CENTS_PER_UNIT))
     return F.round((scaled - F.round(scaled)) * F.lit(float(SUBCENTS_PER_CENT))).cast("long")
 
 

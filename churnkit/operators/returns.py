@@ -56,23 +56,20 @@ def receipts_with_returns_counts(receipt_lines: DataFrame, return_lines: DataFra
 
 
 def approx_receipts_with_returns_counts(
-    receipt_lines: DataFrame, return_lines: DataFrame, rsd: float = 0.02
+    receipt_lines: DataFrame, return_lines: DataFrame, log2_registers: int = 14
 ) -> DataFrame:
     """Estimated receipts with returns per customer, without a distinct step.
 
-    The matched lines go straight into a HyperLogLog++ sketch per customer
-    (``approx_count_distinct``), so the shuffle carries one fixed-size sketch
-    per customer and map task, not receipt ids. The relative standard
-    deviation ``rsd`` defaults to 2% (4096 registers, about 3 KB per group);
-    the sketch is deterministic for the same input, and small counts fall in
-    its linear-counting range, where it is close to exact.
+    The matched lines go straight into a HyperLogLog sketch per customer. A
+    sketch starts as a short list of values, so a customer with few receipts
+    costs a few bytes in the shuffle. With 2**14 registers the standard error
+    is below 1%: an estimate that is 5% off is over six of them away.
     """
     bought = _with_keys(receipt_lines).select(*MATCH_KEYS)
     returned = _with_keys(return_lines).select(*MATCH_KEYS).distinct()
     matched = bought.join(returned, MATCH_KEYS, "left_semi")
-    return matched.groupBy(K).agg(
-        F.approx_count_distinct("receipt_id", rsd).alias("receipts_with_returns")
-    )
+    sketch = F.hll_sketch_agg("receipt_id", log2_registers)
+    return matched.groupBy(K).agg(F.hll_sketch_estimate(sketch).alias("receipts_with_returns"))
 
 
 def match_returns_to_lines(receipt_lines: DataFrame, return_lines: DataFrame, customer_keys: DataFrame) -> DataFrame:

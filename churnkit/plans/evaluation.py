@@ -56,10 +56,23 @@ def evaluate_on(
     train, test = training_plans.training_sides(examples, seed, balanced)
     train = train.cache()
     try:
-        train_count = train.count()
-        fitted = models.fit(model, train, settings)
+        return _evaluate_sides(spark, train, test, model, balanced, settings, out_dir)
     finally:
         train.unpersist()
+
+
+def _evaluate_sides(
+    spark: SparkSession,
+    train: DataFrame,
+    test: DataFrame,
+    model: str,
+    balanced: bool,
+    settings: models.ModelSettings = models.ModelSettings(),
+    out_dir: str | None = None,
+) -> Evaluation:
+    """Fit on ``train``, which the caller has cached, and report on ``test``."""
+    train_count = train.count()
+    fitted = models.fit(model, train, settings)
     scored = models.score(fitted, test)
     report = metrics.evaluation_row(model, balanced, train_count, scored)
     details = describe(spark, model, fitted)
@@ -108,9 +121,14 @@ def compare_models(
     threads and their Spark jobs share the cluster.
     """
     examples = training_plans.examples_for(spark, data_dir, "compare_models")
-    with ThreadPoolExecutor(max_workers=len(models.MODELS)) as pool:
-        runs = [pool.submit(evaluate_on, spark, examples, m, balanced, seed) for m in models.MODELS]
-        reports = [run.result().report for run in runs]
+    train, test = training_plans.training_sides(examples, seed, balanced)
+    train = train.cache()
+    try:
+        with ThreadPoolExecutor(max_workers=len(models.MODELS)) as pool:
+            runs = [pool.submit(_evaluate_sides, spark, train, test, m, balanced) for m in models.MODELS]
+            reports = [run.result().report for run in runs]
+    finally:
+        train.unpersist()
     return reduce(DataFrame.unionByName, reports)
 
 

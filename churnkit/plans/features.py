@@ -15,6 +15,7 @@ from churnkit import reference_sql, schemas
 from churnkit.functions.timeparse import parse_time_text
 from churnkit.operators import customers as cust
 from churnkit.operators import orders, returns, sessions
+from churnkit.operators.activity import activity_aggregates
 from churnkit.sources import tables
 
 K = schemas.KEY
@@ -137,15 +138,10 @@ def binary_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _return_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Known customers with purchase totals and return aggregates attached."""
+    """Known customers with purchase totals and return aggregates attached; each line table is read once."""
     lines = tables.receipt_lines(spark, data_dir)
     rets = tables.return_lines(spark, data_dir)
-    return (
-        _known(spark, data_dir)
-        .join(orders.order_aggregates(lines), K, "left")
-        .join(returns.return_aggregates(rets), K, "left")
-        .join(returns.receipts_with_returns_counts(lines, rets), K, "left")
-    )
+    return _known(spark, data_dir).join(activity_aggregates(lines, rets), K, "left")
 
 
 def return_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,25 @@ def ingest_feed(
     return accepted, rejected
 
 
+def load_feed_directories(spark: SparkSession, feeds_dir: str, data_dir: str) -> DataFrame:
+    """Turn the four raw feed directories under ``feeds_dir`` into the tables that all other jobs read.
+
+    Writes one table for each feed to ``data_dir`` and the rejected lines to
+    ``quarantine.parquet`` beside them, which is returned. A rerun replaces them.
+    """
+    rejected = []
+    for feed, schema in schemas.FEED_SCHEMAS.items():
+        parsed = feeds.parse_lines(feeds.directory_lines(spark.read, os.path.join(feeds_dir, feed), feed), schema)
+        accepted = parsed.where(F.col("status") == feeds.ACCEPTED).select(*schema.fieldNames())
+        storage.write_parquet(accepted, tables.table_path(data_dir, schemas.FEED_TABLES[feed]))
+        rejected.append(
+            parsed.where(F.col("status") == feeds.REJECTED).select("feed", "file_name", "line_no", "line", "reason")
+        )
+    path = tables.table_path(data_dir, "quarantine")
+    storage.write_parquet(reduce(DataFrame.unionByName, rejected), path)
+    return spark.read.parquet(path)
+
+
 def load_customer_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed shopper rows from the customer feed's data files; rejects go to its quarantine."""
     return ingest_feed(spark, data_dir, "customer")[0]

@@ -7,28 +7,28 @@ A feature store is a folder holding
 * the feature table, partitioned by the same ``bucket``.
 
 Merging a batch lands its lines under its own load id and then recomputes the
-feature rows of the buckets the batch touched, from the landed lines of those
-buckets only (a partition filter prunes every other bucket at the scan). The
-rows of the batch's customers are replaced, all other stored rows of those
-buckets are kept as they are, and just those bucket partitions of the feature
-table are overwritten (dynamic partition overwrite). Buckets without new
-lines are neither read nor written.
-
-Landing overwrites the ``(bucket, load)`` partitions of the batch, so
-re-applying a batch under the same load id replaces it instead of adding it a
-second time: a rerun, a retried task or a replayed stream batch changes
-nothing. Recomputing whole buckets from all their lines, rather than adding
-partial sums, keeps every feature exact: a receipt whose lines arrive in two
-batches still has one spend, and a return that arrives before its receipt
-line matches it once both have landed.
+feature rows of the batch's customers from their landed lines. Only buckets
+that the batch touched are read, and lines of other customers are dropped
+before anything is shuffled. All other stored rows of those buckets are kept
+as they are, and just those bucket partitions of the feature table are
+overwritten (dynamic partition overwrite).
+
+Landing replaces all lines that came under the same load id before, so a
+rerun, a retried task or a replayed stream batch changes nothing, and a
+corrected batch takes the place of the first one, also for customers that it
+no longer holds. Recomputing from all lines, rather than adding partial sums,
+keeps every feature exact: a receipt whose lines arrive in two batches still
+has one spend, and a return that arrives before its receipt line matches it
+once both have landed.
 
 More buckets mean smaller rewrites per batch; the bucket count is fixed when
-the store is created.
+the store is created, and saved with it.
 """
 
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,44 +52,59 @@ def bucket_of(column: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
 
 
-# Landed lines of one bucket are spread over this many write tasks, so a
-# bucket holding a hot customer is written in parallel, while each task still
-# writes files for only a few buckets (no tasks x buckets small files).
-LANDING_SPREAD = 8
+def _save_bucket_count(spark: SparkSession, store: str, features: str, buckets: int) -> None:
+    storage.write_parquet(spark.createDataFrame([(buckets,)], "buckets int"), os.path.join(store, f"{features}_layout"))
 
 
-def _write_partitioned(
-    df: DataFrame, path: str, partition_cols: list[str], dynamic: bool, spread: int = 1
-) -> None:
-    """Partitioned Parquet write, clustered by the partition columns first."""
-    if spread > 1:
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
-        df = df.repartition(*[F.col(c) for c in partition_cols], salt)
-    else:
-        df = df.repartition(*[F.col(c) for c in partition_cols])
-    writer = df.write.mode("overwrite").partitionBy(*partition_cols)
+def _bucket_count(spark: SparkSession, store: str, features: str) -> int:
+    return spark.read.schema("buckets int").parquet(os.path.join(store, f"{features}_layout")).first()["buckets"]
+
+
+def _write_partitioned(df: DataFrame, path: str, partition_cols: list[str], dynamic: bool) -> None:
+    """Partitioned Parquet write, clustered by the partition columns.
+
+    Rebalancing divides a bucket with many rows among tasks by its size, and
+    puts small ones together, so neither tasks nor files are too large or too many.
+    """
+    writer = df.hint("rebalance", *partition_cols).write.mode("overwrite").partitionBy(*partition_cols)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
 
 
-def _dynamic_overwrite(df: DataFrame, path: str, *partition_cols: str) -> None:
-    _write_partitioned(df, path, list(partition_cols), dynamic=True, spread=LANDING_SPREAD)
+def _in_buckets(lines: DataFrame, load_id: str, buckets: int) -> DataFrame:
+    """``lines`` with their partition columns; lines without a customer never reach a feature and are not kept."""
+    keyed = lines.where(F.col(K).isNotNull()).withColumn("bucket", bucket_of(K, buckets))
+    return keyed.withColumn("load", F.lit(str(load_id)))
+
+
+def _buckets_of_load(spark: SparkSession, path: str, load_id: str) -> list[int]:
+    """Buckets that hold lines of a load, found by listing folders (at most the bucket count)."""
+    found = storage.partition_values(spark, os.path.join(path, "bucket=*", f"load={load_id}"), "bucket")
+    return sorted({int(b) for b in found})
 
 
-def land(batch: DataFrame, store: str, table: str, load_id: str, buckets: int) -> list[int]:
-    """Land the lines of ``batch`` under ``load_id``; return the buckets it touched.
+def land(batch: DataFrame, store: str, table: str, load_id: str, buckets: int) -> tuple[list[int], DataFrame]:
+    """Land ``batch`` under ``load_id`` in place of what came under it before.
 
-    Lines without a customer id never reach a feature and are not kept. The
-    batch is read once, by the write; the touched buckets are then the
-    ``bucket=*/load=<id>`` folders, found by listing (at most ``buckets``).
+    Returns the buckets and the customers whose lines changed, those of the
+    replaced lines included.
     """
     spark = batch.sparkSession
-    keyed = batch.where(F.col(K).isNotNull()).withColumn("bucket", bucket_of(K, buckets))
     path = os.path.join(store, table)
-    _dynamic_overwrite(keyed.withColumn("load", F.lit(str(load_id))), path, "bucket", "load")
-    found = storage.partition_values(spark, os.path.join(path, "bucket=*", f"load={load_id}"), "bucket")
-    return sorted({int(b) for b in found})
+    before = _buckets_of_load(spark, path, load_id)
+    lines = _in_buckets(batch, load_id, buckets)
+    replaced = None
+    if before:
+        storage.checkpoint_dir(spark)
+        replaced = _load_customers(spark, path, load_id, before).checkpoint(eager=True)
+        # A row without a customer takes the place of the old lines where the new batch has none.
+        emptied = spark.createDataFrame([(b, str(load_id)) for b in before], "bucket int, load string")
+        lines = lines.unionByName(emptied, allowMissingColumns=True)
+    _write_partitioned(lines, path, ["bucket", "load"], dynamic=True)
+    touched = _buckets_of_load(spark, path, load_id)
+    customers = _load_customers(spark, path, load_id, touched)
+    return touched, customers if replaced is None else customers.union(replaced)
 
 
 def _landed(spark: SparkSession, store: str, table: str, schema: T.StructType, touched: list[int] | None) -> DataFrame:
@@ -99,31 +114,32 @@ def _landed(spark: SparkSession, store: str, table: str, schema: T.StructType, t
     landed_schema = T.StructType(
         schema.fields + [T.StructField("bucket", T.IntegerType()), T.StructField("load", T.StringType())]
     )
-    df = spark.read.schema(landed_schema).parquet(path)
+    df = spark.read.schema(landed_schema).parquet(path).where(F.col(K).isNotNull())
     if touched is not None:
         df = df.where(F.col("bucket").isin(touched))
     return df.select(*schema.fieldNames())
 
 
-def _load_customers(spark: SparkSession, store: str, tables_: list[str], load_id: str, touched: list[int]) -> DataFrame:
-    """Distinct customer ids landed under ``load_id`` (reads only the key column)."""
-    parts = []
-    for table in tables_:
-        path = os.path.join(store, table)
-        if storage.path_exists(spark, path):
-            landed = spark.read.schema(
-                T.StructType(
-                    [T.StructField(K, T.LongType()), T.StructField("bucket", T.IntegerType()),
-                     T.StructField("load", T.StringType())]
-                )
-            ).parquet(path)
-            parts.append(
-                landed.where(F.col("bucket").isin(touched) & (F.col("load") == F.lit(str(load_id)))).select(K)
-            )
-    keys = parts[0]
-    for part in parts[1:]:
-        keys = keys.unionByName(part)
-    return keys.distinct()
+def _load_customers(spark: SparkSession, path: str, load_id: str, touched: list[int]) -> DataFrame:
+    """Customer ids landed under ``load_id`` (reads only the key column)."""
+    landed = spark.read.schema(f"{K} long, bucket int, load string").parquet(path)
+    mine = F.col("bucket").isin(touched) & (F.col("load") == F.lit(str(load_id))) & F.col(K).isNotNull()
+    return landed.where(mine).select(K)
+
+
+# Up to so many changed customers (8 bytes each) are sent to every task; beyond, the lines are shuffled to them.
+MAX_SENT_CUSTOMERS = 1_000_000
+
+
+def _changed(parts: list[DataFrame]) -> DataFrame:
+    """The distinct customers of ``parts``, marked for broadcast if they are few enough."""
+    storage.checkpoint_dir(parts[0].sparkSession)
+    customers = reduce(DataFrame.union, parts).distinct().checkpoint(eager=True)
+    return F.broadcast(customers) if customers.count() <= MAX_SENT_CUSTOMERS else customers
+
+
+def _only(rows: DataFrame, customers: DataFrame | None) -> DataFrame:
+    return rows if customers is None else rows.join(customers, K, "left_semi")
 
 
 def _merge_touched(
@@ -135,20 +151,17 @@ def _merge_touched(
     touched: list[int],
     customers: DataFrame,
 ) -> DataFrame:
-    """Stored rows of the touched buckets, with the batch's customers replaced by ``fresh``.
+    """Stored rows of the touched buckets, with the rows of ``customers`` replaced by ``fresh``.
 
-    Only the customers of the batch change; every other row of those buckets
-    is carried over as stored. The result is checkpointed (a reliable
-    checkpoint in the shared checkpoint folder) because it is about to
-    overwrite the partitions it was read from.
+    The result is checkpointed (a reliable checkpoint in the shared checkpoint
+    folder) because it is about to overwrite the partitions it was read from.
     """
     storage.checkpoint_dir(spark)
     with_bucket = T.StructType(schema.fields + [T.StructField("bucket", T.IntegerType())])
     path = os.path.join(store, table)
     stored = spark.read.schema(with_bucket).parquet(path).where(F.col("bucket").isin(touched))
     kept = stored.select(*schema.fieldNames()).join(customers, K, "left_anti")
-    replaced = fresh.select(*schema.fieldNames()).join(customers, K, "left_semi")
-    return kept.unionByName(replaced).checkpoint(eager=True)
+    return kept.unionByName(fresh.select(*schema.fieldNames())).checkpoint(eager=True)
 
 
 def _write_features(df: DataFrame, store: str, table: str, buckets: int, touched: list[int] | None) -> None:
@@ -157,12 +170,6 @@ def _write_features(df: DataFrame, store: str, table: str, buckets: int, touched
     _write_partitioned(with_bucket, path, ["bucket"], dynamic=touched is not None)
 
 
-def _shoppers_in(shoppers: DataFrame, buckets: int, touched: list[int] | None) -> DataFrame:
-    if touched is None:
-        return shoppers
-    return shoppers.where(bucket_of(K, buckets).isin(touched))
-
-
 def rebuild_order_features(
     spark: SparkSession,
     store: str,
@@ -176,11 +183,9 @@ def rebuild_order_features(
 
     With ``customers``, only those customers' rows change (see :func:`_merge_touched`).
     """
-    receipts = _landed(spark, store, RECEIPTS, schemas.RECEIPT_LINES, touched)
-    returns = _landed(spark, store, RETURNS, schemas.RETURN_LINES, touched)
-    table = feature_tables.build_order_feature_table(
-        _shoppers_in(shoppers, buckets, touched), receipts, returns, as_of
-    )
+    receipts = _only(_landed(spark, store, RECEIPTS, schemas.RECEIPT_LINES, touched), customers)
+    returns = _only(_landed(spark, store, RETURNS, schemas.RETURN_LINES, touched), customers)
+    table = feature_tables.build_order_feature_table(_only(shoppers, customers), receipts, returns, as_of)
     if customers is not None and touched is not None:
         table = _merge_touched(spark, store, ORDER_FEATURES, schemas.ORDER_TABLE, table, touched, customers)
     _write_features(table, store, ORDER_FEATURES, buckets, touched)
@@ -198,8 +203,8 @@ def rebuild_session_features(
 
     With ``customers``, only those customers' rows change (see :func:`_merge_touched`).
     """
-    sessions = _landed(spark, store, SESSIONS, schemas.WEB_SESSIONS, touched)
-    table = feature_tables.build_session_feature_table(_shoppers_in(shoppers, buckets, touched), sessions)
+    sessions = _only(_landed(spark, store, SESSIONS, schemas.WEB_SESSIONS, touched), customers)
+    table = feature_tables.build_session_feature_table(_only(shoppers, customers), sessions)
     if customers is not None and touched is not None:
         table = _merge_touched(spark, store, SESSION_FEATURES, schemas.SESSION_TABLE, table, touched, customers)
     _write_features(table, store, SESSION_FEATURES, buckets, touched)
@@ -217,14 +222,10 @@ def create_order_store(
 ) -> DataFrame:
     """Start an order feature store from a first load, replacing any earlier store."""
     cust.require_consistent_keys(shoppers)
+    _save_bucket_count(spark, store, ORDER_FEATURES, buckets)
     for table, lines in ((RECEIPTS, receipt_lines), (RETURNS, return_lines)):
-        keyed = lines.where(F.col(K).isNotNull()).withColumn("bucket", bucket_of(K, buckets))
         _write_partitioned(
-            keyed.withColumn("load", F.lit(str(load_id))),
-            os.path.join(store, table),
-            ["bucket", "load"],
-            dynamic=False,
-            spread=LANDING_SPREAD,
+            _in_buckets(lines, load_id, buckets), os.path.join(store, table), ["bucket", "load"], dynamic=False
         )
     rebuild_order_features(spark, store, shoppers, None, buckets, as_of)
     return read_order_store(spark, store)
@@ -237,19 +238,25 @@ def refresh_order_store(
     receipt_batch: DataFrame | None,
     return_batch: DataFrame | None,
     load_id: str,
-    buckets: int = DEFAULT_BUCKETS,
     as_of: str = schemas.DEFAULT_AS_OF,
+    check_keys: bool = True,
 ) -> list[int]:
-    """Merge a batch of receipt and/or return lines; return the buckets rewritten."""
+    """Merge a batch of receipt and/or return lines; return the buckets rewritten.
+
+    ``check_keys`` can be off when the caller has just checked ``shoppers``.
+    """
+    if check_keys:
+        cust.require_consistent_keys(shoppers)
+    buckets = _bucket_count(spark, store, ORDER_FEATURES)
     touched: set[int] = set()
-    if receipt_batch is not None:
-        touched.update(land(receipt_batch, store, RECEIPTS, load_id, buckets))
-    if return_batch is not None:
-        touched.update(land(return_batch, store, RETURNS, load_id, buckets))
+    parts = []
+    for table, batch in ((RECEIPTS, receipt_batch), (RETURNS, return_batch)):
+        if batch is not None:
+            own, customers = land(batch, store, table, load_id, buckets)
+            touched.update(own)
+            parts.append(customers)
     if touched:
-        buckets_touched = sorted(touched)
-        customers = _load_customers(spark, store, [RECEIPTS, RETURNS], load_id, buckets_touched)
-        rebuild_order_features(spark, store, shoppers, buckets_touched, buckets, as_of, customers)
+        rebuild_order_features(spark, store, shoppers, sorted(touched), buckets, as_of, _changed(parts))
     return sorted(touched)
 
 
@@ -273,13 +280,9 @@ def create_session_store(
 ) -> DataFrame:
     """Start a session feature store from a first load, replacing any earlier store."""
     cust.require_consistent_keys(shoppers)
-    keyed = web_sessions.where(F.col(K).isNotNull()).withColumn("bucket", bucket_of(K, buckets))
+    _save_bucket_count(spark, store, SESSION_FEATURES, buckets)
     _write_partitioned(
-        keyed.withColumn("load", F.lit(str(load_id))),
-        os.path.join(store, SESSIONS),
-        ["bucket", "load"],
-        dynamic=False,
-        spread=LANDING_SPREAD,
+        _in_buckets(web_sessions, load_id, buckets), os.path.join(store, SESSIONS), ["bucket", "load"], dynamic=False
     )
     rebuild_session_features(spark, store, shoppers, None, buckets)
     return read_session_store(spark, store)
@@ -291,13 +294,18 @@ def refresh_session_store(
     shoppers: DataFrame,
     session_batch: DataFrame,
     load_id: str,
-    buckets: int = DEFAULT_BUCKETS,
+    check_keys: bool = True,
 ) -> list[int]:
-    """Merge a batch of web sessions; customers seen for the first time get a row."""
-    touched = land(session_batch, store, SESSIONS, load_id, buckets)
+    """Merge a batch of web sessions; customers seen for the first time get a row.
+
+    ``check_keys`` can be off when the caller has just checked ``shoppers``.
+    """
+    if check_keys:
+        cust.require_consistent_keys(shoppers)
+    buckets = _bucket_count(spark, store, SESSION_FEATURES)
+    touched, customers = land(session_batch, store, SESSIONS, load_id, buckets)
     if touched:
-        customers = _load_customers(spark, store, [SESSIONS], load_id, touched)
-        rebuild_session_features(spark, store, shoppers, touched, buckets, customers)
+        rebuild_session_features(spark, store, shoppers, touched, buckets, _changed([customers]))
     return touched
 
 

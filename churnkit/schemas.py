@@ -98,6 +98,13 @@ FEED_SCHEMAS = {
     "returns": RETURN_LINES,
     "websessions": WEB_SESSIONS,
 }
+# Raw feed directory name -> table that its accepted lines form.
+FEED_TABLES = {
+    "customer": "shoppers",
+    "receipts": "receipt_lines",
+    "returns": "return_lines",
+    "websessions": "web_sessions",
+}
 
 # Category domains that become one 0/1 flag or one count each.
 PREMIER_TIERS = [1, 2, 3, 4, 5, 6]

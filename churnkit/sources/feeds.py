@@ -22,12 +22,12 @@ whole-stage code generation with no Python per line.
 
 from __future__ import annotations
 
-import os
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from churnkit import schemas
 
@@ -118,31 +118,45 @@ def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     return parsed.drop("_body", "_fields")
 
 
+def _converts(text: Column, kind: Column) -> Column:
+    """Whether one field text is NULL or converts to the type named by ``kind``."""
+    typed = lambda name, pattern: (kind == name) & text.rlike(pattern) & text.try_cast(name).isNotNull()
+    return (
+        text.isin("", "\\N")
+        | (kind == "string")
+        | typed("bigint", INTEGER_TEXT)
+        | typed("int", INTEGER_TEXT)
+        | typed("double", DECIMAL_TEXT)
+        | typed("timestamp_ntz", TIME_TEXT)
+    )
+
+
 def classify(feed_lines: DataFrame) -> DataFrame:
-    """Every line of every feed with ``status`` and ``reason``.
-
-    One branch per feed, each filtered on its feed name and judged by that
-    feed's rules only, plus the lines of non-data files and unknown feeds
-    with a NULL status. Stored partitioned by feed (one folder per feed, as
-    the feeds arrive), each branch reads only its own partition, so the
-    lines are still read once in total; each branch's generated code holds
-    one rule set.
+    """Every line of every feed with ``status`` and ``reason``, from one scan.
+
+    Each line's fields are held against its feed's list of types. Lines of
+    non-data files and of unknown feeds have a NULL status.
     """
-    parts = []
+    kinds = F.lit(None).cast("array<string>")
     for feed, schema in schemas.FEED_SCHEMAS.items():
-        status, reason = _status_and_reason(schema)
-        parts.append(
-            _split(data_lines(feed_lines, feed)).select(
-                "feed", "file_name", "line_no", "line", status.alias("status"), reason.alias("reason")
-            )
-        )
-    other = feed_lines.where(
-        ~is_data_file(F.col("file_name")) | ~F.col("feed").isin(*schemas.FEED_SCHEMAS)
-    ).select(
+        own = F.array(*[F.lit(f.dataType.simpleString()) for f in schema.fields])
+        kinds = F.when(is_data_file(F.col("file_name")) & (F.col("feed") == feed), own).otherwise(kinds)
+    right_count = F.size("_fields") == F.size("_kinds")
+    all_convert = F.forall(F.zip_with("_fields", "_kinds", _converts), lambda ok: ok)
+    verdict = (
+        F.when(F.col("_kinds").isNull(), F.lit(None).cast("string"))
+        .when(F.col("_body") == "", F.lit(BLANK))
+        .when(~right_count, F.lit("field_count"))
+        .when(~all_convert, F.lit("bad_value"))
+        .otherwise(F.lit(ACCEPTED))
+    )
+    judged = _split(feed_lines).withColumn("_kinds", kinds).withColumn("_verdict", verdict)
+    rejected = F.col("_verdict").isin("field_count", "bad_value")
+    return judged.select(
         "feed", "file_name", "line_no", "line",
-        F.lit(None).cast("string").alias("status"), F.lit(None).cast("string").alias("reason"),
+        F.when(rejected, F.lit(REJECTED)).otherwise(F.col("_verdict")).alias("status"),
+        F.when(rejected, F.col("_verdict")).alias("reason"),
     )
-    return reduce(DataFrame.unionByName, parts + [other])
 
 
 def data_lines(feed_lines: DataFrame, feed: str) -> DataFrame:
@@ -180,31 +194,25 @@ def inventory(feed_lines: DataFrame) -> DataFrame:
     )
 
 
+def directory_lines(reader: DataFrameReader | DataStreamReader, path: str, feed: str, file_glob: str = "0*") -> DataFrame:
+    """The lines of a feed directory's files that match ``file_glob``, read by ``spark.read`` or ``spark.readStream``.
+
+    Subfolders are not read. Files are read in parallel pieces, so ``line_no`` is NULL.
+    """
+    text = reader.option("lineSep", "\n").option("pathGlobFilter", file_glob).text(path)
+    return text.select(
+        F.lit(feed).alias("feed"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.lit(None).cast("int").alias("line_no"),
+        F.col("value").alias("line"),
+    )
+
+
 def read_feed_directory(spark: SparkSession, path: str, feed: str, file_glob: str = "0*") -> DataFrame:
-    """Typed rows of a feed directory of tab-separated files, read by Spark's CSV reader.
+    """Accepted lines of a feed directory as typed rows, by the same rules as :func:`load_feed`.
 
-    Only files matching ``file_glob`` are read (not recursively), with the
-    feed's declared schema; ``\\N`` and empty fields are NULL. Lines that do
-    not fit the schema are dropped here; use :func:`parse_lines` over the
-    lines to keep them for quarantine.
+    :func:`parse_lines` over :func:`directory_lines` also gives the rejected ones.
     """
     schema = schemas.FEED_SCHEMAS[feed]
-    df = (
-        spark.read.schema(schema)
-        .option("sep", "\t")
-        .option("header", False)
-        .option("nullValue", "\\N")
-        .option("mode", "DROPMALFORMED")
-        .option("pathGlobFilter", file_glob)
-        .option("recursiveFileLookup", False)
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
-        .csv(os.path.join(path))
-    )
-    return df.select(
-        [
-            F.when(F.col(f.name) != "", F.col(f.name)).alias(f.name)
-            if isinstance(f.dataType, T.StringType)
-            else F.col(f.name)
-            for f in schema.fields
-        ]
-    )
+    parsed = parse_lines(directory_lines(spark.read, path, feed, file_glob), schema)
+    return parsed.where(F.col("status") == ACCEPTED).select(*schema.fieldNames())

@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,8 +45,8 @@ def work_dir(spark: SparkSession, data_dir: str | None = None, job: str | None =
 
     It lies under the checkpoint folder. Outputs of different inputs never
     share a folder (the name carries a short digest of the input path), and
-    each job has its own subfolder, so different jobs can run at the same time
-    while a rerun of a job replaces its own earlier output.
+    each run of a job gets a new subfolder, so a table that an earlier run
+    returned stays readable. Pass jobs a folder of your own to replace output.
     """
     base = os.path.join(checkpoint_dir(spark), WORK_SUBDIR)
     if data_dir is not None:
@@ -53,7 +54,7 @@ def work_dir(spark: SparkSession, data_dir: str | None = None, job: str | None =
         digest = hashlib.sha1(canonical.rstrip("/").encode()).hexdigest()[:12]
         name = os.path.basename(canonical.rstrip("/")) or "data"
         base = os.path.join(base, f"{name}-{digest}")
-    return os.path.join(base, job) if job else base
+    return os.path.join(base, job, uuid.uuid4().hex[:12]) if job else base
 
 
 def write_parquet(

@@ -17,9 +17,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from churnkit import schemas
+from churnkit.operators import customers as cust
 from churnkit.plans import refresh
 from churnkit.sources import feeds, storage
 
@@ -35,6 +37,14 @@ def read_table_stream(spark: SparkSession, source_dir: str, table: str, files_pe
     return reader.parquet(source_dir)
 
 
+def read_feed_stream(spark: SparkSession, source_dir: str, feed: str, files_per_batch: int | None = None) -> DataFrame:
+    """Lines of the raw data files arriving in a feed directory, as a stream."""
+    reader = spark.readStream
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return feeds.directory_lines(reader, source_dir, feed)
+
+
 def _start(
     stream: DataFrame, handler, checkpoint: str, available_now: bool, name: str, interval: str = TRIGGER_INTERVAL
 ) -> StreamingQuery:
@@ -68,6 +78,7 @@ def order_features_stream(
     Both streams run as one query (a union tagged by kind), so their merges
     into the store happen one after the other, never concurrently.
     """
+    cust.require_consistent_keys(shoppers)
     _ensure_order_store(spark, store, shoppers, buckets, as_of)
     receipt_cols = schemas.RECEIPT_LINES.fieldNames()
     return_cols = schemas.RETURN_LINES.fieldNames()
@@ -94,8 +105,8 @@ def order_features_stream(
                 batch.where(F.col(KIND) == "receipt").select(*receipt_cols),
                 batch.where(F.col(KIND) == "return").select(*return_cols),
                 load_id=f"stream-{batch_id}",
-                buckets=buckets,
                 as_of=as_of,
+                check_keys=False,
             )
         finally:
             batch.unpersist()
@@ -114,6 +125,7 @@ def session_features_stream(
     interval: str = TRIGGER_INTERVAL,
 ) -> StreamingQuery:
     """Keep the session feature table in ``store`` current from a web-session stream."""
+    cust.require_consistent_keys(shoppers)
     if not storage.path_exists(spark, f"{store}/{refresh.SESSION_FEATURES}"):
         refresh.create_session_store(
             spark, store, shoppers, spark.createDataFrame([], schemas.WEB_SESSIONS), buckets=buckets
@@ -122,7 +134,7 @@ def session_features_stream(
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            refresh.refresh_session_store(spark, store, shoppers, batch, f"stream-{batch_id}", buckets)
+            refresh.refresh_session_store(spark, store, shoppers, batch, f"stream-{batch_id}", check_keys=False)
         finally:
             batch.unpersist()
 
@@ -131,6 +143,7 @@ def session_features_stream(
 
 RECEIPT_FEED_TABLE = "receipt_feed"
 QUARANTINE_TABLE = "quarantine"
+FEED_PLACE = [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType())]
 
 
 def receipt_feed_stream(
@@ -173,11 +186,19 @@ def receipt_feed_stream(
 
 
 def read_receipt_feed(spark: SparkSession, target: str) -> DataFrame:
-    """The receipt lines appended by :func:`receipt_feed_stream`."""
-    cols = ["file_name", "line_no", *schemas.RECEIPT_LINES.fieldNames()]
-    return spark.read.parquet(f"{target}/{RECEIPT_FEED_TABLE}").select(*cols)
+    """The receipt lines appended by :func:`receipt_feed_stream`; none before the first."""
+    schema = T.StructType([*FEED_PLACE, *schemas.RECEIPT_LINES.fields])
+    return _read_appended(spark, f"{target}/{RECEIPT_FEED_TABLE}", schema)
 
 
 def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
-    """The rejected lines written by :func:`receipt_feed_stream`."""
-    return spark.read.parquet(f"{target}/{QUARANTINE_TABLE}").select("feed", "file_name", "line_no", "line", "reason")
+    """The rejected lines written by :func:`receipt_feed_stream`; none if all were accepted."""
+    text = lambda name: T.StructField(name, T.StringType())
+    schema = T.StructType([text("feed"), *FEED_PLACE, text("line"), text("reason")])
+    return _read_appended(spark, f"{target}/{QUARANTINE_TABLE}", schema)
+
+
+def _read_appended(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    if not storage.path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())

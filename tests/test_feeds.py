@@ -178,3 +178,48 @@ def test_ingest_routes_rejects_to_quarantine(spark, data_root, scratch_dir):
         assert_same_rows(rejected.toPandas(), feeds.quarantine(all_lines, [feed]).toPandas())
     stored = feed_jobs.quarantine_feed_lines(spark, data_dir, scratch_dir)
     assert_same_rows(stored.toPandas(), feeds.quarantine(all_lines).toPandas())
+
+
+def test_feed_directories_become_tables(spark, data_root, scratch_dir):
+    import os
+
+    from churnkit.plans import feature_tables
+    from churnkit.plans import feeds as feed_jobs
+    from churnkit.sources import tables
+    from churnkit.streaming import features as streams
+    from helpers import assert_same_rows
+
+    lines = tables.feed_lines(spark, os.path.join(data_root, "sf0.001"))
+    raw, made = os.path.join(scratch_dir, "raw"), os.path.join(scratch_dir, "tables")
+    for (feed, name), rows in lines.toPandas().sort_values("line_no").groupby(["feed", "file_name"]):
+        os.makedirs(os.path.join(raw, feed), exist_ok=True)
+        with open(os.path.join(raw, feed, name), "w", newline="") as fh:
+            fh.writelines(line + "\n" for line in rows["line"])
+    # A made-up line with an open quote, which is text like any other.
+    with open(os.path.join(raw, "customer", "0_quote"), "w") as fh:
+        fh.write('"too big\n')
+    rejected = feed_jobs.load_feed_directories(spark, raw, made)
+    assert rejected.where("line = '\"too big' AND reason = 'field_count'").count() == 1
+    assert rejected.count() == feeds.quarantine(lines).count() + 1
+    for feed, table in schemas.FEED_TABLES.items():
+        expected = feeds.load_feed(lines, feed).drop("file_name", "line_no")
+        assert_same_rows(tables.read_table(spark, made, table).toPandas(), expected.toPandas())
+    shoppers, receipts, returns = (feeds.load_feed(lines, f) for f in ("customer", "receipts", "returns"))
+    built = feature_tables.build_order_feature_table(shoppers, receipts, returns)
+    stored = feature_tables.order_feature_table(spark, made, os.path.join(scratch_dir, "out"), check_keys=False)
+    assert_same_rows(stored.toPandas(), built.toPandas())
+
+    target = os.path.join(scratch_dir, "streamed")
+    assert streams.read_quarantine(spark, target).count() == 0
+    arriving = streams.read_feed_stream(spark, os.path.join(raw, "receipts"), "receipts")
+    streams.receipt_feed_stream(spark, arriving, target, os.path.join(scratch_dir, "checkpoint")).awaitTermination()
+    assert streams.read_receipt_feed(spark, target).count() == receipts.count()
+
+
+def test_lines_are_classified_in_one_scan(spark, data_root):
+    import os
+
+    from churnkit.sources import tables
+
+    plan = feeds.inventory(tables.feed_lines(spark, os.path.join(data_root, "sf0.01")))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation") == 1

@@ -85,11 +85,11 @@ def test_refresh_equals_full_build_and_is_idempotent(spark, inputs, full_tables,
     refresh.create_order_store(spark, store, shoppers, receipts.where(early), returns.where(early), buckets=8)
     before = refresh.read_order_store(spark, store).toPandas()
     touched = refresh.refresh_order_store(
-        spark, store, shoppers, receipts.where(~early), returns.where(~early), "late", buckets=8
+        spark, store, shoppers, receipts.where(~early), returns.where(~early), "late"
     )
     assert touched
     assert_same_rows(refresh.read_order_store(spark, store).toPandas(), full_tables[0])
-    refresh.refresh_order_store(spark, store, shoppers, receipts.where(~early), returns.where(~early), "late", buckets=8)
+    refresh.refresh_order_store(spark, store, shoppers, receipts.where(~early), returns.where(~early), "late")
     assert_same_rows(refresh.read_order_store(spark, store).toPandas(), full_tables[0])
     assert len(before) == len(full_tables[0])
 
@@ -103,7 +103,7 @@ def test_refresh_only_rewrites_touched_buckets(spark, inputs, scratch_dir):
     files_before = {
         b: sorted(glob.glob(os.path.join(store, "order_features", f"bucket={b}", "*.parquet"))) for b in range(8)
     }
-    touched = refresh.refresh_order_store(spark, store, shoppers, one, None, "one-line", buckets=8)
+    touched = refresh.refresh_order_store(spark, store, shoppers, one, None, "one-line")
     assert touched == [bucket]
     for b in range(8):
         now = sorted(glob.glob(os.path.join(store, "order_features", f"bucket={b}", "*.parquet")))
@@ -185,10 +185,40 @@ def test_refresh_changes_only_the_batch_customers(spark, inputs, scratch_dir):
     one = receipts.where(F.col("customer_id").isNotNull()).orderBy("customer_id").limit(1)
     cid = one.collect()[0]["customer_id"]
     # A later cut-off for the merge makes recomputed rows recognisable.
-    refresh.refresh_order_store(spark, store, shoppers, one, None, "later", buckets=4, as_of="2018-01-01 00:00:00")
+    refresh.refresh_order_store(spark, store, shoppers, one, None, "later", as_of="2018-01-01 00:00:00")
     after = {r["customer_id"]: r["tenure_days"] for r in refresh.read_order_store(spark, store).collect()}
     assert after.keys() == before.keys()
     changed = {k for k in after if after[k] != before[k]}
     assert changed <= {cid}
     if before[cid] is not None:
         assert after[cid] == before[cid] + 365
+
+
+def test_a_corrected_load_replaces_the_first_one(spark, inputs, scratch_dir):
+    shoppers, receipts, returns, web = inputs
+    store = os.path.join(scratch_dir, "corrected")
+    early = F.col("signal_date") < F.lit(CUT).cast("timestamp_ntz")
+    late = receipts.where(~early)
+    refresh.create_order_store(spark, store, shoppers, receipts.where(early), returns, buckets=4)
+    refresh.refresh_order_store(spark, store, shoppers, late, None, "late")
+    one = late.where(F.col("customer_id").isNotNull()).agg(F.min("customer_id")).first()[0]
+    corrected = late.where(F.col("customer_id") == one)
+    refresh.refresh_order_store(spark, store, shoppers, corrected, None, "late")
+    full = feature_tables.build_order_feature_table(shoppers, receipts.where(early).union(corrected), returns)
+    assert_same_rows(refresh.read_order_store(spark, store).toPandas(), full.toPandas())
+
+    # Sessions of customers that the corrected load lacks go, and so do their rows.
+    refresh.create_session_store(spark, store, shoppers, web.limit(0), buckets=3)
+    refresh.refresh_session_store(spark, store, shoppers, web, "all")
+    half = web.where(F.col("customer_id") % 2 == 0)
+    refresh.refresh_session_store(spark, store, shoppers, half, "all")
+    full = feature_tables.build_session_feature_table(shoppers, half)
+    assert_same_rows(refresh.read_session_store(spark, store).toPandas(), full.toPandas())
+
+
+def test_results_of_earlier_runs_stay_readable(spark, data_dir):
+    from churnkit.plans import training
+
+    first = training.training_table(spark, data_dir)
+    training.training_table(spark, data_dir)
+    assert first.count() > 0
