@@ -146,3 +146,13 @@ def test_holdout_areas_on_planted_label(spark, planted):
     assert set(rows) == {"logistic", "tree", "gbt"}
     for r in rows.values():
         assert 0.8 <= r["auc_roc"] <= 1.0 and 0.0 <= r["auc_pr"] <= 1.0
+
+
+def test_model_comparison_reports_each_model_once(spark, data_root):
+    import os
+
+    from churnkit.plans import evaluation
+
+    rows = evaluation.compare_models(spark, os.path.join(data_root, "sf0.001")).collect()
+    assert sorted(r["model"] for r in rows) == ["gbt", "logistic", "tree"]
+    assert len({(r["train_rows"], r["rows"]) for r in rows}) == 1
