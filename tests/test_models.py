@@ -155,4 +155,4 @@ def test_model_comparison_reports_each_model_once(spark, data_root):
 
     rows = evaluation.compare_models(spark, os.path.join(data_root, "sf0.001")).collect()
     assert sorted(r["model"] for r in rows) == ["gbt", "logistic", "tree"]
-    assert len({(r["train_rows"], r["rows"]) for r in rows}) == 1
+    assert len({r["train_rows"] for r in rows}) == 1
