@@ -61,6 +61,11 @@ def drop_incomplete_rows(joined: DataFrame) -> DataFrame:
     return joined.where(_complete(schemas.FEATURE_COLUMNS, joined.schema))
 
 
+def fill_incomplete_rows(joined: DataFrame) -> DataFrame:
+    """All rows, with 0 for each missing feature (NULL or NaN)."""
+    return joined.fillna(0, schemas.FEATURE_COLUMNS)
+
+
 def feature_array(columns: list[str] | None = None) -> Column:
     """The features as ``array<double>`` in the fixed feature order."""
     return F.array(*[F.col(c).cast("double") for c in (columns or schemas.FEATURE_COLUMNS)])
@@ -71,9 +76,13 @@ def assemble_features(complete: DataFrame) -> DataFrame:
     return complete.select(K, feature_array().alias("features"))
 
 
-def training_examples(order_table: DataFrame, session_table: DataFrame) -> DataFrame:
-    """Labelled examples: key, 0/1 label and the 69-value feature array."""
-    complete = drop_incomplete_rows(joined_feature_tables(order_table, session_table))
+def training_examples(order_table: DataFrame, session_table: DataFrame, fill_missing: bool = False) -> DataFrame:
+    """Labelled examples: key, 0/1 label and the 69-value feature array.
+
+    Rows with a missing feature are left out, or kept with 0 in its place if ``fill_missing``.
+    """
+    joined = joined_feature_tables(order_table, session_table)
+    complete = fill_incomplete_rows(joined) if fill_missing else drop_incomplete_rows(joined)
     return complete.select(K, binary_label().alias("label"), feature_array().alias("features"))
 
 

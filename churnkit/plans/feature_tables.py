@@ -137,43 +137,46 @@ def tsv_field(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
-def export_lines(spark: SparkSession, table: DataFrame) -> DataFrame:
-    """The headed tab-separated export of ``table`` as ``(line_no, line)`` rows.
+def in_key_order(table: DataFrame) -> DataFrame:
+    """``table`` sorted by key, with ``_id`` for the place of each row: its partition and position in it.
+
+    The sorted rows are checkpointed, so the ids stay fixed and several exports share one sort.
+    """
+    storage.checkpoint_dir(table.sparkSession)
+    ordered = table.orderBy(F.col(K).asc_nulls_last())
+    return ordered.select(F.monotonically_increasing_id().alias("_id"), "*").checkpoint(eager=True)
+
+
+def numbered_lines(ordered: DataFrame) -> DataFrame:
+    """The headed tab-separated export of rows from :func:`in_key_order` as ``(line_no, line)`` rows.
 
     Line 1 is the header; data lines follow in ascending key order. Numbers are
-    consecutive without a single-partition window: after a range-partitioned
-    sort, ``monotonically_increasing_id`` holds (partition, position); the sorted
-    rows are checkpointed so those ids stay fixed, each partition's row count
+    consecutive without a single-partition window: each partition's row count
     is taken (one row per partition, a bounded table that is broadcast), and a
     line's number is its partition's offset plus its position.
     """
-    storage.checkpoint_dir(spark)
-    columns = table.columns
-    body = F.concat_ws("\t", *[tsv_field(c) for c in columns])
-    numbered = (
-        table.orderBy(F.col(K).asc_nulls_last())
-        .select(F.monotonically_increasing_id().alias("_id"), body.alias("line"))
-        .checkpoint(eager=True)
-    )
+    columns = [c for c in ordered.columns if c != "_id"]
     part = F.shiftright(F.col("_id"), PARTITION_SHIFT)
     position = F.col("_id").bitwiseAND(F.lit((1 << PARTITION_SHIFT) - 1))
-    sizes = numbered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    sizes = ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",
         (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
     ).fillna(0, ["_offset"])
-    data = numbered.join(F.broadcast(offsets), part == F.col("_part")).select(
-        (F.col("_offset") + position + F.lit(2)).cast("long").alias("line_no"), "line"
+    data = ordered.join(F.broadcast(offsets), part == F.col("_part")).select(
+        (F.col("_offset") + position + F.lit(2)).cast("long").alias("line_no"),
+        F.concat_ws("\t", *[tsv_field(c) for c in columns]).alias("line"),
     )
-    header = spark.createDataFrame([(1, "\t".join(columns))], "line_no long, line string")
+    header = ordered.sparkSession.createDataFrame([(1, "\t".join(columns))], "line_no long, line string")
     return header.unionByName(data)
 
 
 def export_feature_tsv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the order feature table and return its headed TSV export as numbered lines."""
+    """Store the order feature table and its TSV export; return the export as numbered lines."""
     out_dir = out_dir or storage.work_dir(spark, data_dir, "export_feature_tsv")
-    table = order_feature_table(spark, data_dir, out_dir)
-    return export_lines(spark, table)
+    ordered = in_key_order(order_feature_table(spark, data_dir, out_dir, export=False))
+    storage.write_tsv(ordered.drop("_id"), export_dir(out_dir, ORDER_TABLE))
+    return numbered_lines(ordered)
 
 
 def read_order_feature_table(spark: SparkSession, out_dir: str) -> DataFrame:

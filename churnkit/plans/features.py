@@ -82,13 +82,20 @@ def line_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.line_indicators(tables.receipt_lines(spark, data_dir))
 
 
+def _checked_shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer master; fails if some customer id has rows that differ."""
+    shoppers = tables.shoppers(spark, data_dir)
+    cust.require_consistent_keys(shoppers)
+    return shoppers
+
+
 def _per_customer(spark: SparkSession, data_dir: str, *columns) -> DataFrame:
     """Columns derived from each shoppers row, one row per customer id.
 
     Copies of a customer are identical, so their derived values are too; the
     de-duplication runs on the small derived row.
     """
-    shoppers = tables.shoppers(spark, data_dir).where(F.col(K).isNotNull())
+    shoppers = _checked_shoppers(spark, data_dir).where(F.col(K).isNotNull())
     return shoppers.select(K, *columns).dropDuplicates([K])
 
 
@@ -96,7 +103,7 @@ def customer_profile_features(
     spark: SparkSession, data_dir: str, as_of: str = schemas.DEFAULT_AS_OF
 ) -> DataFrame:
     """Tier flags, age, gender flags and tenure per customer at ``as_of``."""
-    return cust.distinct_profiles(tables.shoppers(spark, data_dir), as_of).drop("churn_label")
+    return cust.distinct_profiles(_checked_shoppers(spark, data_dir), as_of).drop("churn_label")
 
 
 def premier_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,22 +48,30 @@ def build_feature_tables(
     return out_dir
 
 
-def examples_from_tables(spark: SparkSession, out_dir: str) -> DataFrame:
+def examples_from_tables(spark: SparkSession, out_dir: str, fill_missing: bool = False) -> DataFrame:
     """Labelled examples from the stored feature tables in ``out_dir``."""
     return training.training_examples(
         feature_tables.read_order_feature_table(spark, out_dir),
         feature_tables.read_session_feature_table(spark, out_dir),
+        fill_missing,
     )
 
 
 def training_table(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: str = schemas.DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of: str = schemas.DEFAULT_AS_OF,
+    fill_missing: bool = False,
 ) -> DataFrame:
-    """Build both feature tables, then store and return the labelled examples."""
+    """Build both feature tables, then store and return the labelled examples.
+
+    Customers with a missing feature are left out, or kept with 0 in its place if ``fill_missing``.
+    """
     out_dir = out_dir or storage.work_dir(spark, data_dir, "training_table")
     build_feature_tables(spark, data_dir, out_dir, as_of)
     path = os.path.join(out_dir, EXAMPLES)
-    storage.write_parquet(examples_from_tables(spark, out_dir), path)
+    storage.write_parquet(examples_from_tables(spark, out_dir, fill_missing), path)
     return spark.read.parquet(path)
 
 

@@ -11,7 +11,7 @@ from churnkit import schemas
 from churnkit.operators import sessions
 from churnkit.operators.customers import customer_keys
 from churnkit.plans.feature_tables import build_order_feature_table, build_session_feature_table
-from churnkit.operators.training import drop_incomplete_rows, joined_feature_tables
+from churnkit.operators.training import drop_incomplete_rows, fill_incomplete_rows, joined_feature_tables
 
 AS_OF = "2016-07-01 00:00:00"
 T0 = dt.datetime(2016, 1, 1)
@@ -151,7 +151,10 @@ def test_training_rows_need_both_tables_and_complete_features(frames):
     joined = joined_feature_tables(order_table, session_table)
     assert sorted(r["customer_id"] for r in joined.collect()) == [1, 2, 4]
     assert [r["customer_id"] for r in drop_incomplete_rows(joined).collect()] == [1]
-
+    filled = fill_incomplete_rows(joined)
+    assert filled.dtypes == joined.dtypes
+    assert sorted(r["customer_id"] for r in drop_incomplete_rows(filled).collect()) == [1, 2, 4]
+    assert {r["customer_id"]: r["mean_" + schemas.SESSION_COUNTERS[0]] for r in filled.collect()}[2] == 0.0
 
 def test_conflicting_customer_rows_are_rejected(spark, frames):
     from churnkit.operators.customers import ConflictingCustomerRows, require_consistent_keys, shopper_key_report
@@ -166,3 +169,15 @@ def test_conflicting_customer_rows_are_rejected(spark, frames):
     )
     with pytest.raises(ConflictingCustomerRows):
         require_consistent_keys(changed)
+
+
+def test_profile_jobs_reject_conflicting_customer_rows(spark, frames, scratch_dir):
+    from churnkit.operators.customers import ConflictingCustomerRows
+    from churnkit.plans import features
+
+    # Made-up second version of customer 1 with another birth year.
+    changed = spark.createDataFrame([(1, 1, "F", "GB", "2015-07-01 00:00:00", 1991, 1)], schemas.SHOPPERS)
+    frames[0].unionByName(changed).write.parquet(f"{scratch_dir}/shoppers.parquet")
+    for job in (features.customer_profile_features, features.customer_age, features.binary_label):
+        with pytest.raises(ConflictingCustomerRows):
+            job(spark, scratch_dir)

@@ -54,9 +54,16 @@ def test_rerun_replaces_and_export_reads_back(spark, data_dir, scratch_dir):
     assert ids == sorted(ids) and len(ids) == len(first)
 
 
+def test_text_files_and_numbered_lines_of_an_export_agree(spark, data_dir, scratch_dir):
+    lines = feature_tables.export_feature_tsv(spark, data_dir, scratch_dir).orderBy("line_no").toPandas()["line"].tolist()
+    parts = sorted(glob.glob(os.path.join(feature_tables.export_dir(scratch_dir, "order_features"), "part-*")))
+    written = [line for p in parts for line in open(p).read().splitlines() if line != lines[0]]
+    assert written == lines[1:]
+
+
 def test_export_lines_round_trip(spark, data_dir, scratch_dir):
     table = feature_tables.order_feature_table(spark, data_dir, scratch_dir)
-    lines = feature_tables.export_lines(spark, table).toPandas().sort_values("line_no")
+    lines = feature_tables.numbered_lines(feature_tables.in_key_order(table)).toPandas().sort_values("line_no")
     assert lines["line_no"].tolist() == list(range(1, len(lines) + 1))
     assert lines["line"].iloc[0].split("\t") == schemas.ORDER_TABLE_COLUMNS
     expected = table.toPandas().set_index("customer_id")
