@@ -1,8 +1,9 @@
 """Write crawled pages as WARC archives in which equal payloads are stored once.
 
 Only the headers (page, payload digest, length) are shuffled to find equal
-payloads. The record with the smallest page_id is the response; the others
-become revisit records that refer to it. An archive is a text file whose
+payloads. Payloads themselves move only if so many of them have copies that the
+table of originals is too large to broadcast. The record with the smallest
+page_id is the response; the others become revisit records that refer to it. An archive is a text file whose
 records end in two line breaks, so Spark's text writer produces it on any file
 system and a lost task is simply written again.
 """
