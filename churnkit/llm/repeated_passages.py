@@ -137,8 +137,13 @@ def repeated_starts(parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _repeated_in_shard(group: pa.Table) -> pa.Table | None:
     """Ranges of single stretches that repeat in other stretches of the shard."""
-    if len(group) < 2:
+    # Stretches of a divided anchor stand in several groups, and a shard can hold more than one of these.
+    place = np.stack([group["doc_id"].to_numpy(), group["start"].to_numpy()])
+    _, first = np.unique(place, axis=1, return_index=True)
+    if len(first) < 2:
         return None
+    if len(first) < len(group):
+        group = group.take(np.sort(first)).combine_chunks()
     row, offset = repeated_starts(group["bytes"].chunk(0))
     single = group["is_single"].to_numpy()[row]
     row, offset = row[single], offset[single]

@@ -89,7 +89,25 @@ def test_long_lists_are_divided_without_losing_links(spark, docs, monkeypatch):
     assert set(rows_of(near_duplicates.near_duplicate_groups(docs))) == whole
 
 
+@pytest.fixture()
+def one_partition(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_repeated_passages_equal_brute_force(spark):
+    check_repeated_passages(spark)
+
+
+@pytest.mark.parametrize("shard_stretches", [2, 5, 12])
+def test_divided_anchors_equal_brute_force(spark, one_partition, monkeypatch, shard_stretches):
+    monkeypatch.setattr(repeated_passages, "_SHARD_STRETCHES", shard_stretches)
+    check_repeated_passages(spark)
+
+
+def check_repeated_passages(spark):
     draw = random.Random(5)
     base = "".join(draw.choice("abcdefgh ") for _ in range(2000))
     rows = [(i, t) for i, t in enumerate([None, "", "xy" * 700, "q" * 400, "r" * 399, "z" * 401])]
