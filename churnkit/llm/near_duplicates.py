@@ -2,8 +2,9 @@
 
 1. Every document is reduced to its shingle set. Equal sets are one from here on.
 2. A set's sketch is its k smallest shingle hashes under one hash function.
-   Sets that share one of their smallest values meet in that value's list. Lists
-   that are too long are divided by the next values that their members share.
+   Sets that share one of their smallest values meet in that value's list. Members
+   of lists that are too long meet in lists of their rarer values instead, of which
+   each enters so many that sets that are alike must share one.
 3. In a list, the sketches of two sets give an estimate of their similarity.
    Sets that may be alike form loose groups, which are small parts of the corpus.
 4. Within a loose group the full sets are compared, and links that reach the
@@ -31,10 +32,9 @@ SHINGLE_WORDS = 5
 #: Sets are alike if 100 * intersection >= PERCENT * union.
 PERCENT = 75
 SKETCH_SIZE = 64
-#: Values of a sketch whose lists a set enters, and further ones tried when a list is divided.
-_LISTED, _NEXT = 12, 3
+#: Values of a sketch whose lists a set enters.
+_LISTED = 12
 _LIST_MEMBERS = 4000
-_DIVISIONS = 5
 #: Estimates have a standard error of 0.06 at most; the margin below the threshold is four of them.
 _LOOSE = 0.5
 #: A task compares sets of at most about so many documents and shingles at once.
@@ -159,31 +159,42 @@ def _similar(group: pa.Table) -> pa.Table | None:
     return _link_members(group["doc_id"].to_numpy(), _Sketches(np.concatenate(smallest), sizes), confirm)
 
 
+def _rarest_values(sets: DataFrame) -> DataFrame:
+    """doc_id and key: of each sketch so many values, common ones last, that sketches of alike sets share one.
+
+    If two sets have all but a part of their values in common, then under any
+    order that holds for all sets, the first values of both, one more than that
+    part, have one in common. The part is a quarter for whole sets. Sketches of
+    larger sets are samples, for which half allows for chance.
+    """
+    values = sets.select("doc_id", F.explode("sketch").alias("key"))
+    common = tables.stored(values.groupBy("key").agg(F.count("*").alias("n")).filter(F.col("n") > _LIST_MEMBERS))
+    of_set = values.join(tables.sent_if_small(common), "key").groupBy("doc_id").agg(
+        F.array_sort(F.collect_list(F.struct("n", "key"))).alias("common")
+    )
+    last = F.coalesce(F.col("common.key"), F.array().cast("array<long>"))
+    # The larger of two alike sets has at most a third more shingles, so both sketches are whole sets.
+    is_whole = F.col("n_shingles") * 100 <= SKETCH_SIZE * PERCENT
+    n_listed = F.floor(F.size("sketch") * F.when(is_whole, 1 - PERCENT / 100).otherwise(1 - _LOOSE)).cast("int") + 1
+    ordered = F.concat(F.array_except("sketch", last), last)
+    return sets.join(of_set, "doc_id", "left").select("doc_id", F.explode(F.slice(ordered, F.lit(1), n_listed)).alias("key"))
+
+
 def _inverted_lists(sets: DataFrame) -> DataFrame:
-    """key and doc_id of the members of lists with at least two and not too many members."""
-    listed = F.posexplode(F.slice("sketch", 1, _LISTED)).alias("at", "key")
-    postings, lists = sets.select("doc_id", listed), []
-    for division in range(_DIVISIONS + 1):
-        postings = tables.stored(postings)
-        sizes = tables.stored(postings.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1"))
-        last = division == _DIVISIONS
-        fitting = sizes if last else sizes.filter(F.col("n") <= _LIST_MEMBERS)
-        blocks_ = F.ceil(F.col("n") / _LIST_MEMBERS).alias("n_blocks")
-        lists.append(in_blocks(postings.join(tables.sent_if_small(fitting).select("key", blocks_), "key"), "key", "n_blocks", "doc_id").select("key", "doc_id"))
-        long = sizes.filter(F.col("n") > _LIST_MEMBERS)
-        if last or long.isEmpty():
-            break
-        following = F.posexplode(F.expr(f"slice(sketch, at + 2, {_NEXT})")).alias("step", "value")
-        members = tables.stored(postings.join(tables.sent_if_small(long).select("key"), "key"))
-        postings = (
-            sets.select("doc_id", "sketch").join(tables.sent_if_small(members), "doc_id")
-            .select("doc_id", "key", "at", following)
-            .select("doc_id", (F.col("at") + 1 + F.col("step")).alias("at"), F.xxhash64("key", "value").alias("key"))
-        )
-    out = lists[0]
-    for more in lists[1:]:
-        out = out.union(more)
-    return out
+    """key and doc_id of the members of lists with at least two members; long lists are dealt as pairs of blocks."""
+    postings = tables.stored(sets.select("doc_id", F.explode(F.slice("sketch", 1, _LISTED)).alias("key")))
+    sizes = tables.stored(postings.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1"))
+    short = postings.join(tables.sent_if_small(sizes.filter(F.col("n") <= _LIST_MEMBERS)).select("key"), "key").select("key", "doc_id")
+    long = sizes.filter(F.col("n") > _LIST_MEMBERS)
+    if long.isEmpty():
+        return short
+    # Sets that meet in long lists only are all among the members of these.
+    crowded = tables.stored(postings.join(tables.sent_if_small(long).select("key"), "key").select("doc_id").distinct())
+    rarest = tables.stored(_rarest_values(tables.stored(sets.join(tables.sent_if_small(crowded), "doc_id"))))
+    n_blocks = F.ceil(F.count("*") / _LIST_MEMBERS).alias("n_blocks")
+    sizes = tables.stored(rarest.groupBy("key").agg(n_blocks, F.count("*").alias("n")).filter("n > 1").drop("n"))
+    listed = rarest.join(tables.sent_if_small(sizes), "key").withColumn("key", F.xxhash64("key"))
+    return short.union(in_blocks(listed, "key", "n_blocks", "doc_id").select("key", "doc_id"))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:

@@ -89,6 +89,15 @@ def test_long_lists_are_divided_without_losing_links(spark, docs, monkeypatch):
     assert set(rows_of(near_duplicates.near_duplicate_groups(docs))) == whole
 
 
+@pytest.mark.parametrize("n_words", [7, 8, 9, 40, 150])
+def test_many_versions_of_one_text_stay_together(spark, monkeypatch, n_words):
+    monkeypatch.setattr(near_duplicates, "_LIST_MEMBERS", 4)
+    text = " ".join(f"w{i}" for i in range(n_words))
+    rows = [(0, text)] + [(i, f"{text} {i}") for i in range(1, 40)]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.component_id for r in found.collect()} == {0}
+
+
 @pytest.fixture()
 def one_partition(spark):
     before = spark.conf.get("spark.sql.shuffle.partitions")
