@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from churnkit.llm import tables
 
 MAX_SHARE = 0.1
-#: Sites with fewer pages are left alone: there a share says little.
-MIN_PAGES = 20
+#: A line on fewer pages stays, however small the site is.
+MIN_COPIES = 3
 
 _UNSEEN = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->"
 _INLINE = r"(?i)</?(?:a|b|i|u|em|strong|span|small|sub|sup|code)(?:\s[^>]*)?>"
@@ -41,9 +41,9 @@ def _digest(line: Column) -> Column:
 
 
 def drop_boilerplate(
-    docs: DataFrame, site: str, text: str = "text", max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES
+    docs: DataFrame, site: str, text: str = "text", max_share: float = MAX_SHARE, min_copies: int = MIN_COPIES
 ) -> DataFrame:
-    """``docs`` without the lines that stand on more than ``max_share`` of their site's rows.
+    """``docs`` without the lines that stand on more than ``max_share`` of their site's rows, and on ``min_copies`` at least.
 
     Lines are compared without spaces around them; blank lines are kept and
     never counted. A line counts once for each row, and each repeated row
@@ -59,11 +59,11 @@ def drop_boilerplate(
         .groupBy("__site", "__line")
         .agg(F.count("*").alias("__rows"))
     )
-    counts = tables.stored(counts.filter((F.col("__rows") > max_share * min_pages) | F.col("__line").isNull()))
+    counts = tables.stored(counts.filter((F.col("__rows") >= min_copies) | F.col("__line").isNull()))
     pages = counts.filter("__line IS NULL").select(F.col("__site").alias("__of"), F.col("__rows").alias("__pages"))
     repeated = (
         counts.filter("__line IS NOT NULL")
-        .join(pages.filter(F.col("__pages") >= min_pages), F.col("__site").eqNullSafe(F.col("__of")))
+        .join(pages, F.col("__site").eqNullSafe(F.col("__of")))
         .filter(F.col("__rows") > max_share * F.col("__pages"))
         .groupBy("__of")
         .agg(F.collect_list("__line").alias("__repeated"))

@@ -208,10 +208,12 @@ def test_archives_round_trip(spark, scratch_dir):
 
 
 def test_boilerplate_lines(spark):
-    rows = [(i, "a" if i < 40 else "small", f"menu\nown {i}\n") for i in range(45)] + [(99, None, None)]
+    site = lambda i: "a" if i < 40 else "small" if i < 45 else "two pages"
+    rows = [(i, site(i), f"menu\nown {i}\n") for i in range(47)] + [(99, None, None)]
     docs = spark.createDataFrame(rows, "page_id long, host string, text string")
     found = {r.page_id: r.text for r in boilerplate_lines.drop_boilerplate(docs, "host").collect()}
-    assert found[3] == "own 3\n" and found[44] == "menu\nown 44\n" and found[99] is None and len(found) == 46
+    assert found[3] == "own 3\n" and found[44] == "own 44\n" and found[46] == "menu\nown 46\n"
+    assert found[99] is None and len(found) == 48
 
 
 def test_snapshots_collapse(spark):
