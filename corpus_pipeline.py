@@ -23,13 +23,17 @@ from churnkit.llm.repetition_rules import keep_unrepetitive
 from churnkit.llm.source_mixing import mix_sources
 from churnkit.llm.token_automaton import encode
 
+#: A source is far larger than a web site, so a line it repeats has a smaller share of its documents.
+SOURCE_SHARE = 0.01
+SOURCE_COPIES = 10
+
 
 def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return keep_unrepetitive(docs)
 
 
 def lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return drop_boilerplate(docs, site="source")
+    return drop_boilerplate(docs, site="source", max_share=SOURCE_SHARE, min_copies=SOURCE_COPIES)
 
 
 def duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
