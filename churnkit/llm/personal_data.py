@@ -38,7 +38,15 @@ _DISGUISED = re.compile("[" + "".join(map(chr, _PLAIN)) + "]")
 _DIGIT_WORDS = {w: str(i) for i, w in enumerate("zero one two three four five six seven eight nine".split())}
 _A_DIGIT = r"(?:\b(?:" + "|".join(_DIGIT_WORDS) + r")\b|[0-9])"
 #: Written in words, "at" and "dot" only make an address before one of these, not in "look at this dot".
-_ENDINGS = "com|org|net|edu|gov|info|io|co|eu|uk|us|de|fr|es|it|nl|ch|at|ca|au"
+#: Country codes that are common English words, such as "in" and "no", are left out.
+_ENDINGS = "|".join((
+    "com org net edu gov info int mil biz dev xyz mobi coop aero ac ae af ag ai al ao aq ar at au aw az ba bb bd bf bg bh bi "
+    "bj bm bn bo br bs bt bw bz ca cc cd cf cg ch ci ck cl cm cn co cr cu cv cw cx cy cz de dj dk dm dz ec ee eg es et eu fi "
+    "fj fk fm fo fr ga gd ge gf gg gh gi gl gm gn gp gq gr gs gt gu gw gy hk hn hr ht hu ie il io iq ir it je jm jo jp ke kg "
+    "kh ki km kn kp kr kw ky kz lb lc li lk lr ls lt lu lv ly mc md mg mh mk ml mn mp mq mr ms mt mu mv mw mx mz nc ne nf ng "
+    "ni nl np nr nu nz pe pf pg ph pk pl pn pr ps pt pw py qa ro rs ru rw sa sb sc sd se sg si sk sl sm sn sr st su sv sx sy "
+    "sz tc td tf tg th tj tk tl tm tn tr tt tv tw tz ua ug uk us uy uz va vc ve vg vi vn vu wf ws yt za zm zw"
+).split())
 #: One of these stands between spaces or hyphens, or ends in a bracket, in every spelled-out identifier.
 _SPELLED_WORDS = frozenset([*_DIGIT_WORDS, "dot"])
 _BRACKETED = [word + bracket for word in ("at", "dot") for bracket in "])}>"] + ["at " + b for b in "])}>"]

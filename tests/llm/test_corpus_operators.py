@@ -163,7 +163,11 @@ def test_special_token_in_a_text(vocabulary):
         ("card 4111 1111 1111 1111 and 4111 1111 1111 1112", ["card:4111 1111 1111 1111"]),
         ("call +1 (234) 555-0199!", ["phone:+1 (234) 555-0199"]),
         ("john at example dot com", ["email:john at example dot com"]),
+        ("jan at firma dot pl", ["email:jan at firma dot pl"]),
+        ("yui at mail dot example dot jp", ["email:yui at mail dot example dot jp"]),
+        ("kim at example dot dev", ["email:kim at example dot dev"]),
         ("look at this dot matrix", []),
+        ("look at the dot in the middle", []),
         ("plus one two three four 555 six seven eight nine", ["phone:plus one two three four 555 six seven eight nine"]),
         ("", []),
     ],
