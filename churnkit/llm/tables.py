@@ -30,6 +30,11 @@ def conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "conversations")
 
 
+def benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """item_id, text: questions and passages that models are tested on."""
+    return _read(spark, data_dir, "benchmark")
+
+
 def with_field(schema: StructType, name: str, kind: str) -> StructType:
     """``schema`` with one more column, whose type is given as in SQL."""
     return StructType([*schema.fields, *StructType.fromDDL(f"`{name}` {kind}").fields])

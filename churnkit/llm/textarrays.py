@@ -88,13 +88,13 @@ class SpanHash:
         return (self.sums[ends] - self.sums[starts]) * self.inverse[starts]
 
 
-def word_spans(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(block: Block, separators: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of the words of a block, and for each row the index of its first word.
 
-    Words are runs of bytes other than ASCII white space; they never run over
-    the end of a row. The last array has one entry more than rows.
+    Words are runs of bytes other than ``separators`` (ASCII white space); they never
+    run over the end of a row. The last array has one entry more than rows.
     """
-    inside = ~IS_SPACE[block.data]
+    inside = ~separators[block.data]
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
     edges = block.bounds[:-1][block.bounds[:-1] < len(block.data)]
