@@ -161,6 +161,9 @@ def best_of_block(index: BlockIndex, terms: np.ndarray, found: np.ndarray, top:
 
 def _search(docs: DataFrame, asked: list[tuple[int, str]], top: int) -> DataFrame:
     """item_id, doc_id and score of the best documents of each task, for the (item_id, term) pairs ``asked``."""
+    schema = "item_id long, doc_id long, score long"
+    if not asked:
+        return docs.sparkSession.createDataFrame([], schema)
     terms = sorted({term for _, term in asked})
     hashes = _term_hashes(terms)
     order = np.argsort(hashes)
@@ -189,7 +192,7 @@ def _search(docs: DataFrame, asked: list[tuple[int, str]], top: int) -> DataFram
             columns = [pa.array(x, pa.int64()) for x in (np.repeat(list(found), sizes), doc, score)]
             yield pa.RecordBatch.from_arrays(columns, names=["item_id", "doc_id", "score"])
 
-    return occurrences.mapInArrow(searched, "item_id long, doc_id long, score long")
+    return occurrences.mapInArrow(searched, schema)
 
 
 def search(docs: DataFrame, queries: DataFrame, top: int = 10) -> DataFrame:
