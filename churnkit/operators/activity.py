@@ -31,9 +31,12 @@ R = "receipt_id"
 P = "product_id"
 
 
-def _tagged(receipt_lines: DataFrame, return_lines: DataFrame) -> DataFrame:
+SALES_COUNTS = [f"division_id_{d}" for d in schemas.DIVISIONS] + [f"source_id_{s}" for s in schemas.SALES_CHANNELS]
+
+
+def _tagged(receipt_lines: DataFrame, return_lines: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     lines = receipt_lines.where(F.col(K).isNotNull()).select(
-        K, R, P,
+        K, R, P, *by,
         F.lit(1).alias("is_line"),
         money_cents(F.col("price")).alias("cents"),
         money_subcents(F.col("price")).alias("subcents"),
@@ -44,7 +47,7 @@ def _tagged(receipt_lines: DataFrame, return_lines: DataFrame) -> DataFrame:
         F.lit(None).cast("long").alias("return_id"),
     )
     rets = return_lines.where(F.col(K).isNotNull()).select(
-        K, R, P,
+        K, R, P, *by,
         F.lit(0).alias("is_line"),
         F.lit(None).cast("long").alias("cents"),
         F.lit(None).cast("long").alias("subcents"),
@@ -57,17 +60,15 @@ def _tagged(receipt_lines: DataFrame, return_lines: DataFrame) -> DataFrame:
     return lines.unionByName(rets)
 
 
-def activity_aggregates(receipt_lines: DataFrame, return_lines: DataFrame) -> DataFrame:
-    """Per customer id with any activity: the 17 purchase and the return aggregates.
+def line_sums(receipt_lines: DataFrame, return_lines: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Sums and counts over the lines of each ``(customer_id, receipt_id, product_id)``.
 
-    Purchase columns are NULL for a customer with return lines only. Return
-    columns (``source_id_10``, ``sum_returns``, ``counted_returns``,
-    ``receipts_with_returns``) are NULL or 0 without returns; the feature
-    expressions of :mod:`churnkit.operators.returns` turn them into features.
+    They add up: sums over parts of the lines give those over all lines. With
+    ``by``, columns of both inputs, there is a row for each of their values.
     """
     is_line = F.col("is_line") == 1
     is_return = F.col("is_line") == 0
-    by_triple = _tagged(receipt_lines, return_lines).groupBy(K, R, P).agg(
+    return _tagged(receipt_lines, return_lines, by).groupBy(K, R, P, *by).agg(
         F.count_if(is_line).alias("lines"),
         F.count_if(is_return).alias("returns"),
         F.sum("cents").alias("cents"),
@@ -79,14 +80,24 @@ def activity_aggregates(receipt_lines: DataFrame, return_lines: DataFrame) -> Da
         F.sum("return_id").alias("sum_returns"),
         F.count("return_id").alias("counted_returns"),
     )
+
+
+def activity_aggregates(receipt_lines: DataFrame, return_lines: DataFrame) -> DataFrame:
+    """Per customer id with any activity: the 17 purchase and the return aggregates.
+
+    Purchase columns are NULL for a customer with return lines only. Return
+    columns (``source_id_10``, ``sum_returns``, ``counted_returns``,
+    ``receipts_with_returns``) are NULL or 0 without returns; the feature
+    expressions of :mod:`churnkit.operators.returns` turn them into features.
+    """
+    by_triple = line_sums(receipt_lines, return_lines)
     matched = (F.col("lines") > 0) & (F.col("returns") > 0) & F.col(R).isNotNull() & F.col(P).isNotNull()
-    counts = [f"division_id_{d}" for d in schemas.DIVISIONS] + [f"source_id_{s}" for s in schemas.SALES_CHANNELS]
     by_receipt = by_triple.groupBy(K, R).agg(
         F.sum("lines").alias("lines"),
         F.sum("cents").alias("cents"),
         F.sum("subcents").alias("subcents"),
         F.sum("items").alias("items"),
-        *[F.sum(c).alias(c) for c in counts],
+        *[F.sum(c).alias(c) for c in SALES_COUNTS],
         F.sum("source_id_10").alias("source_id_10"),
         F.sum("sum_returns").alias("sum_returns"),
         F.sum("counted_returns").alias("counted_returns"),
@@ -106,7 +117,7 @@ def activity_aggregates(receipt_lines: DataFrame, return_lines: DataFrame) -> Da
         F.min(items).alias("min_item_qty"),
         F.avg(items).alias("mean_item_qty"),
         F.max(items).alias("max_item_qty"),
-        *[F.when(has_lines, F.sum(c)).alias(c) for c in counts],
+        *[F.when(has_lines, F.sum(c)).alias(c) for c in SALES_COUNTS],
         F.sum("source_id_10").alias("source_id_10"),
         F.sum("sum_returns").alias("sum_returns"),
         F.sum("counted_returns").alias("counted_returns"),

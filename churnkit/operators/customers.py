@@ -59,6 +59,23 @@ def customer_keys(shoppers: DataFrame) -> DataFrame:
     return shoppers.where(F.col(K).isNotNull()).select(K).distinct()
 
 
+def dated_profiles(shoppers: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """Key, ``snapshot_date``, churn label and the ten profile features for each customer and date.
+
+    The customer master has no history, so only age and tenure differ between dates.
+    """
+    facts = shoppers.where(F.col(K).isNotNull()).select(
+        K, "churn_label", *premier_flags(), "year_of_birth", *gender_flags(), created_at()
+    )
+    # Copies of a customer are identical, so one row per id is left before the dates multiply them.
+    each = facts.dropDuplicates([K]).withColumn("snapshot_date", F.explode(F.array(*map(F.lit, dates))))
+    since = whole_days_between(F.col("created_at"), F.col("snapshot_date").cast("timestamp_ntz"))
+    years = F.year("snapshot_date") - F.col("year_of_birth")
+    return each.withColumn("age", years.cast("int")).withColumn("tenure_days", since).select(
+        "snapshot_date", K, "churn_label", *schemas.PROFILE_COLUMNS
+    )
+
+
 def premier_flags() -> list[Column]:
     return flags("premier", schemas.PREMIER_TIERS)
 
@@ -126,6 +143,7 @@ __all__ = [
     "binary_label",
     "created_at",
     "customer_keys",
+    "dated_profiles",
     "distinct_profiles",
     "gender_flags",
     "premier_flags",
