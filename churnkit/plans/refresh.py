@@ -21,6 +21,12 @@ keeps every feature exact: a receipt whose lines arrive in two batches still
 has one spend, and a return that arrives before its receipt line matches it
 once both have landed.
 
+A refresh first writes the customers that it is about to change into the store's
+journal, and strikes them out once their features are stored. If a job stops in
+between, its customers stay listed, and the next refresh, of the same or any other
+load, brings them up to date as well. Without the journal, customers that a
+corrected batch no longer holds would keep features of the replaced lines.
+
 More buckets mean smaller rewrites per batch; the bucket count is fixed when
 the store is created, and saved with it.
 """
@@ -28,6 +34,7 @@ the store is created, and saved with it.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,27 +91,17 @@ def _buckets_of_load(spark: SparkSession, path: str, load_id: str) -> list[int]:
     return sorted({int(b) for b in found})
 
 
-def land(batch: DataFrame, store: str, table: str, load_id: str, buckets: int) -> tuple[list[int], DataFrame]:
-    """Land ``batch`` under ``load_id`` in place of what came under it before.
-
-    Returns the buckets and the customers whose lines changed, those of the
-    replaced lines included.
-    """
+def land(batch: DataFrame, store: str, table: str, load_id: str, buckets: int) -> None:
+    """Land ``batch`` under ``load_id`` in place of what came under it before."""
     spark = batch.sparkSession
     path = os.path.join(store, table)
-    before = _buckets_of_load(spark, path, load_id)
     lines = _in_buckets(batch, load_id, buckets)
-    replaced = None
+    before = _buckets_of_load(spark, path, load_id)
     if before:
-        storage.checkpoint_dir(spark)
-        replaced = _load_customers(spark, path, load_id, before).checkpoint(eager=True)
         # A row without a customer takes the place of the old lines where the new batch has none.
         emptied = spark.createDataFrame([(b, str(load_id)) for b in before], "bucket int, load string")
         lines = lines.unionByName(emptied, allowMissingColumns=True)
     _write_partitioned(lines, path, ["bucket", "load"], dynamic=True)
-    touched = _buckets_of_load(spark, path, load_id)
-    customers = _load_customers(spark, path, load_id, touched)
-    return touched, customers if replaced is None else customers.union(replaced)
 
 
 def _landed(spark: SparkSession, store: str, table: str, schema: T.StructType, touched: list[int] | None) -> DataFrame:
@@ -120,22 +117,71 @@ def _landed(spark: SparkSession, store: str, table: str, schema: T.StructType, t
     return df.select(*schema.fieldNames())
 
 
-def _load_customers(spark: SparkSession, path: str, load_id: str, touched: list[int]) -> DataFrame:
+def _load_customers(spark: SparkSession, path: str, load_id: str) -> DataFrame:
     """Customer ids landed under ``load_id`` (reads only the key column)."""
-    landed = spark.read.schema(f"{K} long, bucket int, load string").parquet(path)
-    mine = F.col("bucket").isin(touched) & (F.col("load") == F.lit(str(load_id))) & F.col(K).isNotNull()
-    return landed.where(mine).select(K)
+    buckets = _buckets_of_load(spark, path, load_id)
+    landed = spark.read.schema(f"{K} long, bucket int, load string").parquet(path) if buckets else None
+    if landed is None:
+        return spark.createDataFrame([], f"{K} long")
+    return landed.where(F.col("bucket").isin(buckets) & (F.col("load") == F.lit(str(load_id)))).select(K)
 
 
 # Up to so many changed customers (8 bytes each) are sent to every task; beyond, the lines are shuffled to them.
 MAX_SENT_CUSTOMERS = 1_000_000
 
 
-def _changed(parts: list[DataFrame]) -> DataFrame:
-    """The distinct customers of ``parts``, marked for broadcast if they are few enough."""
-    storage.checkpoint_dir(parts[0].sparkSession)
-    customers = reduce(DataFrame.union, parts).distinct().checkpoint(eager=True)
-    return F.broadcast(customers) if customers.count() <= MAX_SENT_CUSTOMERS else customers
+def _journal(store: str, features: str) -> str:
+    return os.path.join(store, f"{features}_journal")
+
+
+def _listed(spark: SparkSession, store: str, features: str) -> DataFrame:
+    """Customers whose features an earlier refresh may have left out of date, by its load."""
+    path, schema = _journal(store, features), f"{K} long, load string"
+    if not storage.path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).where(F.col(K).isNotNull())
+
+
+def _list_customers(
+    spark: SparkSession, store: str, features: str, batches: dict[str, DataFrame], load_id: str
+) -> tuple[DataFrame, list[str]]:
+    """Write the customers that landing ``batches`` changes into the journal, before anything else happens.
+
+    Returns them with those that earlier refreshes left there, and the loads of all these entries.
+    """
+    listed = _listed(spark, store, features)
+    loads = [r["load"] for r in listed.select("load").distinct().collect()]
+    parts = [listed.select(K)]
+    for table, batch in batches.items():
+        parts += [batch.select(K), _load_customers(spark, os.path.join(store, table), load_id)]
+    storage.checkpoint_dir(spark)
+    changed = reduce(DataFrame.union, parts).where(F.col(K).isNotNull()).distinct().checkpoint(eager=True)
+    entry = changed.withColumn("load", F.lit(str(load_id)))
+    _write_partitioned(entry, _journal(store, features), ["load"], dynamic=True)
+    return changed, sorted({*loads, str(load_id)})
+
+
+def _strike_out(spark: SparkSession, store: str, features: str, loads: list[str]) -> None:
+    """Empty the journal's entries of ``loads``; an entry without a customer stays."""
+    done = spark.createDataFrame([(None, load) for load in loads], f"{K} long, load string")
+    _write_partitioned(done, _journal(store, features), ["load"], dynamic=True)
+
+
+def _refresh(
+    spark: SparkSession, store: str, features: str, batches: dict[str, DataFrame], load_id: str,
+    rebuild: Callable[[list[int], int, DataFrame], None],
+) -> list[int]:
+    """Land ``batches`` (by table) and renew the features of all customers whose lines change."""
+    buckets = _bucket_count(spark, store, features)
+    changed, loads = _list_customers(spark, store, features, batches, load_id)
+    touched = sorted(r["bucket"] for r in changed.select(bucket_of(K, buckets).alias("bucket")).distinct().collect())
+    for table, batch in batches.items():
+        land(batch, store, table, load_id, buckets)
+    if touched:
+        few = changed.count() <= MAX_SENT_CUSTOMERS
+        rebuild(touched, buckets, F.broadcast(changed) if few else changed)
+    _strike_out(spark, store, features, loads)
+    return touched
 
 
 def _only(rows: DataFrame, customers: DataFrame | None) -> DataFrame:
@@ -247,17 +293,13 @@ def refresh_order_store(
     """
     if check_keys:
         cust.require_consistent_keys(shoppers)
-    buckets = _bucket_count(spark, store, ORDER_FEATURES)
-    touched: set[int] = set()
-    parts = []
-    for table, batch in ((RECEIPTS, receipt_batch), (RETURNS, return_batch)):
-        if batch is not None:
-            own, customers = land(batch, store, table, load_id, buckets)
-            touched.update(own)
-            parts.append(customers)
-    if touched:
-        rebuild_order_features(spark, store, shoppers, sorted(touched), buckets, as_of, _changed(parts))
-    return sorted(touched)
+    given = {RECEIPTS: receipt_batch, RETURNS: return_batch}
+    batches = {table: batch for table, batch in given.items() if batch is not None}
+
+    def rebuild(touched: list[int], buckets: int, customers: DataFrame) -> None:
+        rebuild_order_features(spark, store, shoppers, touched, buckets, as_of, customers)
+
+    return _refresh(spark, store, ORDER_FEATURES, batches, load_id, rebuild)
 
 
 def _read_features(spark: SparkSession, store: str, table: str, schema: T.StructType) -> DataFrame:
@@ -302,11 +344,11 @@ def refresh_session_store(
     """
     if check_keys:
         cust.require_consistent_keys(shoppers)
-    buckets = _bucket_count(spark, store, SESSION_FEATURES)
-    touched, customers = land(session_batch, store, SESSIONS, load_id, buckets)
-    if touched:
-        rebuild_session_features(spark, store, shoppers, touched, buckets, _changed([customers]))
-    return touched
+
+    def rebuild(touched: list[int], buckets: int, customers: DataFrame) -> None:
+        rebuild_session_features(spark, store, shoppers, touched, buckets, customers)
+
+    return _refresh(spark, store, SESSION_FEATURES, {SESSIONS: session_batch}, load_id, rebuild)
 
 
 def read_session_store(spark: SparkSession, store: str) -> DataFrame:

@@ -229,3 +229,24 @@ def test_results_of_earlier_runs_stay_readable(spark, data_dir):
     first = training.training_table(spark, data_dir)
     training.training_table(spark, data_dir)
     assert first.count() > 0
+
+
+def test_a_correction_that_stops_half_way_is_finished_later(spark, inputs, scratch_dir, monkeypatch):
+    shoppers, receipts, returns, _ = inputs
+    early = F.col("signal_date") < F.lit("2016-07-01").cast("timestamp_ntz")
+    late = receipts.where(~early)
+    corrected = late.where(F.col("customer_id") % 2 == 0)
+    expected = feature_tables.build_order_feature_table(shoppers, receipts.where(early).union(corrected), returns).toPandas()
+    for last_load in ("late", "another"):
+        store = os.path.join(scratch_dir, f"stopped_{last_load}")
+        refresh.create_order_store(spark, store, shoppers, receipts.where(early), returns, buckets=4)
+        refresh.refresh_order_store(spark, store, shoppers, late, None, "late")
+        with monkeypatch.context() as stopped:
+            # The job is made to stop between landing the corrected lines and storing the features.
+            stopped.setattr(refresh, "_write_features", lambda *args: 1 / 0)
+            with pytest.raises(ZeroDivisionError):
+                refresh.refresh_order_store(spark, store, shoppers, corrected, None, "late")
+        again = corrected if last_load == "late" else corrected.limit(0)
+        refresh.refresh_order_store(spark, store, shoppers, again, None, last_load)
+        assert_same_rows(refresh.read_order_store(spark, store).toPandas(), expected)
+        assert refresh._listed(spark, store, refresh.ORDER_FEATURES).count() == 0
