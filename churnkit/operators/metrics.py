@@ -9,6 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from churnkit import schemas
+from churnkit.operators.ranking import equal_groups, with_rank
+
+K = schemas.KEY
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -151,3 +157,29 @@ def preview_rows(scored: DataFrame, n: int = 5) -> DataFrame:
     the whole input.
     """
     return prediction_pairs(scored).orderBy("customer_id").limit(n)
+
+
+def lift_table(scored: DataFrame, n_groups: int = 10) -> DataFrame:
+    """Churners in equal-sized groups of falling churn probability, group 1 first.
+
+    Ties are ordered by key. ``lift`` compares a group's churn rate with that of all
+    rows, and ``captured_share`` is the share of all churners in this and earlier
+    groups; both are NULL without churners. The windows run over the groups.
+    """
+    ranked = with_rank(scored, F.desc("churn_probability"), F.asc(K))
+    group = equal_groups(F.col("rank"), ranked.count(), n_groups)
+    groups = ranked.groupBy(group.alias("group")).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if(F.col("label") == 1.0).alias("churners"),
+        F.min("churn_probability").alias("min_probability"),
+        F.max("churn_probability").alias("max_probability"),
+    )
+    everything, so_far = Window.partitionBy(), Window.orderBy("group")
+    rate = F.col("churners") / F.col("customers")
+    all_churners = F.sum("churners").over(everything)
+    return groups.select(
+        "*",
+        rate.alias("churn_rate"),
+        F.try_divide(rate, all_churners / F.sum("customers").over(everything)).alias("lift"),
+        F.try_divide(F.sum("churners").over(so_far), all_churners).alias("captured_share"),
+    )

@@ -176,6 +176,14 @@ def score_held_out(
     return models.score(fitted, test)
 
 
+def churn_lift(spark: SparkSession, data_dir: str, model: str = "logistic", seed: int = DEFAULT_SEED) -> DataFrame:
+    """Held-out customers in ten groups of falling churn probability, with the churners of each.
+
+    It tells how many churners a campaign reaches that writes to the first groups only.
+    """
+    return metrics.lift_table(score_held_out(spark, data_dir, model, seed=seed))
+
+
 def score_customers(
     spark: SparkSession,
     data_dir: str,

@@ -75,6 +75,31 @@ def training_table(
     return spark.read.parquet(path)
 
 
+def training_table_zero_filled(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The labelled examples of all customers with sessions; missing features are 0."""
+    return training_table(
+        spark, data_dir, out_dir or storage.work_dir(spark, data_dir, "training_table_zero_filled"), fill_missing=True
+    )
+
+
+def examples_of_load(
+    spark: SparkSession, load: tuple[DataFrame, DataFrame, DataFrame, DataFrame], out_dir: str, as_of: str = schemas.DEFAULT_AS_OF
+) -> DataFrame:
+    """Labelled examples of one load: customers, receipt lines, return lines and sessions.
+
+    Both feature tables and the examples are stored in ``out_dir``.
+    """
+    shoppers, receipt_lines, return_lines, web_sessions = load
+    cust.require_consistent_keys(shoppers)
+    orders = feature_tables.build_order_feature_table(shoppers, receipt_lines, return_lines, as_of)
+    sessions = feature_tables.build_session_feature_table(shoppers, web_sessions)
+    feature_tables.store_table(spark, orders, out_dir, feature_tables.ORDER_TABLE, export=False)
+    feature_tables.store_table(spark, sessions, out_dir, feature_tables.SESSION_TABLE, export=False)
+    path = os.path.join(out_dir, EXAMPLES)
+    storage.write_parquet(examples_from_tables(spark, out_dir), path)
+    return spark.read.parquet(path)
+
+
 def examples_for(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     """The stored examples of ``data_dir``, built in ``job``'s own work folder."""
     return training_table(spark, data_dir, storage.work_dir(spark, data_dir, job))
@@ -145,19 +170,21 @@ __all__ = [
     "class_counts",
     "examples_for",
     "examples_from_tables",
+    "examples_of_load",
     "index_features",
     "index_labels",
     "label_constant",
     "train_test_split",
     "training_sides",
     "training_table",
+    "training_table_zero_filled",
 ]
 
 
 # Reference SQL (DuckDB) of the training-set jobs, over the feature tables'
 # reference statements.
-def _examples_sql(select: str) -> str:
-    complete = " AND ".join(
+def _examples_sql(select: str, complete_only: bool = True) -> str:
+    complete = "true" if not complete_only else " AND ".join(
         f"{c} IS NOT NULL AND NOT isnan(CAST({c} AS DOUBLE))" for c in schemas.FEATURE_COLUMNS
     )
     return f"""
@@ -174,6 +201,12 @@ _FEATURE_LIST = "[" + ", ".join(f"CAST({c} AS DOUBLE)" for c in schemas.FEATURE_
 TRAINING_TABLE_SQL = _examples_sql(
     f"customer_id, CASE WHEN churn_label = 2 THEN 1.0 ELSE 0.0 END AS label, {_FEATURE_LIST} AS features"
 )
+_FILLED_LIST = "[" + ", ".join(
+    f"CASE WHEN {c} IS NULL OR isnan(CAST({c} AS DOUBLE)) THEN 0.0 ELSE CAST({c} AS DOUBLE) END" for c in schemas.FEATURE_COLUMNS
+) + "]"
+ZERO_FILLED_SQL = _examples_sql(
+    f"customer_id, CASE WHEN churn_label = 2 THEN 1.0 ELSE 0.0 END AS label, {_FILLED_LIST} AS features", complete_only=False
+)
 ASSEMBLE_FEATURES_SQL = _examples_sql(f"customer_id, {_FEATURE_LIST} AS features")
 LABEL_CONSTANT_SQL = f"""
     SELECT customer_id, 1.0 AS label, [CAST(sum_orders AS DOUBLE)] AS features
@@ -223,6 +256,7 @@ REFERENCE_SQL = {
     "balance_classes": BALANCE_CLASSES_SQL,
     "index_labels": INDEX_LABELS_SQL,
     "training_table": TRAINING_TABLE_SQL,
+    "training_table_zero_filled": ZERO_FILLED_SQL,
     "assemble_features": ASSEMBLE_FEATURES_SQL,
     "label_constant": LABEL_CONSTANT_SQL,
 }
