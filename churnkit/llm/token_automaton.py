@@ -9,9 +9,13 @@ arc from ``u`` to ``v`` is cut. So every arc that is missing was cut by one
 merge between a token on the right edge of the first state and one on the left
 edge of the second, each at a time when it still stood at that edge.
 
-A text is split into words, and each word is read from left to right. For each
-prefix of a word exactly one last token is possible, and the arcs decide which.
-Decoding joins the byte labels of the arcs.
+A text is split into words, and each word is read byte by byte. A byte may go on
+with any of several tokens that have begun, so these are followed together: a
+row of the transition table stands for a set of begun tokens, each with the token
+before it. For each prefix of a word exactly one last token is possible, and the
+arcs decide which; its row names it. A row is made when a text first leads there,
+and read from the table from then on. At the end of the word, the last tokens of
+its prefixes give the whole sequence. Decoding joins the byte labels of the arcs.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterator
+from hashlib import sha256
 from itertools import chain
 
 import numpy as np
@@ -49,9 +54,13 @@ _PIECE_CHARS = 1 << 20
 _ROWS_AT_ONCE = 64
 _NEVER = 1 << 60
 _ID_BITS = 24
-#: Words and arcs looked up before are kept up to these counts, then forgotten; results don't change.
-_WORDS_KEPT = 1 << 19
-_ARCS_KEPT = 1 << 20
+#: Words, arcs and rows found before are kept up to these counts, then forgotten; results don't change.
+_WORDS_KEPT = 1 << 18
+_ARCS_KEPT = 1 << 18
+_ROWS_KEPT = 200_000
+#: Where a row of the transition table keeps its last token and its begun tokens, beside the next row for each byte.
+_LAST, _BEGUN = 256, 257
+_NO_TOKEN = (1 << _ID_BITS) - 1
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -82,7 +91,6 @@ class TokenAutomaton:
         letters = byte_alphabet()
         self.label: dict[int, bytes] = {i: bytes(letters[c] for c in t) for t, i in vocabulary.items()}
         self.token = {label: i for i, label in self.label.items()}
-        self.longest = max(map(len, self.token), default=1)
         self._cut: dict[int, int] = {}
         #: For each token, the tokens that stood at its edge and the merge that covered each of them.
         self._right = {i: ((i, _NEVER),) for t, i in vocabulary.items() if len(t) == 1}
@@ -93,10 +101,12 @@ class TokenAutomaton:
         self._sizes = {i: len(label) for i, label in self.label.items()}
         self._steps: dict[int, int] = {}
         self._ends = [-1]
-        self._shorter: dict[int, int] = {}
-        for label, i in sorted(self.token.items()):
+        for label, i in self.token.items():
             if i in self._right:
                 self._add_path(label, i)
+        self._goes_on = {key >> 8 for key in self._steps}
+        self._rows: dict[tuple[int, ...], dict] = {}
+        self._first_row = self._row((_NO_TOKEN,), _NO_TOKEN)
         self._words: dict[str, tuple[int, ...]] = {}
         self.special = special
         self.label |= {i: t.encode() for t, i in special.items()}
@@ -109,16 +119,15 @@ class TokenAutomaton:
             self._left[merged] = ((merged, _NEVER), (u, time), *self._left[u][1:])
 
     def _add_path(self, label: bytes, token: int) -> None:
-        """Add a token to the table of prefixes; its own prefixes must be there already."""
-        node, shorter = 0, -1
+        """Add a token to the table of prefixes."""
+        node = 0
         for byte in label:
-            shorter = self._ends[node] if self._ends[node] >= 0 else shorter
             key = node << 8 | byte
             if key not in self._steps:
                 self._steps[key] = len(self._ends)
                 self._ends.append(-1)
             node = self._steps[key]
-        self._ends[node], self._shorter[token] = token, shorter
+        self._ends[node] = token
 
     def arc(self, last: int, following: int) -> bool:
         """Whether ``following`` may come after ``last``."""
@@ -141,44 +150,43 @@ class TokenAutomaton:
                     return False
         return True
 
-    def read(self, word: bytes) -> tuple[int, ...]:
-        """The tokens of one word.
-
-        From each place the longest token is tried first, then its shorter
-        prefixes. A place from which no arc leads on is not entered again.
-        """
-        size, sizes, arcs, shorter = len(word), self._sizes, self._arcs.get, self._shorter
-        out: list[int] = []
-        dead: set[int] = set()
-        last, at, token = -1, 0, self._longest_at(word, 0)
-        while at < size:
-            end = at + sizes[token]
-            if end not in dead:
-                fits = last < 0 or arcs(last << _ID_BITS | token)
-                if fits or fits is None and self.arc(last, token):
-                    out.append(token)
-                    last, at = token, end
-                    if at < size:
-                        token = self._longest_at(word, at)
-                    continue
-            token = shorter[token]
-            if token < 0:
-                dead.add(at)
-                token = out.pop()
-                last = out[-1] if out else -1
-                at -= sizes[token]
-        return tuple(out)
-
-    def _longest_at(self, word: bytes, start: int) -> int:
-        """The longest token that begins at ``start``, by walking the table of token prefixes."""
-        steps, node, found = self._steps, 0, -1
-        for byte in word[start:start + self.longest]:
-            node = steps.get(node << 8 | byte)
+    def _row(self, begun: tuple[int, ...], last: int) -> dict:
+        """The row for a set of begun tokens: places in the table of prefixes, each with the token before it."""
+        row = self._rows.get(begun)
+        if row is None:
+            if len(self._rows) >= _ROWS_KEPT:
+                self._rows.clear()
+                self._first_row = self._row((_NO_TOKEN,), _NO_TOKEN)
+            row = self._rows[begun] = {_LAST: last, _BEGUN: begun}
+        return row
+
+    def _new_transition(self, row: dict, byte: int) -> dict:
+        """Follow ``byte`` from all begun tokens of ``row`` and enter the result in the table."""
+        last, begun = _NO_TOKEN, []
+        for state in row[_BEGUN]:
+            node, before = self._steps.get(state >> _ID_BITS << 8 | byte), state & _NO_TOKEN
             if node is None:
-                break
-            if (token := self._ends[node]) >= 0:
-                found = token
-        return found
+                continue
+            token = self._ends[node]
+            if last == _NO_TOKEN and token >= 0 and (before == _NO_TOKEN or self.arc(before, token)):
+                last = token
+            if node in self._goes_on:
+                begun.append(node << _ID_BITS | before)
+        row[byte] = following = self._row((*begun, last), last)
+        return following
+
+    def read(self, word: bytes) -> tuple[int, ...]:
+        """The tokens of one word."""
+        row, sizes = self._first_row, self._sizes
+        path: list[int] = []
+        for byte in word:
+            row = row.get(byte) or self._new_transition(row, byte)
+            path.append(row[_LAST])
+        out, end = [], len(path)
+        while end:
+            out.append(token := path[end - 1])
+            end -= sizes[token]
+        return tuple(out[::-1])
 
     def encode(self, text: str) -> Iterator[tuple[int, ...]]:
         """Token ids of ``text``, word by word; special tokens written out in the text count as such."""
@@ -277,12 +285,19 @@ def token_digests(spark: SparkSession, data_dir: str, path: str | None = None) -
     Two runs with equal digests produced the same tokens, and a decoded digest
     equal to that of the text proves the round trip.
     """
-    encoded = encode(tables.documents(spark, data_dir).select("doc_id", "text"), path).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
-        "token_ids",
-    )
-    return decode(encoded, path).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("text"), 256).alias("decoded_sha256")
-    )
+    content = _vocabulary(spark, path)
+    digest = lambda text: sha256(text.encode()).hexdigest()
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = _automaton(content)
+        for batch in batches:
+            rows = []
+            for text in batch.column(1):
+                ids = list(chain.from_iterable(automaton.encode(text.as_py() or "")))
+                rows.append((len(ids), digest(",".join(map(str, ids))), digest(automaton.decode(ids))))
+            if rows:
+                yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, zip(*rows))], names=names)
+
+    names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
+    docs = tables.documents(spark, data_dir).select(F.col("doc_id").cast("long"), "text")
+    return docs.mapInArrow(digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
