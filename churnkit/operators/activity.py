@@ -33,6 +33,11 @@ P = "product_id"
 
 SALES_COUNTS = [f"division_id_{d}" for d in schemas.DIVISIONS] + [f"source_id_{s}" for s in schemas.SALES_CHANNELS]
 
+#: What :func:`line_sums` adds up, all of them integers.
+SUMS = [
+    "lines", "returns", "cents", "subcents", "items", *SALES_COUNTS, "source_id_10", "sum_returns", "counted_returns"
+]
+
 
 def _tagged(receipt_lines: DataFrame, return_lines: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     lines = receipt_lines.where(F.col(K).isNotNull()).select(
@@ -82,6 +87,11 @@ def line_sums(receipt_lines: DataFrame, return_lines: DataFrame, by: tuple[str,
     )
 
 
+def merged_sums(sums: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """One row for each ``(customer_id, receipt_id, product_id)`` from the :func:`line_sums` of several parts."""
+    return sums.groupBy(K, R, P, *by).agg(*(F.sum(c).alias(c) for c in SUMS))
+
+
 def activity_aggregates(receipt_lines: DataFrame, return_lines: DataFrame) -> DataFrame:
     """Per customer id with any activity: the 17 purchase and the return aggregates.
 
@@ -90,7 +100,11 @@ def activity_aggregates(receipt_lines: DataFrame, return_lines: DataFrame) -> Da
     ``receipts_with_returns``) are NULL or 0 without returns; the feature
     expressions of :mod:`churnkit.operators.returns` turn them into features.
     """
-    by_triple = line_sums(receipt_lines, return_lines)
+    return activity_of_sums(line_sums(receipt_lines, return_lines))
+
+
+def activity_of_sums(by_triple: DataFrame) -> DataFrame:
+    """The columns of :func:`activity_aggregates` from the sums of each ``(customer_id, receipt_id, product_id)``."""
     matched = (F.col("lines") > 0) & (F.col("returns") > 0) & F.col(R).isNotNull() & F.col(P).isNotNull()
     by_receipt = by_triple.groupBy(K, R).agg(
         F.sum("lines").alias("lines"),

@@ -45,9 +45,14 @@ def build_order_feature_table(
     execution turns the join into a broadcast when the measured aggregate is
     small enough.
     """
-    joined = cust.distinct_profiles(shoppers, as_of).join(
-        activity_aggregates(receipt_lines, return_lines), K, "left"
-    )
+    return order_table_of(shoppers, activity_aggregates(receipt_lines, return_lines), as_of, count_returns)
+
+
+def order_table_of(
+    shoppers: DataFrame, activity: DataFrame, as_of: str = schemas.DEFAULT_AS_OF, count_returns: bool = False
+) -> DataFrame:
+    """The order feature table from the activity columns of each customer."""
+    joined = cust.distinct_profiles(shoppers, as_of).join(activity, K, "left")
     return joined.select(
         K,
         "churn_label",

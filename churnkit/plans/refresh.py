@@ -2,12 +2,13 @@
 
 A feature store is a folder holding
 
-* the landed input lines, partitioned by ``bucket`` (a hash of the customer
-  id) and ``load`` (the id of the batch that brought them), and
+* what each load brought, partitioned by ``bucket`` (a hash of the customer id)
+  and ``load`` (the id of the batch): for orders the sums over the lines of each
+  customer, receipt and product, for sessions the lines themselves; and
 * the feature table, partitioned by the same ``bucket``.
 
-Merging a batch lands its lines under its own load id and then recomputes the
-feature rows of the batch's customers from their landed lines. Only buckets
+Merging a batch lands it under its own load id and then recomputes the feature
+rows of the batch's customers from all that landed for them. Only buckets
 that the batch touched are read, and lines of other customers are dropped
 before anything is shuffled. All other stored rows of those buckets are kept
 as they are, and just those bucket partitions of the feature table are
@@ -16,10 +17,11 @@ overwritten (dynamic partition overwrite).
 Landing replaces all lines that came under the same load id before, so a
 rerun, a retried task or a replayed stream batch changes nothing, and a
 corrected batch takes the place of the first one, also for customers that it
-no longer holds. Recomputing from all lines, rather than adding partial sums,
-keeps every feature exact: a receipt whose lines arrive in two batches still
-has one spend, and a return that arrives before its receipt line matches it
-once both have landed.
+no longer holds. Sums per receipt and product add up over loads without loss: a
+receipt whose lines arrive in two batches still has one spend, and a return that
+arrives before its receipt line matches it once both have landed. So no line is
+read again after its own batch. :func:`compact_order_store` puts the sums of many
+loads together.
 
 A refresh first writes the customers that it is about to change into the store's
 journal, and strikes them out once their features are stored. If a job stops in
@@ -42,14 +44,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnkit import schemas
+from churnkit.operators import activity
 from churnkit.operators import customers as cust
 from churnkit.plans import feature_tables
 from churnkit.sources import storage
 
 K = schemas.KEY
 DEFAULT_BUCKETS = 64
-RECEIPTS = "receipt_lines"
-RETURNS = "return_lines"
+RECEIPTS = "receipt_sums"
+RETURNS = "return_sums"
+SUMS_SCHEMA = T.StructType([T.StructField(c, T.LongType()) for c in (K, activity.R, activity.P, *activity.SUMS)])
 SESSIONS = "web_sessions"
 ORDER_FEATURES = "order_features"
 SESSION_FEATURES = "session_features"
@@ -59,12 +63,23 @@ def bucket_of(column: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
 
 
-def _save_bucket_count(spark: SparkSession, store: str, features: str, buckets: int) -> None:
-    storage.write_parquet(spark.createDataFrame([(buckets,)], "buckets int"), os.path.join(store, f"{features}_layout"))
+class ClosedLoad(ValueError):
+    """The load has been merged with others and can't be replaced by itself any more."""
 
 
-def _bucket_count(spark: SparkSession, store: str, features: str) -> int:
-    return spark.read.schema("buckets int").parquet(os.path.join(store, f"{features}_layout")).first()["buckets"]
+def _save_layout(spark: SparkSession, store: str, features: str, buckets: int, version: int = 0) -> None:
+    layout = spark.createDataFrame([(buckets, version)], "buckets int, version int")
+    storage.write_parquet(layout, os.path.join(store, f"{features}_layout"))
+
+
+def _layout(spark: SparkSession, store: str, features: str) -> tuple[int, int]:
+    """Number of buckets, and how often the store was compacted."""
+    row = spark.read.schema("buckets int, version int").parquet(os.path.join(store, f"{features}_layout")).first()
+    return row["buckets"], row["version"] or 0
+
+
+def _versioned(table: str, version: int) -> str:
+    return f"{table}_{version}" if version else table
 
 
 def _write_partitioned(df: DataFrame, path: str, partition_cols: list[str], dynamic: bool) -> None:
@@ -172,7 +187,7 @@ def _refresh(
     rebuild: Callable[[list[int], int, DataFrame], None],
 ) -> list[int]:
     """Land ``batches`` (by table) and renew the features of all customers whose lines change."""
-    buckets = _bucket_count(spark, store, features)
+    buckets, _ = _layout(spark, store, features)
     changed, loads = _list_customers(spark, store, features, batches, load_id)
     touched = sorted(r["bucket"] for r in changed.select(bucket_of(K, buckets).alias("bucket")).distinct().collect())
     for table, batch in batches.items():
@@ -229,9 +244,10 @@ def rebuild_order_features(
 
     With ``customers``, only those customers' rows change (see :func:`_merge_touched`).
     """
-    receipts = _only(_landed(spark, store, RECEIPTS, schemas.RECEIPT_LINES, touched), customers)
-    returns = _only(_landed(spark, store, RETURNS, schemas.RETURN_LINES, touched), customers)
-    table = feature_tables.build_order_feature_table(_only(shoppers, customers), receipts, returns, as_of)
+    _, version = _layout(spark, store, ORDER_FEATURES)
+    landed = [_landed(spark, store, _versioned(table, version), SUMS_SCHEMA, touched) for table in (RECEIPTS, RETURNS)]
+    own = activity.activity_of_sums(activity.merged_sums(_only(landed[0].union(landed[1]), customers)))
+    table = feature_tables.order_table_of(_only(shoppers, customers), own, as_of)
     if customers is not None and touched is not None:
         table = _merge_touched(spark, store, ORDER_FEATURES, schemas.ORDER_TABLE, table, touched, customers)
     _write_features(table, store, ORDER_FEATURES, buckets, touched)
@@ -256,6 +272,17 @@ def rebuild_session_features(
     _write_features(table, store, SESSION_FEATURES, buckets, touched)
 
 
+def _sums_by_table(spark: SparkSession, receipt_lines: DataFrame | None, return_lines: DataFrame | None) -> dict[str, DataFrame]:
+    """Sums over the lines that are given, for the table that keeps them."""
+    no_receipts, no_returns = (spark.createDataFrame([], s) for s in (schemas.RECEIPT_LINES, schemas.RETURN_LINES))
+    parts = {}
+    if receipt_lines is not None:
+        parts[RECEIPTS] = activity.line_sums(receipt_lines, no_returns)
+    if return_lines is not None:
+        parts[RETURNS] = activity.line_sums(no_receipts, return_lines)
+    return parts
+
+
 def create_order_store(
     spark: SparkSession,
     store: str,
@@ -268,10 +295,10 @@ def create_order_store(
 ) -> DataFrame:
     """Start an order feature store from a first load, replacing any earlier store."""
     cust.require_consistent_keys(shoppers)
-    _save_bucket_count(spark, store, ORDER_FEATURES, buckets)
-    for table, lines in ((RECEIPTS, receipt_lines), (RETURNS, return_lines)):
+    _save_layout(spark, store, ORDER_FEATURES, buckets)
+    for table, sums in _sums_by_table(spark, receipt_lines, return_lines).items():
         _write_partitioned(
-            _in_buckets(lines, load_id, buckets), os.path.join(store, table), ["bucket", "load"], dynamic=False
+            _in_buckets(sums, load_id, buckets), os.path.join(store, table), ["bucket", "load"], dynamic=False
         )
     rebuild_order_features(spark, store, shoppers, None, buckets, as_of)
     return read_order_store(spark, store)
@@ -293,8 +320,11 @@ def refresh_order_store(
     """
     if check_keys:
         cust.require_consistent_keys(shoppers)
-    given = {RECEIPTS: receipt_batch, RETURNS: return_batch}
-    batches = {table: batch for table, batch in given.items() if batch is not None}
+    _, version = _layout(spark, store, ORDER_FEATURES)
+    if version and _closed_loads(spark, store, version).where(F.col("load") == F.lit(str(load_id))).count():
+        raise ClosedLoad(f"load {load_id} was merged with others when the store was compacted")
+    sums = _sums_by_table(spark, receipt_batch, return_batch)
+    batches = {_versioned(table, version): part for table, part in sums.items()}
 
     def rebuild(touched: list[int], buckets: int, customers: DataFrame) -> None:
         rebuild_order_features(spark, store, shoppers, touched, buckets, as_of, customers)
@@ -302,6 +332,36 @@ def refresh_order_store(
     return _refresh(spark, store, ORDER_FEATURES, batches, load_id, rebuild)
 
 
+def _closed_loads(spark: SparkSession, store: str, version: int) -> DataFrame:
+    return spark.read.schema("load string").parquet(os.path.join(store, _versioned("closed_loads", version)))
+
+
+def compact_order_store(spark: SparkSession, store: str, keep_loads: list[str]) -> list[str]:
+    """Merge the sums of all loads but ``keep_loads`` into one, and return the folders that are no longer read.
+
+    Every batch adds files, and old loads are hardly ever corrected, so merge them
+    from time to time while no refresh runs. Keep the loads that may still be
+    delivered again, such as the latest of a stream: a merged load is refused
+    from then on. The merged tables are written beside the old ones, and the store
+    turns to them in one last step, so a compaction that stops half-way changes
+    nothing. The caller deletes the folders returned.
+    """
+    buckets, version = _layout(spark, store, ORDER_FEATURES)
+    merged, kept = f"merged-{version + 1}", [str(load) for load in keep_loads]
+    closed = [_closed_loads(spark, store, version)] if version else []
+    for table in (RECEIPTS, RETURNS):
+        path = os.path.join(store, _versioned(table, version))
+        schema = T.StructType([*SUMS_SCHEMA.fields, T.StructField("bucket", T.IntegerType()), T.StructField("load", T.StringType())])
+        landed = spark.read.schema(schema).parquet(path)
+        closed.append(landed.where(~F.col("load").isin(kept)).select("load"))
+        load = F.when(F.col("load").isin(kept), F.col("load")).otherwise(merged)
+        sums = activity.merged_sums(landed.where(F.col(K).isNotNull()).withColumn("load", load), by=("bucket", "load"))
+        _write_partitioned(sums, os.path.join(store, _versioned(table, version + 1)), ["bucket", "load"], dynamic=False)
+    storage.write_parquet(reduce(DataFrame.union, closed).distinct(), os.path.join(store, _versioned("closed_loads", version + 1)))
+    _save_layout(spark, store, ORDER_FEATURES, buckets, version + 1)
+    return [os.path.join(store, _versioned(table, version)) for table in (RECEIPTS, RETURNS)]
+
+
 def _read_features(spark: SparkSession, store: str, table: str, schema: T.StructType) -> DataFrame:
     with_bucket = T.StructType(schema.fields + [T.StructField("bucket", T.IntegerType())])
     return spark.read.schema(with_bucket).parquet(os.path.join(store, table)).select(*schema.fieldNames())
@@ -322,7 +382,7 @@ def create_session_store(
 ) -> DataFrame:
     """Start a session feature store from a first load, replacing any earlier store."""
     cust.require_consistent_keys(shoppers)
-    _save_bucket_count(spark, store, SESSION_FEATURES, buckets)
+    _save_layout(spark, store, SESSION_FEATURES, buckets)
     _write_partitioned(
         _in_buckets(web_sessions, load_id, buckets), os.path.join(store, SESSIONS), ["bucket", "load"], dynamic=False
     )

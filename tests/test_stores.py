@@ -250,3 +250,23 @@ def test_a_correction_that_stops_half_way_is_finished_later(spark, inputs, scrat
         refresh.refresh_order_store(spark, store, shoppers, again, None, last_load)
         assert_same_rows(refresh.read_order_store(spark, store).toPandas(), expected)
         assert refresh._listed(spark, store, refresh.ORDER_FEATURES).count() == 0
+
+
+def test_a_compacted_store_gives_the_same_features(spark, inputs, scratch_dir):
+    shoppers, receipts, returns, _ = inputs
+    part = F.month("signal_date") % 3
+    store = os.path.join(scratch_dir, "compacted")
+    refresh.create_order_store(spark, store, shoppers, receipts.where(part == 0), returns.where(part == 0), buckets=4)
+    refresh.refresh_order_store(spark, store, shoppers, receipts.where(part == 1), returns.where(part != 0), "second")
+    unread = refresh.compact_order_store(spark, store, keep_loads=["second"])
+    assert all(os.path.exists(folder) for folder in unread) and len(unread) == 2
+    # The kept load can still be replaced, here by one that holds the missing lines too.
+    refresh.refresh_order_store(spark, store, shoppers, receipts.where(part != 0), None, "second")
+    full = feature_tables.build_order_feature_table(shoppers, receipts, returns).toPandas()
+    assert_same_rows(refresh.read_order_store(spark, store).toPandas(), full)
+    with pytest.raises(refresh.ClosedLoad):
+        refresh.refresh_order_store(spark, store, shoppers, receipts, None, "initial")
+    refresh.compact_order_store(spark, store, keep_loads=[])
+    refresh.refresh_order_store(spark, store, shoppers, receipts.limit(0), None, "empty")
+    refresh.rebuild_order_features(spark, store, shoppers, None, 4)
+    assert_same_rows(refresh.read_order_store(spark, store).toPandas(), full)
