@@ -55,9 +55,18 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     return whole.join(begun, _PREFIX, "left_anti").select("conv_id", F.col("position").cast("long").alias("n_turns"))
 
 
+def _without_markers(text: Column) -> Column:
+    """``text`` with a space in each marker it holds, so no turn can end itself and begin another."""
+    return F.regexp_replace(text, r"<\|(?=im_(start|end)\|>)", "<| ")
+
+
 def as_chat_text(turns: Column) -> Column:
-    """Render an ordered array of (turn, role, text) with a marker line around each turn."""
-    one = lambda t: F.concat(F.lit("<|im_start|>"), t["role"], F.lit("\n"), t["text"], F.lit("<|im_end|>\n"))
+    """Render an ordered array of (turn, role, text) with a marker line around each turn.
+
+    Markers within a text or role are broken up, and a role stays on its line.
+    """
+    role = lambda t: F.translate(_without_markers(t["role"]), "\r\n", "  ")
+    one = lambda t: F.concat(F.lit("<|im_start|>"), role(t), F.lit("\n"), _without_markers(t["text"]), F.lit("<|im_end|>\n"))
     return F.array_join(F.transform(turns, one), "")
 
 

@@ -117,7 +117,7 @@ def undisguise(text: str) -> tuple[str, list[int], list[int]]:
 
 
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
-    """Identifiers that only the plain form of ``text`` shows, apart from those in ``plain``."""
+    """Identifiers that only the plain form of ``text`` shows, and whole ones of which ``plain`` has a part."""
     changed, made_at, source_at = undisguise(text)
     if changed == text:
         return []
@@ -138,7 +138,8 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     for start, kind, end in plain_spans(changed):
         start, end = source(start, False), source(end, True)
         before = bisect_right(taken, start)
-        if before % 2 and before == bisect_right(taken, end - 1):
+        is_known = before % 2 == 0 and end <= taken[before]
+        if not is_known:
             added.append((start, kind, end))
     return added
 
