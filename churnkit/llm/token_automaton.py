@@ -55,9 +55,9 @@ _ROWS_AT_ONCE = 64
 _NEVER = 1 << 60
 _ID_BITS = 24
 #: Words, arcs and rows found before are kept up to these counts, then forgotten; results don't change.
-_WORDS_KEPT = 1 << 18
-_ARCS_KEPT = 1 << 18
-_ROWS_KEPT = 200_000
+_WORDS_KEPT = 1 << 17
+_ARCS_KEPT = 1 << 17
+_ROWS_KEPT = 150_000
 #: Where a row of the transition table keeps its last token and its begun tokens, beside the next row for each byte.
 _LAST, _BEGUN = 256, 257
 _NO_TOKEN = (1 << _ID_BITS) - 1
@@ -150,6 +150,12 @@ class TokenAutomaton:
                     return False
         return True
 
+    def forget(self) -> None:
+        """Drop what was kept of the texts read so far; workers live on after their task."""
+        for kept in (self._words, self._arcs, self._rows):
+            kept.clear()
+        self._first_row = self._row((_NO_TOKEN,), _NO_TOKEN)
+
     def _row(self, begun: tuple[int, ...], last: int) -> dict:
         """The row for a set of begun tokens: places in the table of prefixes, each with the token before it."""
         row = self._rows.get(begun)
@@ -238,9 +244,9 @@ def _vocabulary(spark: SparkSession, path: str | None) -> Broadcast:
 
 
 def _map_column(
-    df: DataFrame, source: str, target: str, kind: str, arrow: pa.DataType, change: Callable[[object], object]
+    df: DataFrame, source: str, target: str, kind: str, arrow: pa.DataType, change: Callable[[object], object], finish: Callable[[], None]
 ) -> DataFrame:
-    """Replace column ``source`` by ``target``, made by ``change`` a few rows at a time."""
+    """Replace column ``source`` by ``target``, made by ``change`` a few rows at a time; ``finish`` ends a task."""
     others = [c for c in df.columns if c not in (source, target)]
     schema = tables.with_field(df.select(others).schema, target, kind)
 
@@ -250,6 +256,7 @@ def _map_column(
                 part = batch.slice(start, _ROWS_AT_ONCE)
                 new = pa.array([change(value) for value in part.column(len(others))], arrow)
                 yield pa.RecordBatch.from_arrays([*part.columns[:len(others)], new], names=schema.names)
+        finish()
 
     return df.select(*others, source).mapInArrow(changed, schema)
 
@@ -266,7 +273,7 @@ def encode(docs: DataFrame, path: str | None = None) -> DataFrame:
         words = _automaton(content).encode(text.as_py() or "")
         return np.fromiter(chain.from_iterable(words), np.int32)
 
-    return _map_column(docs, "text", "token_ids", "array<int>", pa.list_(pa.int32()), ids)
+    return _map_column(docs, "text", "token_ids", "array<int>", pa.list_(pa.int32()), ids, lambda: _automaton(content).forget())
 
 
 def decode(tokens: DataFrame, path: str | None = None) -> DataFrame:
@@ -276,7 +283,7 @@ def decode(tokens: DataFrame, path: str | None = None) -> DataFrame:
     def text(ids: pa.ListScalar) -> str:
         return _automaton(content).decode(ids.values.to_pylist() if ids.is_valid else [])
 
-    return _map_column(tokens, "token_ids", "text", "string", pa.string(), text)
+    return _map_column(tokens, "token_ids", "text", "string", pa.string(), text, lambda: None)
 
 
 def token_digests(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -297,6 +304,7 @@ def token_digests(spark: SparkSession, data_dir: str, path: str | None = None) -
                 rows.append((len(ids), digest(",".join(map(str, ids))), digest(automaton.decode(ids))))
             if rows:
                 yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, zip(*rows))], names=names)
+        automaton.forget()
 
     names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
     docs = tables.documents(spark, data_dir).select(F.col("doc_id").cast("long"), "text")
