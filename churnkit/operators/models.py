@@ -2,8 +2,9 @@
 
 Models train on the 0/1 label itself, so a prediction *is* a label and never
 a class index that would need mapping back. The probability of churn is the
-probability of class 1. Every fit is deterministic for the same rows: the
-tree learners are seeded and use all rows and features.
+probability of class 1. The tree learners are seeded and use all rows and
+features. On large inputs they sample split candidates by partition, so a fit
+repeats exactly only for the same rows in the same partitions.
 """
 
 from __future__ import annotations
