@@ -7,7 +7,9 @@
    each enters so many that sets that are alike must share one.
 3. In a list, the sketches of two sets give an estimate of their similarity.
    Sets that may be alike form loose groups, which are small parts of the corpus.
-4. Within a loose group the full sets are compared, and links that reach the
+4. Pages that share a template make large loose groups without being alike. Such
+   a group is divided by its members' rarest shingles, of which alike sets share one.
+5. Within a group the full sets are compared, and links that reach the
    threshold join documents into components.
 
 Two sets with a similarity of 0.75 miss each other in step 2 with a probability
@@ -37,6 +39,8 @@ _LISTED = 12
 _LIST_MEMBERS = 4000
 #: Estimates have a standard error of 0.06 at most; the margin below the threshold is four of them.
 _LOOSE = 0.5
+#: Loose groups with more members are divided before full sets are compared.
+_GROUP_MEMBERS = 500
 #: A task compares sets of at most about so many documents and shingles at once.
 _TASK_MEMBERS, _TASK_SHINGLES = 3000, 4_000_000
 
@@ -139,9 +143,11 @@ def _loosely_linked(group: pa.Table) -> pa.Table | None:
 
 def _similar(group: pa.Table) -> pa.Table | None:
     """Links between documents of a group whose full sets are alike."""
-    if len(group) < 2:
-        return None
     sets = list(shingle_sets(group["text"].chunk(0)))
+    filled = [i for i, own in enumerate(sets) if len(own)]
+    if len(filled) < 2:
+        return None
+    group, sets = group.take(filled), [sets[i] for i in filled]
     smallest = [_smallest(own) for own in sets]
     values, codes = np.unique(np.concatenate(sets), return_inverse=True)
     codes = np.split(codes, np.cumsum([len(own) for own in sets])[:-1])
@@ -197,6 +203,61 @@ def _inverted_lists(sets: DataFrame) -> DataFrame:
     return short.union(in_blocks(listed, "key", "n_blocks", "doc_id").select("key", "doc_id"))
 
 
+def _shingle_rows(texts: DataFrame) -> DataFrame:
+    """A row for each shingle in the set of each text, with the text's group (key), doc_id and n_shingles."""
+    schema = "key long, doc_id long, n_shingles long, shingle long"
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, doc_id, own in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), shingle_sets(batch.column(2))):
+                same = [np.full(len(own), value, dtype=np.int64) for value in (key, doc_id, len(own))]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, same), pa.array(own.view(np.int64))], names=["key", "doc_id", "n_shingles", "shingle"])
+
+    return texts.select("key", "doc_id", "text").mapInArrow(listed, schema)
+
+
+def _rare_first_links(texts: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all alike texts of each group ``key``, but not texts that share only common shingles.
+
+    Let a group's shingles be ordered by how many of its texts have them. Then
+    the first seventh (and one more) of a set and the first quarter (and one
+    more) of an alike set that is no smaller have a shingle in common. So every
+    set looks up its first quarter among the first sevenths of sets that are at
+    most a quarter smaller, and is linked with the smallest doc_id listed there.
+    Shingles of one text only come first and are never looked up.
+    """
+    rows = tables.stored(_shingle_rows(texts))
+    common = tables.stored(rows.groupBy("key", "shingle").agg(F.count("*").alias("n_texts")).filter("n_texts > 1"))
+    sets = rows.join(common, ["key", "shingle"]).groupBy("key", "doc_id", "n_shingles").agg(
+        F.array_sort(F.collect_set(F.struct("n_texts", "shingle"))).alias("shared")
+    )
+    n_alone = F.col("n_shingles") - F.size("shared")
+    first = lambda part: (F.floor(F.col("n_shingles") * (100 - PERCENT) / part) + 1 - n_alone).cast("int")
+    # Sizes of alike sets lie in the same class or in two that follow each other.
+    size_class = F.floor(F.log("n_shingles") / F.log(F.lit(101 / PERCENT)))
+    looked_up = sets.withColumn("n_first", first(100)).filter("n_first > 0").select(
+        "key", "doc_id", size_class.alias("own_class"), first(100 + PERCENT).alias("n_listed"),
+        F.posexplode(F.slice("shared.shingle", F.lit(1), F.col("n_first"))).alias("place", "shingle"),
+    )
+    looked_up = tables.stored(looked_up)
+    place = ["key", "shingle", "size_class"]
+    smallest = looked_up.filter("place < n_listed").withColumnRenamed("own_class", "size_class").groupBy(place).agg(F.min("doc_id").alias("b"))
+    classes = F.explode(F.array("own_class", F.col("own_class") - 1)).alias("size_class")
+    return looked_up.select("key", "shingle", "doc_id", classes).join(smallest, place).select(F.col("doc_id").alias("a"), "b")
+
+
+def _groups_to_compare(loose: DataFrame, docs: DataFrame) -> DataFrame:
+    """key and node: the loose groups (component, node), large ones divided into smaller groups."""
+    sizes = loose.groupBy("component").agg(F.count("*").alias("n_members"))
+    sized = tables.stored(loose.join(sizes, "component").select(F.col("component").alias("key"), "node", "n_members"))
+    large = tables.stored(sized.filter(F.col("n_members") > _GROUP_MEMBERS).select("key", F.col("node").alias("doc_id")))
+    small = sized.filter(F.col("n_members") <= _GROUP_MEMBERS).select("key", "node")
+    if large.isEmpty():
+        return small
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(tables.sent_if_small(large), "doc_id")
+    return small.union(components(_rare_first_links(texts)).select("component", "node"))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for each row of ``docs`` (doc_id, text).
 
@@ -212,12 +273,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     members = sets.select("doc_id", "sketch").join(tables.sent_if_small(tables.stored(_inverted_lists(sets))), "doc_id")
     loose = components(map_groups(members, "key", _loosely_linked, "a long, b long"))
 
-    grouped = tables.stored(loose.join(sets.select(F.col("doc_id").alias("node"), "n_shingles"), "node"))
+    groups = _groups_to_compare(loose, docs)
+    grouped = tables.stored(groups.join(sets.select(F.col("doc_id").alias("node"), "n_shingles"), "node"))
     n_blocks = F.ceil(F.greatest(F.count("*") / _TASK_MEMBERS, F.sum("n_shingles") / _TASK_SHINGLES)).alias("n_blocks")
     placed = tables.stored(
-        grouped.join(grouped.groupBy("component").agg(n_blocks), "component").select(
-            F.col("component").alias("key"), F.col("node").alias("doc_id"), "n_blocks"
-        )
+        grouped.join(grouped.groupBy("key").agg(n_blocks), "key").select("key", F.col("node").alias("doc_id"), "n_blocks")
     )
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(tables.sent_if_small(placed), "doc_id")
     similar = map_groups(in_blocks(texts, "key", "n_blocks", "doc_id"), "key", _similar, "a long, b long")

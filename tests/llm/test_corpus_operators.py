@@ -86,6 +86,7 @@ def test_long_lists_are_divided_without_losing_links(spark, docs, monkeypatch):
     whole = set(rows_of(near_duplicates.near_duplicate_groups(docs)))
     monkeypatch.setattr(near_duplicates, "_LIST_MEMBERS", 4)
     monkeypatch.setattr(near_duplicates, "_TASK_MEMBERS", 2)
+    monkeypatch.setattr(near_duplicates, "_GROUP_MEMBERS", 2)
     assert set(rows_of(near_duplicates.near_duplicate_groups(docs))) == whole
 
 
@@ -98,6 +99,26 @@ def test_many_versions_of_one_text_stay_together(spark, monkeypatch, n_words):
     assert {r.component_id for r in found.collect()} == {0}
 
 
+@pytest.mark.parametrize("n_own", [4, 12, 14, 16, 25])
+def test_pages_of_one_template_equal_brute_force(spark, monkeypatch, n_own):
+    """Made-up pages of one template with words of their own, in versions of several lengths."""
+    monkeypatch.setattr(near_duplicates, "_GROUP_MEMBERS", 5)
+    draw, rows = random.Random(n_own), []
+    for page in range(60):
+        own = [f"p{page}w{i}" for i in range(n_own)]
+        whole = [f"t{i}" for i in range(80)] + own
+        rows += [(len(rows) + k, " ".join(whole[:len(whole) - cut])) for k, cut in enumerate(draw.sample(range(24), page % 4 + 1))]
+    sets = {i: {tuple(t.split()[k:k + 5]) for k in range(len(t.split()) - 4)} for i, t in rows}
+    group = {i: i for i in sets}
+    for i in sets:
+        for j in range(i):
+            if group[i] != group[j] and 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]):
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = {k: new if g == old else g for k, g in group.items()}
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == group
+
+
 @pytest.fixture()
 def one_partition(spark):
     before = spark.conf.get("spark.sql.shuffle.partitions")
