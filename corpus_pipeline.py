@@ -29,22 +29,27 @@ SOURCE_COPIES = 10
 
 
 def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that pass the rules on length and repetition; null, empty and short texts go, repeated rows are judged alike."""
     return keep_unrepetitive(docs)
 
 
 def lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """All documents, without lines that their source repeats. A null text stays null, a null source is a source of its own."""
     return drop_boilerplate(docs, site="source", max_share=SOURCE_SHARE, min_copies=SOURCE_COPIES)
 
 
 def duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One document of each group of near copies. Texts without words are no copies of each other and stay."""
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents as often as their source's target asks; a null source is a source of its own."""
     return mix_sources(docs)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents with ``token_ids`` in place of ``text``; null and empty texts have none."""
     return encode(docs)
 
 
