@@ -261,16 +261,35 @@ def test_a_text_cannot_forge_a_turn(spark):
     )
 
 
-def test_differing_sentences(spark):
+@pytest.mark.parametrize("widths", [version_sketches.WIDTHS, (2, 4), (2,)])
+def test_stored_sketches_tell_differing_sentences(spark, scratch_dir, monkeypatch, widths):
+    """Made-up versions; with small tables, digests collide and are read or listed apart."""
+    monkeypatch.setattr(version_sketches, "WIDTHS", widths)
     draw = random.Random(2)
-    rows = []
-    for _ in range(300):
+    rows = [(0, None, "", [], []), (1, "a. b", "a\n\nb", [], []), (2, " ", "x", [], ["x"])]
+    for i in range(3, 300):
         a = [f"s{draw.randint(0, 60)}" for _ in range(draw.randint(0, 30))]
         b = a[:len(a) // 2] + [f"s{draw.randint(0, 60)}" for _ in range(draw.randint(0, 20))]
-        rows.append(("\n".join(a), "\n".join(b), len(set(a) ^ set(b))))
-    digests = [version_sketches.sentence_digests(F.col(c)) for c in "ab"]
-    df = spark.createDataFrame(rows, "a string, b string, n int").select("n", version_sketches.differing_sentences(*digests).alias("found"))
-    assert all(r.n == r.found for r in df.collect())
+        rows.append((i, "\n".join(a), "\n".join(b), sorted(set(a) - set(b)), sorted(set(b) - set(a))))
+    long = [f"s{i}" for i in range(3000)]
+    rows.append((300, "\n".join(long), "\n".join(long[:-1] + ["new"]), ["s2999"], ["new"]))
+    texts = spark.createDataFrame(rows, "id int, a string, b string, only_a array<string>, only_b array<string>")
+    digests = lambda c: version_sketches.sentence_digests(F.col(c))
+    texts.select("id", *[version_sketches.sketch(digests(c)).alias(c) for c in "ab"]).write.parquet(f"{scratch_dir}/sketches")
+    a, b = F.col("a"), F.col("b")
+    found = spark.read.parquet(f"{scratch_dir}/sketches").select(
+        "id", version_sketches.differing_sentences(a, b).alias("only"), version_sketches.likeness(a, b).alias("likeness"),
+        (version_sketches.as_text(a) == version_sketches.as_text(b)).alias("equal"),
+    )
+    expected = texts.select(
+        "id", *[version_sketches.sentence_digests(F.array_join(c, "\n")).alias(c) for c in ("only_a", "only_b")],
+        F.size(digests("a")).alias("n_a"), F.size(digests("b")).alias("n_b"),
+    )
+    for row in found.join(expected, "id").collect():
+        assert (sorted(row.only.left), sorted(row.only.right)) == (sorted(row.only_a), sorted(row.only_b))
+        both, apart = row.n_a + row.n_b, len(row.only_a) + len(row.only_b)
+        assert row.likeness == pytest.approx(1 - apart / both if both else 1)
+        assert not row.equal or not apart
 
 
 def test_empty_tables(spark, vocabulary):
