@@ -156,20 +156,29 @@ def _repeated_in_shard(group: pa.Table) -> pa.Table | None:
 
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
-    """doc_id, start and size of byte ranges that passages with another occurrence cover; they may overlap."""
+    """doc_id, start and size of byte ranges that passages with another occurrence cover; they may overlap.
+
+    An anchor can stand in a third of all stretches. What the stretches are joined with is therefore
+    stored first: Spark then sends it to all tasks if it is small, or can divide the anchor's partition.
+    """
     anchored = tables.stored(_anchored(docs))
-    anchors = (
+    anchors = tables.stored(
         anchored.groupBy("anchor").agg(F.count("*").alias("n"), F.min("digest").alias("low"), F.max("digest").alias("high"))
         .filter("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("varies"))
     )
-    candidates = tables.stored(anchored.join(anchors, "anchor"))
+    candidates = tables.stored(anchored.join(tables.sent_if_small(anchors), "anchor"))
     distinct = tables.stored(
         candidates.groupBy("anchor", "digest", "varies").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "size")).alias("first"))
     )
-    whole = candidates.join(distinct.filter("n > 1").select("anchor", "digest"), ["anchor", "digest"]).select("doc_id", "start", "size")
+    copied = tables.sent_if_small(distinct.filter("n > 1").select("anchor", "digest"))
+    whole = candidates.join(copied, ["anchor", "digest"]).select("doc_id", "start", "size")
     varied = distinct.filter("varies")
-    n_blocks = varied.groupBy("anchor").agg(F.ceil(F.count("*") / _SHARD_STRETCHES).alias("n_blocks"))
-    places = varied.join(n_blocks, "anchor").select("first.*", "anchor", "n_blocks", (F.col("n") == 1).alias("is_single"))
+    divided = tables.stored(
+        varied.groupBy("anchor").agg(F.ceil(F.count("*") / _SHARD_STRETCHES).alias("n_blocks")).filter("n_blocks > 1")
+    )
+    places = varied.join(tables.sent_if_small(divided), "anchor", "left").select(
+        "first.*", "anchor", F.coalesce("n_blocks", F.lit(1)).alias("n_blocks"), (F.col("n") == 1).alias("is_single")
+    )
     parts = in_blocks(_cut_out(docs, places).withColumn("__at", F.xxhash64("doc_id", "start")), "anchor", "n_blocks", "__at").drop("__at")
     partly = map_groups(parts, "anchor", _repeated_in_shard, "doc_id long, start long, size long", at_least=_SHARD_STRETCHES)
     return whole.union(partly)
