@@ -19,7 +19,7 @@ ever holds a hot customer's raw lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnkit import schemas
@@ -33,36 +33,36 @@ P = "product_id"
 
 SALES_COUNTS = [f"division_id_{d}" for d in schemas.DIVISIONS] + [f"source_id_{s}" for s in schemas.SALES_CHANNELS]
 
-#: What :func:`line_sums` adds up, all of them integers.
+#: What :func:`line_sums` adds up, all of them 64-bit integers.
 SUMS = [
     "lines", "returns", "cents", "subcents", "items", *SALES_COUNTS, "source_id_10", "sum_returns", "counted_returns"
 ]
 
 
-def _tagged(receipt_lines: DataFrame, return_lines: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    lines = receipt_lines.where(F.col(K).isNotNull()).select(
-        K, R, P, *by,
-        F.lit(1).alias("is_line"),
-        money_cents(F.col("price")).alias("cents"),
-        money_subcents(F.col("price")).alias("subcents"),
-        F.col("item_qty").cast("long").alias("qty"),
-        F.col("division_id").alias("division_id"),
-        F.col("source_id").alias("line_source"),
-        F.lit(None).cast("int").alias("return_source"),
-        F.lit(None).cast("long").alias("return_id"),
-    )
-    rets = return_lines.where(F.col(K).isNotNull()).select(
-        K, R, P, *by,
-        F.lit(0).alias("is_line"),
-        F.lit(None).cast("long").alias("cents"),
-        F.lit(None).cast("long").alias("subcents"),
-        F.lit(None).cast("long").alias("qty"),
-        F.lit(None).cast("int").alias("division_id"),
-        F.lit(None).cast("int").alias("line_source"),
-        F.col("source_id").alias("return_source"),
-        F.col("return_id"),
+def line_parts(receipt_lines: DataFrame, return_lines: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """What each line with a customer adds to the ``SUMS`` of its ``(customer_id, receipt_id, product_id)``."""
+    one = lambda holds: F.coalesce(holds.cast("long"), F.lit(0).cast("long"))
+
+    def parts(table: DataFrame, **columns: Column) -> DataFrame:
+        absent = {c: F.lit(None if c in ("cents", "subcents", "items", "sum_returns") else 0).cast("long") for c in SUMS}
+        return table.where(F.col(K).isNotNull()).select(K, R, P, *by, *((absent | columns)[c].alias(c) for c in SUMS))
+
+    lines = parts(
+        receipt_lines,
+        lines=F.lit(1).cast("long"),
+        cents=money_cents(F.col("price")),
+        subcents=money_subcents(F.col("price")),
+        items=F.col("item_qty").cast("long"),
+        **{f"division_id_{d}": one(F.col("division_id") == d) for d in schemas.DIVISIONS},
+        **{f"source_id_{s}": one(F.col("source_id") == s) for s in schemas.SALES_CHANNELS},
     )
-    return lines.unionByName(rets)
+    return lines.unionByName(parts(
+        return_lines,
+        returns=F.lit(1).cast("long"),
+        source_id_10=one(F.col("source_id") == schemas.RETURN_CHANNEL),
+        sum_returns=F.col("return_id"),
+        counted_returns=one(F.col("return_id").isNotNull()),
+    ))
 
 
 def line_sums(receipt_lines: DataFrame, return_lines: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -71,24 +71,11 @@ def line_sums(receipt_lines: DataFrame, return_lines: DataFrame, by: tuple[str,
     They add up: sums over parts of the lines give those over all lines. With
     ``by``, columns of both inputs, there is a row for each of their values.
     """
-    is_line = F.col("is_line") == 1
-    is_return = F.col("is_line") == 0
-    return _tagged(receipt_lines, return_lines, by).groupBy(K, R, P, *by).agg(
-        F.count_if(is_line).alias("lines"),
-        F.count_if(is_return).alias("returns"),
-        F.sum("cents").alias("cents"),
-        F.sum("subcents").alias("subcents"),
-        F.sum("qty").alias("items"),
-        *[F.count_if(F.col("division_id") == d).alias(f"division_id_{d}") for d in schemas.DIVISIONS],
-        *[F.count_if(F.col("line_source") == s).alias(f"source_id_{s}") for s in schemas.SALES_CHANNELS],
-        F.count_if(F.col("return_source") == schemas.RETURN_CHANNEL).alias("source_id_10"),
-        F.sum("return_id").alias("sum_returns"),
-        F.count("return_id").alias("counted_returns"),
-    )
+    return merged_sums(line_parts(receipt_lines, return_lines, by), by)
 
 
 def merged_sums(sums: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """One row for each ``(customer_id, receipt_id, product_id)`` from the :func:`line_sums` of several parts."""
+    """One row for each ``(customer_id, receipt_id, product_id)`` from :func:`line_parts` or the :func:`line_sums` of several parts."""
     return sums.groupBy(K, R, P, *by).agg(*(F.sum(c).alias(c) for c in SUMS))
 
 

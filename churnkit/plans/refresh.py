@@ -3,14 +3,15 @@
 A feature store is a folder holding
 
 * what each load brought, partitioned by ``bucket`` (a hash of the customer id)
-  and ``load`` (the id of the batch): for orders the sums over the lines of each
-  customer, receipt and product, for sessions the lines themselves; and
+  and ``load`` (the id of the batch): for orders what each line adds to the sums of
+  its customer, receipt and product, for sessions the lines themselves; and
 * the feature table, partitioned by the same ``bucket``.
 
 Merging a batch lands it under its own load id and then recomputes the feature
 rows of the batch's customers from all that landed for them. Only buckets
 that the batch touched are read, and lines of other customers are dropped
-before anything is shuffled. All other stored rows of those buckets are kept
+before anything is shuffled, unless the batch changes so many customers that they
+are better picked once their lines are summed up. All other stored rows of those buckets are kept
 as they are, and just those bucket partitions of the feature table are
 overwritten (dynamic partition overwrite).
 
@@ -35,6 +36,7 @@ the store is created, and saved with it.
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Callable
 from functools import reduce
@@ -141,10 +143,16 @@ def _load_customers(spark: SparkSession, path: str, load_id: str) -> DataFrame:
     return landed.where(F.col("bucket").isin(buckets) & (F.col("load") == F.lit(str(load_id)))).select(K)
 
 
-# Up to so many changed customers (8 bytes each) are sent to every task; beyond, the lines are shuffled to them.
+# Up to so many changed customers (8 bytes each) are sent to every task, to drop other lines where they are read.
+# Beyond, all lines of the touched buckets are summed up, and the customers picked from the result.
 MAX_SENT_CUSTOMERS = 1_000_000
 
 
+# Receipts are dealt to tasks by so many rows. Mostly zeros, the sums shuffle so small that dividing them by
+# their bytes would give a task millions of rows, which take up ten times the memory.
+SUMS_A_TASK = 500_000
+
+
 def _journal(store: str, features: str) -> str:
     return os.path.join(store, f"{features}_journal")
 
@@ -173,7 +181,9 @@ def _list_customers(
     changed = reduce(DataFrame.union, parts).where(F.col(K).isNotNull()).distinct().checkpoint(eager=True)
     entry = changed.withColumn("load", F.lit(str(load_id)))
     _write_partitioned(entry, _journal(store, features), ["load"], dynamic=True)
-    return changed, sorted({*loads, str(load_id)})
+    # Read back, as a checkpoint would impose its few partitions of ids on the far larger tables joined with it.
+    written = _listed(spark, store, features).where(F.col("load") == F.lit(str(load_id)))
+    return written.select(K), sorted({*loads, str(load_id)})
 
 
 def _strike_out(spark: SparkSession, store: str, features: str, loads: list[str]) -> None:
@@ -184,7 +194,7 @@ def _strike_out(spark: SparkSession, store: str, features: str, loads: list[str]
 
 def _refresh(
     spark: SparkSession, store: str, features: str, batches: dict[str, DataFrame], load_id: str,
-    rebuild: Callable[[list[int], int, DataFrame], None],
+    rebuild: Callable[[list[int], int, DataFrame, bool], None],
 ) -> list[int]:
     """Land ``batches`` (by table) and renew the features of all customers whose lines change."""
     buckets, _ = _layout(spark, store, features)
@@ -194,7 +204,7 @@ def _refresh(
         land(batch, store, table, load_id, buckets)
     if touched:
         few = changed.count() <= MAX_SENT_CUSTOMERS
-        rebuild(touched, buckets, F.broadcast(changed) if few else changed)
+        rebuild(touched, buckets, F.broadcast(changed) if few else changed, few)
     _strike_out(spark, store, features, loads)
     return touched
 
@@ -239,14 +249,18 @@ def rebuild_order_features(
     buckets: int,
     as_of: str = schemas.DEFAULT_AS_OF,
     customers: DataFrame | None = None,
+    few: bool = True,
 ) -> None:
     """Recompute the order feature rows of ``touched`` buckets (all when None).
 
     With ``customers``, only those customers' rows change (see :func:`_merge_touched`).
+    If they are ``few``, other customers' sums are dropped first.
     """
     _, version = _layout(spark, store, ORDER_FEATURES)
     landed = [_landed(spark, store, _versioned(table, version), SUMS_SCHEMA, touched) for table in (RECEIPTS, RETURNS)]
-    own = activity.activity_of_sums(activity.merged_sums(_only(landed[0].union(landed[1]), customers)))
+    sums = _only(landed[0].union(landed[1]), customers if few else None)
+    tasks = max(1, math.ceil(sums.count() / SUMS_A_TASK))
+    own = activity.activity_of_sums(activity.merged_sums(sums.repartition(tasks, K, activity.R)))
     table = feature_tables.order_table_of(_only(shoppers, customers), own, as_of)
     if customers is not None and touched is not None:
         table = _merge_touched(spark, store, ORDER_FEATURES, schemas.ORDER_TABLE, table, touched, customers)
@@ -260,6 +274,7 @@ def rebuild_session_features(
     touched: list[int] | None,
     buckets: int,
     customers: DataFrame | None = None,
+    few: bool = True,
 ) -> None:
     """Recompute the session feature rows of ``touched`` buckets (all when None).
 
@@ -273,13 +288,13 @@ def rebuild_session_features(
 
 
 def _sums_by_table(spark: SparkSession, receipt_lines: DataFrame | None, return_lines: DataFrame | None) -> dict[str, DataFrame]:
-    """Sums over the lines that are given, for the table that keeps them."""
+    """What the given lines add to the sums, for the table that keeps it."""
     no_receipts, no_returns = (spark.createDataFrame([], s) for s in (schemas.RECEIPT_LINES, schemas.RETURN_LINES))
     parts = {}
     if receipt_lines is not None:
-        parts[RECEIPTS] = activity.line_sums(receipt_lines, no_returns)
+        parts[RECEIPTS] = activity.line_parts(receipt_lines, no_returns)
     if return_lines is not None:
-        parts[RETURNS] = activity.line_sums(no_receipts, return_lines)
+        parts[RETURNS] = activity.line_parts(no_receipts, return_lines)
     return parts
 
 
@@ -326,8 +341,8 @@ def refresh_order_store(
     sums = _sums_by_table(spark, receipt_batch, return_batch)
     batches = {_versioned(table, version): part for table, part in sums.items()}
 
-    def rebuild(touched: list[int], buckets: int, customers: DataFrame) -> None:
-        rebuild_order_features(spark, store, shoppers, touched, buckets, as_of, customers)
+    def rebuild(touched: list[int], buckets: int, customers: DataFrame, few: bool) -> None:
+        rebuild_order_features(spark, store, shoppers, touched, buckets, as_of, customers, few)
 
     return _refresh(spark, store, ORDER_FEATURES, batches, load_id, rebuild)
 
@@ -405,8 +420,8 @@ def refresh_session_store(
     if check_keys:
         cust.require_consistent_keys(shoppers)
 
-    def rebuild(touched: list[int], buckets: int, customers: DataFrame) -> None:
-        rebuild_session_features(spark, store, shoppers, touched, buckets, customers)
+    def rebuild(touched: list[int], buckets: int, customers: DataFrame, few: bool) -> None:
+        rebuild_session_features(spark, store, shoppers, touched, buckets, customers, few)
 
     return _refresh(spark, store, SESSION_FEATURES, {SESSIONS: session_batch}, load_id, rebuild)
 
