@@ -71,3 +71,17 @@ def test_order_stream(spark, inputs, summed, scratch_dir):
     got = _stream(spark, inputs, scratch_dir)
     assert_small_tasks(summed[-1])
     assert_same_rows(got.toPandas(), feature_tables.build_order_feature_table(*inputs).toPandas())
+
+
+def _halves(inputs):
+    """Lines of even and of odd products."""
+    return [[df.where(F.col("product_id") % 2 == odd) for df in inputs[1:]] for odd in (0, 1)]
+
+
+def test_refresh(spark, inputs, summed, scratch_dir):
+    first, second = _halves(inputs)
+    refresh.create_order_store(spark, scratch_dir, inputs[0], *first, buckets=2)
+    refresh.refresh_order_store(spark, scratch_dir, inputs[0], *second, load_id="second")
+    assert_small_tasks(summed[-1])
+    got = refresh.read_order_store(spark, scratch_dir)
+    assert_same_rows(got.toPandas(), feature_tables.build_order_feature_table(*inputs).toPandas())
