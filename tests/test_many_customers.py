@@ -85,3 +85,15 @@ def test_refresh(spark, inputs, summed, scratch_dir):
     assert_small_tasks(summed[-1])
     got = refresh.read_order_store(spark, scratch_dir)
     assert_same_rows(got.toPandas(), feature_tables.build_order_feature_table(*inputs).toPandas())
+
+
+def test_corrected_load(spark, inputs, summed, scratch_dir):
+    first, second = _halves(inputs)
+    refresh.create_order_store(spark, scratch_dir, inputs[0], *first, buckets=2)
+    refresh.refresh_order_store(spark, scratch_dir, inputs[0], *second, load_id="second")
+    corrected = [df.where(F.col("customer_id") < 50) for df in second]
+    refresh.refresh_order_store(spark, scratch_dir, inputs[0], *corrected, load_id="second")
+    assert_small_tasks(summed[-1])
+    lines = [a.union(b) for a, b in zip(first, corrected)]
+    got = refresh.read_order_store(spark, scratch_dir)
+    assert_same_rows(got.toPandas(), feature_tables.build_order_feature_table(inputs[0], *lines).toPandas())
