@@ -97,3 +97,10 @@ def test_corrected_load(spark, inputs, summed, scratch_dir):
     lines = [a.union(b) for a, b in zip(first, corrected)]
     got = refresh.read_order_store(spark, scratch_dir)
     assert_same_rows(got.toPandas(), feature_tables.build_order_feature_table(inputs[0], *lines).toPandas())
+
+
+def test_return_features_of_a_stream(spark, inputs, summed, scratch_dir):
+    columns = [schemas.KEY, *schemas.RETURN_COLUMNS]
+    got = _stream(spark, inputs, scratch_dir).select(columns)
+    assert_small_tasks(summed[-1])
+    assert_same_rows(got.toPandas(), feature_tables.build_order_feature_table(*inputs).select(columns).toPandas())
