@@ -279,8 +279,9 @@ def rebuild_session_features(
     """Recompute the session feature rows of ``touched`` buckets (all when None).
 
     With ``customers``, only those customers' rows change (see :func:`_merge_touched`).
+    If they are ``few``, other customers' sessions are dropped first.
     """
-    sessions = _only(_landed(spark, store, SESSIONS, schemas.WEB_SESSIONS, touched), customers)
+    sessions = _only(_landed(spark, store, SESSIONS, schemas.WEB_SESSIONS, touched), customers if few else None)
     table = feature_tables.build_session_feature_table(_only(shoppers, customers), sessions)
     if customers is not None and touched is not None:
         table = _merge_touched(spark, store, SESSION_FEATURES, schemas.SESSION_TABLE, table, touched, customers)

@@ -104,3 +104,23 @@ def test_return_features_of_a_stream(spark, inputs, summed, scratch_dir):
     got = _stream(spark, inputs, scratch_dir).select(columns)
     assert_small_tasks(summed[-1])
     assert_same_rows(got.toPandas(), feature_tables.build_order_feature_table(*inputs).select(columns).toPandas())
+
+
+def test_sessions_are_counted_before_customers_are_picked(spark, inputs, scratch_dir, monkeypatch):
+    monkeypatch.setattr(refresh, "MAX_SENT_CUSTOMERS", 0)
+    counted, build = [], feature_tables.build_session_feature_table
+
+    def build_session_feature_table(shoppers, sessions):
+        counted.append(sessions._jdf.queryExecution().optimizedPlan().toString())
+        return build(shoppers, sessions)
+
+    monkeypatch.setattr(feature_tables, "build_session_feature_table", build_session_feature_table)
+    counters = [(F.col("id") % (n + 2)).alias(c) for n, c in enumerate(schemas.SESSION_COUNTERS)]
+    ids = spark.range(0, 900)
+    text = [F.lit("x").alias(f.name) for f in schemas.WEB_SESSIONS if f.name not in (schemas.KEY, *schemas.SESSION_COUNTERS)]
+    sessions = tables.conform(ids.select((F.col("id") % 130).alias(schemas.KEY), *text, *counters), schemas.WEB_SESSIONS)
+    early = F.col(schemas.SESSION_COUNTERS[0]) == 0
+    refresh.create_session_store(spark, scratch_dir, inputs[0], sessions.where(early), buckets=2)
+    refresh.refresh_session_store(spark, scratch_dir, inputs[0], sessions.where(~early), "second")
+    assert "Join" not in counted[-1]
+    assert_same_rows(refresh.read_session_store(spark, scratch_dir).toPandas(), build(inputs[0], sessions).toPandas())
