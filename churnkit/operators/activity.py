@@ -65,13 +65,18 @@ def line_parts(receipt_lines: DataFrame, return_lines: DataFrame, by: tuple[str,
     ))
 
 
-def line_sums(receipt_lines: DataFrame, return_lines: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+def line_sums(
+    receipt_lines: DataFrame, return_lines: DataFrame, by: tuple[str, ...] = (), tasks: int | None = None
+) -> DataFrame:
     """Sums and counts over the lines of each ``(customer_id, receipt_id, product_id)``.
 
     They add up: sums over parts of the lines give those over all lines. With
-    ``by``, columns of both inputs, there is a row for each of their values.
+    ``by``, columns of both inputs, there is a row for each of their values. With
+    ``tasks``, the lines are dealt out to so many tasks by receipt, so that further steps
+    on whole receipts need no shuffle.
     """
-    return merged_sums(line_parts(receipt_lines, return_lines, by), by)
+    parts = line_parts(receipt_lines, return_lines, by)
+    return merged_sums(parts.repartition(tasks, K, R) if tasks else parts, by)
 
 
 def merged_sums(sums: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:

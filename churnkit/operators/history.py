@@ -38,63 +38,75 @@ def first_seen(lines: DataFrame, dates: list[dt.date]) -> DataFrame:
     return lines.where(F.col("signal_date") < midnight[-1]).withColumn(SEEN, passed)
 
 
-def _returned_from(sums: DataFrame) -> DataFrame:
-    """Receipts with a returned line, and the date from which they have one."""
-    both = sums.where(F.col(R).isNotNull() & F.col(P).isNotNull()).groupBy(K, R, P).agg(
-        F.min(F.when(F.col("lines") > 0, F.col(SEEN))).alias("bought"),
-        F.min(F.when(F.col("returns") > 0, F.col(SEEN))).alias("returned"),
-    )
-    matched = both.where(F.col("bought").isNotNull() & F.col("returned").isNotNull())
-    return matched.groupBy(K, R).agg(F.min(F.greatest("bought", "returned")).alias(SEEN))
+def _matched_from() -> Column:
+    """The date from which a receipt's product is both bought and returned."""
+    product = Window.partitionBy(K, R, P)
+    bought = F.min(F.when(F.col("lines") > 0, F.col(SEEN))).over(product)
+    returned = F.min(F.when(F.col("returns") > 0, F.col(SEEN))).over(product)
+    keyed = F.col(R).isNotNull() & F.col(P).isNotNull()
+    return F.when(keyed & bought.isNotNull() & returned.isNotNull(), F.greatest(bought, returned))
 
 
 def _receipt_states(receipts: DataFrame) -> DataFrame:
-    """Spend and size of each receipt from each date on at which it changed, and the date of the next change."""
-    so_far = Window.partitionBy(K, R).orderBy(SEEN)
-    states = receipts.where(F.col(R).isNotNull() & (F.col("lines") > 0)).select(
-        K, SEEN, F.lead(SEEN).over(so_far).alias("until"), *(F.sum(c).over(so_far).alias(c) for c in ("cents", "subcents", "items"))
-    )
-    return states.withColumn("spend", money_value(F.col("cents"), F.col("subcents")))
-
+    """``receipts`` with their spend and size up to each date, and the date of the next change to them (``until``).
 
-def _statistics(receipts: DataFrame) -> DataFrame:
-    return receipts.groupBy(K, SEEN).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("cents").alias("cents"), F.sum("subcents").alias("subcents"), F.count("spend").alias("n_spend"),
-        F.min("spend").alias("min_order"), F.max("spend").alias("max_order"),
-        F.sum("items").alias("items"), F.count("items").alias("n_items"),
-        F.min("items").alias("min_item_qty"), F.max("items").alias("max_item_qty"),
+    ``state`` tells whether the receipt changed: rows of returns only, or without a receipt id, are no states.
+    """
+    whole = Window.partitionBy(K, R)
+    so_far = whole.orderBy(SEEN)
+    state = F.col(R).isNotNull() & (F.col("lines") > 0)
+    later = so_far.rowsBetween(1, Window.unboundedFollowing)
+    states = receipts.select(
+        K, SEEN, *_TOTALS, state.alias("state"),
+        F.when(state, F.min(F.when(F.col("lines") > 0, F.col(SEEN))).over(later)).alias("until"),
+        (F.col(SEEN) == F.min("matched").over(whole)).alias("first_returned"),
+        *(F.sum(c).over(so_far).alias(f"{c}_so_far") for c in ("cents", "subcents", "items")),
     )
+    return states.withColumn("spend", money_value(F.col("cents_so_far"), F.col("subcents_so_far")))
 
 
-def _named(df: DataFrame, prefix: str) -> DataFrame:
-    return df.select(K, SEEN, *(F.col(c).alias(f"{prefix}_{c}") for c in df.columns if c not in (K, SEEN)))
+def _statistics(prefix: str, counted: Column) -> list[Column]:
+    """Statistics over the spend and size of the ``counted`` states."""
+    of = lambda c: F.when(counted, F.col(c))
+    items = of("items_so_far")
+    named = {
+        "n": F.count(F.when(counted, 1)),
+        "cents": F.sum(of("cents_so_far")), "subcents": F.sum(of("subcents_so_far")), "n_spend": F.count(of("spend")),
+        "min_order": F.min(of("spend")), "max_order": F.max(of("spend")),
+        "items": F.sum(items), "n_items": F.count(items), "min_item_qty": F.min(items), "max_item_qty": F.max(items),
+    }
+    return [column.alias(f"{prefix}_{name}") for name, column in named.items()]
 
 
 def changes_by_date(sums: DataFrame) -> DataFrame:
     """Per customer and date, what changed since the date before, from :func:`line_sums` by ``seen``.
 
-    ``sums`` is read three times, so it should be a stored table.
+    If ``sums`` are dealt out by receipt, only the result is shuffled, after each task has summed up its part.
     """
-    receipts = sums.groupBy(K, R, SEEN).agg(*(F.sum(c).alias(c) for c in _TOTALS))
-    totals = receipts.groupBy(K, SEEN).agg(*(F.sum(c).alias(c) for c in _TOTALS))
-    states = _receipt_states(receipts)
-    lasting = _statistics(states.where(F.col("until").isNull()))
-    dates = F.sequence(F.col(SEEN), F.col("until") - 1)
-    passing = _statistics(states.where(F.col("until").isNotNull()).withColumn(SEEN, F.explode(dates)))
-    returned = _returned_from(sums).groupBy(K, SEEN).agg(F.count(F.lit(1)).alias("receipts"))
-    parts = [_named(totals, "all"), _named(lasting, "lasting"), _named(passing, "passing"), _named(returned, "returned")]
-    joined = parts[0]
-    for part in parts[1:]:
-        joined = joined.join(part, [K, SEEN], "full")
-    return joined
+    receipts = sums.withColumn("matched", _matched_from()).groupBy(K, R, SEEN).agg(
+        *(F.sum(c).alias(c) for c in _TOTALS), F.min("matched").alias("matched")
+    )
+    # A passing state counts at each date until the next; all else counts once.
+    dates = F.sequence(F.col(SEEN), F.coalesce(F.col("until") - 1, F.col(SEEN)))
+    dated = _receipt_states(receipts).withColumn("date", F.explode(dates))
+    new = F.col("date") == F.col(SEEN)
+    return dated.groupBy(K, F.col("date").alias(SEEN)).agg(
+        *(F.sum(F.when(new, F.col(c))).alias(f"all_{c}") for c in _TOTALS),
+        *_statistics("lasting", F.col("state") & F.col("until").isNull()),
+        *_statistics("passing", F.col("state") & F.col("until").isNotNull()),
+        F.sum(F.when(new & F.col("first_returned"), 1)).alias("returned_receipts"),
+    )
 
 
 def activity_at_dates(profiles: DataFrame, changes: DataFrame) -> DataFrame:
     """``profiles`` (one row per customer and ``seen``) with the activity columns of each date.
 
-    The columns are those of :func:`churnkit.operators.activity.activity_aggregates`.
+    The columns are those of :func:`churnkit.operators.activity.activity_aggregates`. If both
+    inputs are dealt out by customer, nothing is shuffled.
     """
+    # Joined by customer alone, as Spark would deal out all rows anew for a join by customer and date.
+    theirs = changes.withColumnsRenamed({K: "_customer", SEEN: "_seen"})
+    same = (F.col(K) == F.col("_customer")) & F.col(SEEN).between(F.col("_seen"), F.col("_seen"))
     so_far = Window.partitionBy(K).orderBy(SEEN)
     total = lambda c: F.sum(f"all_{c}").over(so_far)
 
@@ -106,7 +118,7 @@ def activity_at_dates(profiles: DataFrame, changes: DataFrame) -> DataFrame:
         sums = both(name, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)), F.sum)
         return sums
 
-    with_sums = profiles.join(changes, [K, SEEN], "left").select(
+    with_sums = profiles.join(theirs, same, "left").select(
         *profiles.columns,
         money_value(total("cents"), total("subcents")).alias("sum_orders"),
         both("min_order", F.least, F.min).alias("min_order"),

@@ -8,6 +8,7 @@ arrive later never change it.
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,6 @@ from churnkit.sources import storage, tables
 
 K = schemas.KEY
 SNAPSHOTS = "order_feature_history"
-LINE_SUMS = "line_sums_by_date"
 
 
 def quarter_starts(first: dt.date, last: dt.date) -> list[dt.date]:
@@ -33,23 +33,31 @@ def quarter_starts(first: dt.date, last: dt.date) -> list[dt.date]:
 DEFAULT_DATES = quarter_starts(dt.date(2014, 4, 1), dt.date(2017, 1, 1))
 
 
+# So many lines are summed up in a task, and so many rows of the result made in one, whatever the size of the tables.
+ROWS_A_TASK = 500_000
+
+
 def build_history(
     spark: SparkSession, shoppers: DataFrame, receipt_lines: DataFrame, return_lines: DataFrame, dates: list[dt.date], out_dir: str
 ) -> DataFrame:
-    """The order feature table at midnight of each of ``dates``, with ``snapshot_date`` in front.
+    """The order feature table at midnight of each of ``dates``, with ``snapshot_date`` in front, stored in ``out_dir``.
 
-    The sums by date that all snapshots share are stored in ``out_dir``.
+    Lines are shuffled once, by receipt, and their sums by customer. The rows of all
+    dates are made where their customer is, and written from there.
     """
     dates = sorted(set(dates))
-    sums_path = os.path.join(out_dir, LINE_SUMS)
     seen = [history.first_seen(lines, dates) for lines in (receipt_lines, return_lines)]
-    storage.write_parquet(history.line_sums(*seen, by=(history.SEEN,)), sums_path)
-    changes = history.changes_by_date(spark.read.parquet(sums_path))
+    tasks = math.ceil((receipt_lines.count() + return_lines.count()) / ROWS_A_TASK) or 1
+    changes = history.changes_by_date(history.line_sums(*seen, by=(history.SEEN,), tasks=tasks))
+    parts = math.ceil(shoppers.count() * len(dates) / ROWS_A_TASK) or 1
     number = F.array_position(F.array(*map(F.lit, dates)), F.col("snapshot_date")).cast("int") - 1
-    profiles = cust.dated_profiles(shoppers, dates).withColumn(history.SEEN, number)
-    return history.activity_at_dates(profiles, changes).select(
+    profiles = cust.dated_profiles(shoppers.repartition(parts, K), dates).withColumn(history.SEEN, number)
+    snapshots = history.activity_at_dates(profiles, changes.repartition(parts, K)).select(
         "snapshot_date", K, "churn_label", *schemas.PROFILE_COLUMNS, *schemas.ORDER_COLUMNS, *return_columns()
     )
+    path = os.path.join(out_dir, SNAPSHOTS)
+    storage.write_parquet(snapshots, path, partition_by=["snapshot_date"])
+    return spark.read.schema(snapshots.schema).parquet(path).select(snapshots.columns)
 
 
 def order_feature_history(
@@ -63,9 +71,6 @@ def order_feature_history(
     out_dir = out_dir or storage.work_dir(spark, data_dir, "order_feature_history")
     shoppers = tables.shoppers(spark, data_dir)
     cust.require_consistent_keys(shoppers)
-    snapshots = build_history(
+    return build_history(
         spark, shoppers, tables.receipt_lines(spark, data_dir), tables.return_lines(spark, data_dir), dates or DEFAULT_DATES, out_dir
     )
-    path = os.path.join(out_dir, SNAPSHOTS)
-    storage.write_parquet(snapshots.hint("rebalance", "snapshot_date"), path, partition_by=["snapshot_date"])
-    return spark.read.schema(snapshots.schema).parquet(path).select(snapshots.columns)

@@ -69,3 +69,35 @@ def test_later_lines_change_nothing(spark, data_root, scratch_dir):
     whole = history.build_history(spark, shoppers, receipts, returns, dates, os.path.join(scratch_dir, "whole"))
     part = history.build_history(spark, shoppers, receipts.where(early), returns.where(early), dates, os.path.join(scratch_dir, "part"))
     assert_same_rows(whole.toPandas(), part.toPandas())
+
+
+def test_rows_move_once_by_receipt_and_once_by_customer(spark, scratch_dir, monkeypatch):
+    """Made-up lines on many dates, dealt out to many tasks."""
+    ids = spark.range(0, 2000)
+    lines = ids.select(
+        (F.col("id") % 90).alias("customer_id"), (F.col("id") % 7).alias("product_id"), (4 + F.col("id") % 5).alias("division_id"),
+        (9 + F.col("id") % 3).alias("source_id"), (F.col("id") % 4).alias("item_qty"), (F.col("id") % 450).alias("receipt_id"),
+        F.expr("timestamp_ntz'2015-01-01' + make_dt_interval(id % 500)").alias("signal_date"),
+        (F.col("id") / 100).alias("price"), F.col("id"), F.col("id").alias("return_id"), F.lit("refund").alias("return_action"), F.lit("n/a").alias("return_reason"),
+    )
+    shoppers = spark.range(0, 100).select(
+        F.col("id").alias("customer_id"), F.lit(1).alias("churn_label"), F.lit("F").alias("gender"), F.lit("GB").alias("shipping_country"),
+        F.lit("2015-01-01").alias("date_created"), F.lit(1980).alias("year_of_birth"), F.lit(2).alias("premier"),
+    )
+    frames = {"shoppers": shoppers, "receipt_lines": lines, "return_lines": lines.where("id % 3 = 0")}
+    frames = [tables.conform(df, schemas.TABLE_SCHEMAS[name]) for name, df in frames.items()]
+    plans, write = [], history.storage.write_parquet
+
+    def write_parquet(df, *args, **named):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, *args, **named)
+
+    monkeypatch.setattr(history.storage, "write_parquet", write_parquet)
+    monkeypatch.setattr(history, "ROWS_A_TASK", 100, raising=False)
+    dates = history.quarter_starts(dt.date(2015, 4, 1), dt.date(2016, 7, 1))
+    found = history.build_history(spark, *frames, dates, scratch_dir)
+    for date in dates[::2]:
+        own = found.where(F.col("snapshot_date") == F.lit(date))
+        assert_same_rows(own.toPandas(), full_build(*frames, date).toPandas())
+    # Lines by receipt, their sums by customer and date, then these and the profiles by customer.
+    assert sum(plan.count("Exchange hashpartitioning") for plan in plans) == 4
